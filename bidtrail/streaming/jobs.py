@@ -33,7 +33,8 @@ from bidtrail.sources.storage import shared_folder
 
 RAW_SCHEMA = "line string, source_file string"
 WAIT_MINUTES = 10
-ALLOWED_LATENESS_MINUTES = 60
+# How far behind the newest log time a line may arrive and still count (a day).
+ALLOWED_LATENESS_MINUTES = 24 * 60
 CAMPAIGN_ADVERTS = list(range(100000, 100010))
 
 RESPONSES_SCHEMA = "impression_id string, log_time timestamp, advert_ids array<bigint>, batch_id bigint"
