@@ -109,12 +109,15 @@ def family_of_file(source_file: Column | str) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` rounded half-up to 2 places, 0 when ``whole`` is 0.
 
-    Computed in decimals so that ``x.xx5`` always rounds up.
+    Exact for non-negative counts: ``floor((20000 * part + whole) / (2 * whole))``
+    hundredths, with the floor taken in integer arithmetic.
     """
-    p = col_or_name(part).cast("decimal(38,0)")
-    w = col_or_name(whole).cast("decimal(38,0)")
-    ratio = F.try_divide(p * F.lit(100), w)
-    return F.coalesce(F.round(ratio.cast("decimal(38,10)"), 2).cast("double"), F.lit(0.0))
+    p = col_or_name(part).cast("bigint")
+    w = col_or_name(whole).cast("bigint")
+    a = p * F.lit(20000) + w
+    b = w * F.lit(2)
+    hundredths = (a - a % b) / b
+    return F.when(w > 0, hundredths / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
 # ---------------------------------------------------------------- query strings

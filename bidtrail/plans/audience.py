@@ -88,3 +88,21 @@ def attribute_catalogue(profile: DataFrame, make_key: str = MAKE_KEY, model_key:
 
 def run_attribute_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return attribute_catalogue(LogFolder(spark, root).ingested("profile"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+PIXEL_HIT_COUNTS_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS total,
+       CAST(COUNT(*) FILTER (WHERE contains(f[2], '/rh/3/') AND starts_with(f[5], '400')) AS BIGINT) AS matched
+FROM (SELECT string_split(line, '|||') AS f FROM tracking_log WHERE starts_with(source_file, 'rh_pixel-'))
+WHERE len(f) = 5 AND try_strptime(f[1], '%Y-%m-%d %H:%M:%S.%g') IS NOT NULL
+"""
+
+CHARGED_CLICKS_SQL = """
+SELECT f[1] AS slot_id, f[2] AS advert_id, f[3] AS time_text, f[4] AS ip, f[5] AS user_id,
+       CAST(f[6] AS DECIMAL(18,7)) AS cost, CAST(f[7] AS INTEGER) AS type_id, f[8] AS new_user,
+       f[9] AS impression_id
+FROM (SELECT string_split(line, ',') AS f FROM tracking_log WHERE starts_with(source_file, 'counters-'))
+WHERE len(f) = 9 AND TRY_CAST(f[7] AS INTEGER) IN (0, 2, 4, 9, 30, 31)
+  AND TRY_CAST(f[6] AS DECIMAL(18,7)) <> 0
+"""

@@ -199,3 +199,12 @@ def run_device_share(spark: SparkSession, root: str) -> DataFrame:
     return device_share(LogFolder(spark, root).ingested("ih_access"))
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+BLOCKLISTED_REQUESTS_SQL = """
+SELECT line, source_file FROM exchange_log
+WHERE starts_with(source_file, 'exchange_requests-')
+  AND (contains(line, 'warez') OR contains(line, 'spin-win') OR contains(line, 'free-crack')
+       OR contains(line, 'xx-stream'))
+"""

@@ -177,3 +177,38 @@ def reject_summary(logs: LogFolder) -> DataFrame:
 
 def run_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return reject_summary(LogFolder(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the whole-log jobs.
+_ALL_LOG_LINES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, line, source_file FROM {t}" for t in LOG_TABLES)
+
+LOG_VOLUME_SQL = f"""
+SELECT table_name, regexp_extract(source_file, '^(.*)-[A-Za-z]+[0-9]{{2}}--', 1) AS family,
+       CAST(COUNT(*) AS BIGINT) AS lines
+FROM ({_ALL_LOG_LINES_SQL}) GROUP BY ALL
+"""
+
+DUPLICATE_LINES_SQL = f"""
+SELECT table_name, source_file, line, CAST(COUNT(*) AS BIGINT) AS copies
+FROM ({_ALL_LOG_LINES_SQL}) GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+ARCHIVE_INVENTORY_SQL = f"""
+SELECT table_name, source_file,
+       regexp_extract(source_file, '^(.*)-[A-Za-z]+[0-9]{{2}}--', 1) AS family,
+       regexp_extract(source_file, '^(.*)-([A-Za-z]+)([0-9]{{2}})--', 2) AS handler,
+       CAST(regexp_extract(source_file, '^(.*)-([A-Za-z]+)([0-9]{{2}})--', 3) AS INTEGER) AS instance,
+       CAST(regexp_extract(source_file, '--([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})--', 1) AS DATE) AS log_date,
+       regexp_extract(source_file, '--[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}--(.*?)(\\.log\\.gz|\\.log)?$', 1) AS rotation,
+       CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(strlen(line) + 1) AS BIGINT) AS bytes
+FROM ({_ALL_LOG_LINES_SQL}) GROUP BY table_name, source_file
+"""
+
+WORD_COUNT_SQL = """
+SELECT word, CAST(COUNT(*) AS BIGINT) AS n FROM (
+  SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM tracking_log)
+GROUP BY word
+"""

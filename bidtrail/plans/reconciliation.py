@@ -187,3 +187,78 @@ def run_failed_notification_summary(spark: SparkSession, root: str) -> DataFrame
     logs = LogFolder(spark, root)
     return failed_notification_summary(logs.ingested("opt_notif_error"), FAILED_ADVERT,
                                        FAILED_START, FAILED_END)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_OPT_RESPONSES_SQL = """
+  SELECT try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') AS log_time,
+         json_extract_string(j, '$.impression_id') AS impression_id,
+         CAST(json_extract(j, '$.response.bids[*].aid') AS BIGINT[]) AS advert_ids
+  FROM (SELECT line, regexp_extract(line, '^[^|]*\\|(.*)$', 1) AS j FROM optimiser_log
+        WHERE starts_with(source_file, 'opt_responses-') AND contains(line, '|'))
+  WHERE json_valid(j) AND starts_with(j, '{')
+    AND json_type(j, '$.impression_id') IN ('BIGINT', 'UBIGINT')
+    AND try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL
+"""
+
+_OPT_NOTIFICATIONS_SQL = """
+  SELECT try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') AS log_time,
+         split_part(line, '|', 2) AS impression_id,
+         CAST(json_extract(j, '$.aid') AS BIGINT) AS advert_id,
+         json_extract_string(j, '$.type') = 'win' AS is_win, line
+  FROM (SELECT line, regexp_extract(line, '^[^|]*\\|[^|]*\\|(.*)$', 1) AS j FROM optimiser_log
+        WHERE starts_with(source_file, 'opt_notif-') AND regexp_matches(line, '^[^|]*\\|[^|]*\\|'))
+  WHERE json_valid(j) AND starts_with(j, '{') AND split_part(line, '|', 2) <> ''
+    AND try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL
+"""
+
+CAMPAIGN_RECONCILIATION_SQL = f"""
+WITH r AS (SELECT * FROM ({_OPT_RESPONSES_SQL})
+           WHERE log_time > TIMESTAMP '2026-03-03 00:00:00' AND log_time < TIMESTAMP '2026-03-08 00:00:00'),
+     n AS (SELECT DISTINCT impression_id FROM ({_OPT_NOTIFICATIONS_SQL})
+           WHERE log_time > TIMESTAMP '2026-03-03 00:00:00' AND log_time < TIMESTAMP '2026-03-08 00:00:00'),
+     m AS (SELECT c.campaign_id, r.impression_id, n.impression_id IS NOT NULL AS matched
+           FROM campaigns c JOIN r ON list_has_any(r.advert_ids, c.advert_ids)
+           LEFT JOIN n ON n.impression_id = r.impression_id),
+     agg AS (SELECT campaign_id, COUNT(*) AS resp, COUNT(DISTINCT CASE WHEN matched THEN impression_id END) AS notif,
+                    COUNT(*) FILTER (WHERE NOT matched) AS delta,
+                    string_agg(DISTINCT CASE WHEN NOT matched THEN impression_id END, ','
+                               ORDER BY CASE WHEN NOT matched THEN impression_id END) AS iids
+             FROM m GROUP BY campaign_id)
+SELECT c.campaign_id, CAST(coalesce(resp, 0) AS BIGINT) AS resp, CAST(coalesce(notif, 0) AS BIGINT) AS notif,
+       CAST(coalesce(delta, 0) AS BIGINT) AS delta,
+       CASE WHEN coalesce(resp, 0) = 0 THEN 0.0
+            ELSE ((20000 * (resp - notif) + resp) // (2 * resp)) / 100.0 END AS perc,
+       coalesce(iids, '') AS iids
+FROM campaigns c LEFT JOIN agg USING (campaign_id)
+"""
+
+UNNOTIFIED_BIDS_SQL = f"""
+SELECT r.impression_id FROM ({_OPT_RESPONSES_SQL}) r
+WHERE r.log_time > TIMESTAMP '2026-03-03 00:00:00' AND r.log_time < TIMESTAMP '2026-03-08 00:00:00'
+  AND list_has_any(r.advert_ids, range(100000, 100010)::BIGINT[])
+  AND NOT EXISTS (SELECT 1 FROM ({_OPT_NOTIFICATIONS_SQL}) n
+                  WHERE n.impression_id = r.impression_id AND n.log_time > TIMESTAMP '2026-03-03 00:00:00')
+"""
+
+CAMPAIGN_EXTRACT_SQL = f"""
+SELECT impression_id, is_win AS win, line FROM ({_OPT_NOTIFICATIONS_SQL})
+WHERE log_time > TIMESTAMP '2026-03-03 00:00:00' AND log_time < TIMESTAMP '2026-03-08 00:00:00'
+  AND advert_id BETWEEN 100000 AND 100009
+"""
+
+ID_LIST_DIFF_SQL = f"""
+SELECT impression_id FROM ({_OPT_NOTIFICATIONS_SQL}) n
+WHERE is_win AND impression_id NOT IN (SELECT trim(id) FROM id_lists WHERE list_name = 'warehouse')
+"""
+
+CROSS_CHECK_IDS_SQL = f"""
+SELECT impression_id, line FROM ({_OPT_NOTIFICATIONS_SQL})
+WHERE impression_id IN (SELECT trim(id) FROM id_lists WHERE list_name = 'check' AND trim(id) <> '')
+"""
+
+FIND_ID_MENTIONS_SQL = """
+SELECT line, source_file FROM native_log l
+WHERE EXISTS (SELECT 1 FROM id_lists i WHERE i.list_name = 'mentions' AND trim(i.id) <> ''
+              AND contains(l.line, trim(i.id)))
+"""

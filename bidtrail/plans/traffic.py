@@ -171,3 +171,26 @@ def response_time_percentiles(responses: DataFrame, accuracy: int = 10000) -> Da
 
 def run_response_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return response_time_percentiles(LogFolder(spark, root).ingested("openrtb_responses"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+PARTNER_RESPONSES_SQL = """
+SELECT split_part(line, ', ', 1) AS request_id, line FROM native_log
+WHERE starts_with(source_file, 'native_responses-')
+  AND len(string_split(line, ', ')) >= 4
+  AND TRY_CAST(split_part(line, ', ', 2) AS INTEGER) = 40
+  AND json_valid(regexp_extract(line, '^[^,]*, [^,]*, [^,]*, (.*)$', 1))
+  AND starts_with(regexp_extract(line, '^[^,]*, [^,]*, [^,]*, (.*)$', 1), '{')
+"""
+
+RESPONSE_TIME_RANGE_SQL = """
+SELECT CAST(json_extract(line, '$.tpid') AS INTEGER) AS partner,
+       CAST(MAX(CAST(json_extract(line, '$.responseTime') AS INTEGER)) AS INTEGER) AS max_ms,
+       CAST(MIN(CAST(json_extract(line, '$.responseTime') AS INTEGER)) AS INTEGER) AS min_ms
+FROM openrtb_log
+WHERE starts_with(source_file, 'openrtb_responses-') AND json_valid(line) AND starts_with(line, '{')
+  AND json_extract(line, '$.time') IS NOT NULL AND json_extract(line, '$.tpid') IS NOT NULL
+  AND coalesce(json_extract_string(line, '$.requestId'), json_extract_string(line, '$.response.id')) IS NOT NULL
+  AND json_extract(line, '$.responseTime') IS NOT NULL
+GROUP BY 1
+"""
