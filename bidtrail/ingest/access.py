@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidtrail.functions.columns import epoch_ms_time, strict_bool
-from bidtrail.ingest.common import (finish, json_invalid, json_schema, parse_json, select_family,
-                                    text_fields)
+from bidtrail.ingest.common import finish, json_invalid, json_schema, select_family, text_fields, with_json
 
 HIT_SCHEMA = json_schema(
     *text_fields("time", "path", "ref", "ua", "query", "ip"),
@@ -19,7 +18,7 @@ HIT_SCHEMA = json_schema(
 def ingest_access_log(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Typed hits; text (including percent escapes and case) is kept exactly."""
     df = select_family(lines, "ih_access")
-    staged = df.select("line", "source_file", parse_json(F.col("line"), HIT_SCHEMA).alias("j"))
+    staged = with_json(df, F.col("line"), HIT_SCHEMA)
     j = F.col("j")
     d = j["data"]
     columns = [

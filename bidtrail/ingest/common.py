@@ -27,6 +27,18 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def with_json(df: DataFrame, text: Column, schema: T.StructType, name: str = "j") -> DataFrame:
+    """Add the parsed JSON struct ``name``, evaluated exactly once per row.
+
+    The parse is produced by a one-element ``explode`` (a Generate node).
+    Catalyst pushes filters through projections by inlining their
+    expressions, which would parse the line again for every filter on a
+    parsed field; it cannot push them below a generator, so however the
+    typed columns are filtered later, each line is parsed once.
+    """
+    return df.select("*", F.explode(F.array(parse_json(text, schema))).alias(name))
+
+
 def json_invalid(parsed: Column, text: Column) -> Column:
     """True unless ``text`` is one complete JSON object.
 

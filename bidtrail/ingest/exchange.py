@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.columns import auction_key, impression_key, money, strict_bool
-from bidtrail.ingest.common import (finish, json_invalid, json_schema, parse_json, part,
-                                    select_family, text_fields)
+from bidtrail.ingest.common import (finish, json_invalid, json_schema, parse_json, part, select_family,
+                                    text_fields, with_json)
 
 # Text fields of an exchange bid request.
 REQUEST_FIELDS = ["an_user_id", "ext_user_id", "ext_auction_id", "width", "height", "ad_format",
@@ -39,8 +39,7 @@ def ingest_exchange_requests(lines: DataFrame, strict: bool = False) -> DataFram
     lead_is_error = (lead != "") & (parse_json(lead, ERROR_SCHEMA)["request_error_id"] == SKIPPED_ERROR_ID)
     staged = staged.select("line", "source_file", "request_id",
                            F.when(lead_is_error, rest).otherwise(payload).alias("used"))
-    staged = staged.select("line", "source_file", "request_id", "used",
-                           parse_json(F.col("used"), REQUEST_SCHEMA).alias("j"))
+    staged = with_json(staged, F.col("used"), REQUEST_SCHEMA)
     j = F.col("j")
     columns = [("request_id", F.col("request_id"))] + [(name, j[name]) for name in REQUEST_FIELDS]
     rejects = [
@@ -55,8 +54,7 @@ def ingest_exchange_responses(lines: DataFrame, strict: bool = False) -> DataFra
     df = select_family(lines, "exchange_responses")
     staged = df.select("line", "source_file", F.split("line", ", ", 3).alias("parts"))
     p = F.col("parts")
-    staged = staged.select("line", "source_file", "parts",
-                           parse_json(part(p, 2), RESPONSE_SCHEMA).alias("j"))
+    staged = with_json(staged, part(p, 2), RESPONSE_SCHEMA)
     j = F.col("j")
     request_id = part(p, 0)
     columns = [

@@ -8,8 +8,7 @@ from pyspark.sql import types as T
 
 from bidtrail.functions.columns import (auction_key, impression_key, money, strict_bool,
                                         unique_param)
-from bidtrail.ingest.common import (finish, json_invalid, json_schema, parse_json, part,
-                                    select_family)
+from bidtrail.ingest.common import finish, json_invalid, json_schema, part, select_family, with_json
 
 RESPONSE_SCHEMA = json_schema(
     T.StructField("bid", T.StructType([T.StructField("cpm", T.StringType())])),
@@ -55,8 +54,7 @@ def ingest_native_responses(lines: DataFrame, strict: bool = False) -> DataFrame
     """
     staged = _envelope(lines, "native_responses", 4)
     p = F.col("parts")
-    staged = staged.select("line", "source_file", "parts",
-                           parse_json(part(p, 3), RESPONSE_SCHEMA).alias("j"))
+    staged = with_json(staged, part(p, 3), RESPONSE_SCHEMA)
     j = F.col("j")
     cpm_text = j["bid"]["cpm"]
     price = money(cpm_text)

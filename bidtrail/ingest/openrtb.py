@@ -8,8 +8,7 @@ from pyspark.sql import types as T
 
 from bidtrail.functions.columns import (auction_key, epoch_ms_time, impression_key, money,
                                         strict_bool)
-from bidtrail.ingest.common import (finish, json_invalid, json_schema, parse_json,
-                                    select_family, text_fields)
+from bidtrail.ingest.common import finish, json_invalid, json_schema, select_family, text_fields, with_json
 
 
 def _struct(*fields: T.StructField) -> T.StructType:
@@ -84,7 +83,7 @@ def _seat_bids(seatbid, make, empty_type: str):
 def ingest_openrtb_requests(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Bid requests with impressions and their private deals, site, user and device."""
     df = select_family(lines, "openrtb_requests")
-    staged = df.select("line", "source_file", parse_json(F.col("line"), REQUEST_SCHEMA).alias("j"))
+    staged = with_json(df, F.col("line"), REQUEST_SCHEMA)
     j = F.col("j")
     r = j["request"]
     impressions = F.coalesce(F.transform(r["imp"], lambda i: F.struct(
@@ -128,7 +127,7 @@ def ingest_openrtb_responses(lines: DataFrame, strict: bool = False) -> DataFram
     without it.  A record spread over several lines gives rejected fragments.
     """
     df = select_family(lines, "openrtb_responses")
-    staged = df.select("line", "source_file", parse_json(F.col("line"), RESPONSE_SCHEMA).alias("j"))
+    staged = with_json(df, F.col("line"), RESPONSE_SCHEMA)
     j = F.col("j")
     resp = j["response"]
     bids = _seat_bids(resp["seatbid"], lambda b: F.struct(
@@ -160,7 +159,7 @@ def ingest_openrtb_responses(lines: DataFrame, strict: bool = False) -> DataFram
 def ingest_openrtb_notifications(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One row per notice of the wrapped list; a bad line gives one rejected row."""
     df = select_family(lines, "openrtb_notifications")
-    staged = df.select("line", "source_file", parse_json(F.col("line"), NOTIFICATION_SCHEMA).alias("j"))
+    staged = with_json(df, F.col("line"), NOTIFICATION_SCHEMA)
     j = F.col("j")
     notices = j["notifications"]["notifications"]
     reason = F.coalesce(
@@ -195,7 +194,7 @@ def ingest_openrtb_notifications(lines: DataFrame, strict: bool = False) -> Data
 def ingest_supply_responses(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Supply-side bid responses; each bid's ``id`` names the impression it is for."""
     df = select_family(lines, "ssp_responses")
-    staged = df.select("line", "source_file", parse_json(F.col("line"), SUPPLY_SCHEMA).alias("j"))
+    staged = with_json(df, F.col("line"), SUPPLY_SCHEMA)
     j = F.col("j")
     resp = j["response"]
     bids = _seat_bids(resp["seatbid"], lambda b: F.struct(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidtrail.functions.columns import log_time, money, null_text, strict_bool
-from bidtrail.ingest.common import (finish, json_invalid, json_schema, parse_json, part,
-                                    select_family, text_fields)
+from bidtrail.ingest.common import (finish, json_invalid, json_schema, part, select_family, text_fields,
+                                    with_json)
 
 RESPONSE_SCHEMA = json_schema(
     *text_fields("timestamp", "impression_id", "time_remaining"),
@@ -30,10 +30,9 @@ def ingest_optimiser_responses(lines: DataFrame, strict: bool = False) -> DataFr
     """
     df = select_family(lines, "opt_responses")
     parts = F.split("line", r"\|", 2)
-    staged = df.select("line", "source_file", parts.alias("parts")).select(
-        "line", "source_file", "parts",
-        log_time(part(F.col("parts"), 0)).alias("ts"),
-        parse_json(part(F.col("parts"), 1), RESPONSE_SCHEMA).alias("j"))
+    staged = with_json(df.select("line", "source_file", parts.alias("parts"),
+                                 log_time(part(parts, 0)).alias("ts")),
+                       part(F.col("parts"), 1), RESPONSE_SCHEMA)
     j = F.col("j")
     bids = F.coalesce(F.transform(j["response"]["bids"], lambda b: F.struct(
         b["aid"].try_cast("bigint").alias("aid"),
@@ -62,10 +61,10 @@ def ingest_optimiser_responses(lines: DataFrame, strict: bool = False) -> DataFr
 def ingest_optimiser_notifications(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``log time|impression id|json`` win/loss notifications keyed by field 1."""
     df = select_family(lines, "opt_notif")
-    staged = df.select("line", "source_file", F.split("line", r"\|", 3).alias("parts")).select(
-        "line", "source_file", "parts",
-        log_time(part(F.col("parts"), 0)).alias("ts"),
-        parse_json(part(F.col("parts"), 2), NOTIFICATION_SCHEMA).alias("j"))
+    parts = F.split("line", r"\|", 3)
+    staged = with_json(df.select("line", "source_file", parts.alias("parts"),
+                                 log_time(part(parts, 0)).alias("ts")),
+                       part(F.col("parts"), 2), NOTIFICATION_SCHEMA)
     j = F.col("j")
     columns = [
         ("log_time", F.col("ts")),

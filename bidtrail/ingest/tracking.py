@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.columns import epoch_ms_time, log_time, money, parse_utc_time, url_decoded
-from bidtrail.ingest.common import (finish, json_invalid, json_schema, parse_json, part,
-                                    select_family, text_fields)
+from bidtrail.ingest.common import finish, json_invalid, json_schema, part, select_family, text_fields, with_json
 
 PIXEL_FIELDS = ["time", "pixel_id", "referrer", "user_agent", "impression_id"]
 FIRST_HIT_FIELDS = ["user_id", "impression_id", "time", "referrer_url", "agent_name", "agent_version",
@@ -119,8 +118,7 @@ def ingest_profile_targeting(lines: DataFrame, strict: bool = False) -> DataFram
         "line", "source_file",
         parse_utc_time(F.substring("line", 1, 23), "yyyy-MM-dd HH:mm:ss.SSS").alias("ts"),
         F.when(at > 0, F.expr("substr(line, instr(line, ': ') + 2)")).alias("payload"))
-    staged = staged.select("line", "source_file", "ts", "payload",
-                           parse_json(F.col("payload"), PROFILE_SCHEMA).alias("j"))
+    staged = with_json(staged, F.col("payload"), PROFILE_SCHEMA)
     j = F.col("j")
     value = url_decoded(j["value"])
     columns = [

@@ -54,11 +54,11 @@ def write_grouped(df: DataFrame, path: str, key: str, items: Sequence[str], sep:
                   mode: str = "overwrite") -> None:
     """Each key's rows written together, sorted by key and items, as ``key<TAB>items`` lines.
 
-    The rows are range-partitioned and sorted by key instead of being collected
-    into one list per key, so a key with a huge number of rows never has to fit
-    in one record.
+    Rows are range-partitioned on ``(key, items)`` and sorted, not collected
+    into one list per key: the output is globally ordered, and a key holding a
+    large share of all rows is split over several tasks and files.
     """
     text = F.concat_ws(sep, F.col(key).cast("string"), *[F.col(c).cast("string") for c in items])
     (df.select(F.col(key), *[F.col(c) for c in items], text.alias("value"))
-     .repartitionByRange(key).sortWithinPartitions(key, *items)
+     .repartitionByRange(key, *items).sortWithinPartitions(key, *items)
      .select("value").write.mode(mode).text(path))

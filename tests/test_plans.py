@@ -32,3 +32,11 @@ def test_family_filter_reaches_the_scan(spark, data_dir):
 def test_hits_sessions_use_partial_aggregation(spark, data_dir):
     text = plan_text(inventory.run_sessions_missing_site(spark, f"{data_dir}/sf0.001"))
     assert "partial_" in text and "collect_list" not in text
+
+
+def test_each_line_is_parsed_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    text = plan_text(reconciliation.run_campaign_reconciliation(spark, root))
+    assert text.count("from_json(") == 2
+    text = plan_text(reconciliation.run_unnotified_bids(spark, root))
+    assert text.count("from_json(") == 2
