@@ -110,11 +110,11 @@ def deal_competition(requests: DataFrame, bids: DataFrame, deal_id: str = DEAL_I
         .join(auctions, "auction_id", "left_semi")
         .select("auction_id", "partner", "format", "price").distinct())
     listed = chosen.groupBy("auction_id").agg(
-        F.array_sort(F.collect_list(F.struct("partner", "format", "price"))).alias("listed"))
+        F.array_sort(F.collect_list(F.struct("partner", "price", "format"))).alias("listed"))
     out = auctions.join(listed, "auction_id", "left")
     return out.select(
         "auction_id", auction_time("auction_id").alias("auction_time"),
-        F.transform(F.coalesce("listed", F.array().cast("array<struct<partner:int,format:string,price:decimal(18,7)>>")),
+        F.transform(F.coalesce("listed", F.array().cast("array<struct<partner:int,price:decimal(18,7),format:string>>")),
                     lambda s: F.struct(s["partner"].alias("partner"), s["format"].alias("format"),
                                        s["price"].alias("price"))).alias("bids"))
 
