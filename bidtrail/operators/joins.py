@@ -82,16 +82,45 @@ def campaign_adverts(campaigns: DataFrame) -> DataFrame:
             .where(F.col("advert_id").isNotNull()).distinct())
 
 
-def assign_campaigns(responses: DataFrame, campaigns: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per distinct response shape and campaign it bids for, with a row count.
-
-    Responses are first grouped by ``keys + advert_ids`` with their number of
-    rows (so identical lines keep their weight without carrying a row id),
-    then exploded by advert and equi-joined to the campaign map.  A response
-    naming two adverts of one campaign counts once for it.  The campaign map
-    is joined by advert id, so Spark may broadcast it when its statistics say
-    it is small and shuffle-join it otherwise.
+# Largest campaign map (advert, campaign pairs) shipped to tasks as a literal.
+MAX_LOOKUP_PAIRS = 100_000
+
+
+def campaign_lookup(campaigns: DataFrame, max_pairs: int = MAX_LOOKUP_PAIRS):
+    """Advert -> campaigns map as a literal column, or None when the map is too large.
+
+    The size is checked first (one count over the campaign table); only a
+    map within ``max_pairs`` pairs is brought to the driver and embedded in
+    the plan, so every task can assign campaigns without a shuffle.
+    """
+    pairs = campaign_adverts(campaigns)
+    if pairs.count() > max_pairs:
+        return None
+    grouped = pairs.groupBy("advert_id").agg(F.array_sort(F.collect_list("campaign_id")).alias("c")).collect()
+    if not grouped:
+        return F.map_from_arrays(F.array().cast("array<bigint>"), F.array().cast("array<array<bigint>>"))
+    keys = [int(r.advert_id) for r in grouped]
+    values = [[int(c) for c in r.c] for r in grouped]
+    return F.map_from_arrays(F.lit(keys).cast("array<bigint>"), F.lit(values).cast("array<array<bigint>>"))
+
+
+def assign_campaigns(responses: DataFrame, campaigns: DataFrame, keys: list[str],
+                     max_lookup_pairs: int = MAX_LOOKUP_PAIRS) -> DataFrame:
+    """One row per response shape and campaign it bids for, with its number of response rows.
+
+    A response naming two adverts of one campaign counts once for it; two
+    identical response lines count twice.  With a small campaign map (the
+    usual case) each response gets its distinct campaigns from a map literal
+    and is exploded in place, with no shuffle.  A larger map is handled by
+    grouping responses by ``keys + advert_ids`` with a row count, exploding
+    by advert and equi-joining to the map.
     """
+    lookup = campaign_lookup(campaigns, max_lookup_pairs)
+    if lookup is not None:
+        empty = F.array().cast("array<bigint>")
+        per_row = F.array_distinct(F.flatten(F.transform(
+            F.coalesce("advert_ids", empty), lambda a: F.coalesce(F.try_element_at(lookup, a), empty))))
+        return responses.select(*keys, F.explode(per_row).alias("campaign_id"), F.lit(1).cast("bigint").alias("rows"))
     shaped = responses.groupBy(*keys, "advert_ids").agg(F.count(F.lit(1)).alias("rows"))
     exploded = shaped.select(*keys, "advert_ids", "rows",
                              F.explode(F.array_distinct("advert_ids")).alias("advert_id"))

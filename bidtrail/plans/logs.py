@@ -58,8 +58,17 @@ def run_archive_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Lines occurring two or more times in the same file, with their number of copies."""
-    return (lines.groupBy("table_name", "source_file", "line").agg(F.count(F.lit(1)).alias("copies"))
+    """Lines occurring two or more times in the same file, with their number of copies.
+
+    Copies are first counted by a 64-bit hash of the line, which shuffles only
+    small rows; lines whose hash group has two or more rows (duplicates and
+    the rare hash collision) are then counted exactly by their text.
+    """
+    hashed = lines.select("table_name", "source_file", "line", F.xxhash64("line").alias("_h"))
+    candidates = (hashed.groupBy("table_name", "source_file", "_h").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") >= 2).drop("_n"))
+    repeated = hashed.join(candidates, ["table_name", "source_file", "_h"], "left_semi")
+    return (repeated.groupBy("table_name", "source_file", "line").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
@@ -94,17 +103,17 @@ def _members(item):
 def json_field_inventory(lines: DataFrame, families=JSON_FAMILIES, max_depth: int = MAX_JSON_DEPTH) -> DataFrame:
     """Every key path of the JSON families and the number of lines carrying it.
 
-    Identical lines are parsed once and weighted by their count.  Each line
-    stays one row while its objects are unfolded level by level with array
+    Each line stays one row while its objects are unfolded level by level with array
     expressions (keys of each pending object, their values, and the objects
     found inside them), so the plan is a chain of narrow projections ending
-    in one aggregation; a member whose value is an array of objects gets
+    in one aggregation of (family, path) counts, so only small rows are
+    shuffled; a member whose value is an array of objects gets
     ``[]`` and its elements are unfolded too.
     """
     fam = family_of_file("source_file")
-    rows = lines.select(fam.alias("family"), "line").where(F.col("family").isin(list(families)))
-    distinct = rows.groupBy("family", "line").agg(F.count(F.lit(1)).alias("weight"))
-    valid = distinct.where(F.ltrim("line").startswith("{") & F.rtrim("line").endswith("}")
+    rows = lines.select(fam.alias("family"), "line", F.lit(1).cast("bigint").alias("weight")) \
+        .where(F.col("family").isin(list(families)))
+    valid = rows.where(F.ltrim("line").startswith("{") & F.rtrim("line").endswith("}")
                            & F.json_object_keys("line").isNotNull())
     state = valid.select("family", "weight",
                          F.array(F.struct(F.lit("").alias("path"), F.col("line").alias("text"))).alias("frontier"),
