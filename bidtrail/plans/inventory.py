@@ -208,3 +208,21 @@ WHERE starts_with(source_file, 'exchange_requests-')
   AND (contains(line, 'warez') OR contains(line, 'spin-win') OR contains(line, 'free-crack')
        OR contains(line, 'xx-stream'))
 """
+
+DEVICE_SHARE_SQL = """
+WITH h AS (
+  SELECT json_extract_string(line, '$.ua') AS ua FROM hit_log
+  WHERE starts_with(source_file, 'ih_access-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+    AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+    AND json_extract_string(line, '$.query') IS NOT NULL),
+d AS (
+  SELECT CASE WHEN ua IS NULL THEN 'no user agent' WHEN contains(ua, 'iPad;') THEN 'iPad'
+              WHEN contains(ua, 'iPhone;') THEN 'iPhone' WHEN contains(ua, 'Macintosh;') THEN 'Macintosh'
+              WHEN contains(ua, 'Linux;') THEN 'Android' WHEN contains(ua, 'BB10;') THEN 'BB10'
+              WHEN contains(ua, 'X11;') THEN 'X11' WHEN contains(ua, 'PlayStation') THEN 'PlayStation'
+              WHEN contains(ua, 'Windows NT') THEN 'Windows' ELSE 'other user agents' END AS device
+  FROM h),
+c AS (SELECT device, COUNT(*) AS hits FROM d GROUP BY device)
+SELECT device, CAST(hits AS BIGINT) AS hits, ((20000 * hits + t) // (2 * t)) / 100.0 AS pct
+FROM c, (SELECT SUM(hits) AS t FROM c)
+"""

@@ -23,8 +23,13 @@ def _write_dates(df: DataFrame, path: str) -> None:
      .partitionBy("log_date").parquet(path))
 
 
-def land_family(logs: LogFolder, family: str, target: str, dates: Sequence[str] | None = None) -> None:
-    """Ingest one family and replace the loaded dates of its table and its quarantine."""
+def land_family(logs: LogFolder, family: str, target: str, dates: Sequence[str] | None = None) -> DataFrame:
+    """Ingest one family, replace the loaded dates of its table and quarantine, and count them.
+
+    The ingested rows are kept (memory, then disk) for the two writes and the
+    count, so the family is parsed once; a lost executor only recomputes its
+    own partitions from the scan.
+    """
     rows = INGEST_JOBS[family](logs.log(FAMILY_TABLE[family])).withColumn(
         "log_date", log_date_of_file("source_file"))
     if dates:
@@ -35,12 +40,21 @@ def land_family(logs: LogFolder, family: str, target: str, dates: Sequence[str]
         _write_dates(rows.where(F.col("reject_reason").isNotNull())
                      .select("line", "source_file", "reject_reason", "log_date"),
                      f"{target}/{QUARANTINE}/{family}")
+        counts = rows.groupBy("log_date").agg(
+            F.count_if(F.col("reject_reason").isNull()).cast("bigint").alias("good_rows"),
+            F.count_if(F.col("reject_reason").isNotNull()).cast("bigint").alias("rejected_rows")).collect()
     finally:
         rows.unpersist()
+    spark = logs.spark
+    return spark.createDataFrame([(family, r.log_date, r.good_rows, r.rejected_rows) for r in counts],
+                                 "family string, log_date date, good_rows bigint, rejected_rows bigint")
 
 
 def landed_counts(spark: SparkSession, target: str, schemas: dict[str, object]) -> DataFrame:
-    """Good and rejected rows per family and log date, read back from the landed tables."""
+    """Good and rejected rows per family and log date, read back from the landed tables.
+
+    ``schemas`` maps each family to its landed schema (good rows plus ``log_date``).
+    """
     out = None
     for family, schema in schemas.items():
         good = spark.read.schema(schema).parquet(f"{target}/{family}").groupBy("log_date").agg(
@@ -58,19 +72,19 @@ def landed_counts(spark: SparkSession, target: str, schemas: dict[str, object])
 
 def land_logs(logs: LogFolder, target: str, dates: Sequence[str] | None = None,
               families: Sequence[str] | None = None) -> DataFrame:
-    """Land every family under ``target`` and report rows per family and date.
+    """Land every family under ``target`` and report rows per family and loaded date.
 
     Each family's write replaces only the dates it loads, so running the job
     again, or again after it stopped part way, leaves the same tables: no row
-    is lost or doubled.  Files become visible only when a write commits.
+    is lost or doubled.  Files become visible only when a write commits.  The
+    report holds one small row per family and date (counted while landing);
+    :func:`landed_counts` recounts from the stored tables.
     """
-    families = list(families or INGEST_JOBS)
-    schemas = {}
-    for family in families:
-        land_family(logs, family, target, dates)
-        schemas[family] = (INGEST_JOBS[family](logs.log(FAMILY_TABLE[family]))
-                           .drop("reject_reason").withColumn("log_date", F.lit(None).cast("date")).schema)
-    return landed_counts(logs.spark, target, schemas)
+    out = None
+    for family in families or INGEST_JOBS:
+        counted = land_family(logs, family, target, dates)
+        out = counted if out is None else out.unionByName(counted)
+    return out
 
 
 def run_land_logs(spark: SparkSession, root: str) -> DataFrame:

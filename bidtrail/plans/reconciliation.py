@@ -262,3 +262,29 @@ SELECT line, source_file FROM native_log l
 WHERE EXISTS (SELECT 1 FROM id_lists i WHERE i.list_name = 'mentions' AND trim(i.id) <> ''
               AND contains(l.line, trim(i.id)))
 """
+
+_ERROR_FIELD = ("CASE WHEN regexp_matches(pairs, '(^|, ){n}=') "
+                "AND regexp_extract(pairs, '(?:^|, ){n}=(.*?)(?:, |$)', 1) <> 'null' "
+                "THEN regexp_extract(pairs, '(?:^|, ){n}=(.*?)(?:, |$)', 1) END")
+
+FAILED_NOTIFICATION_SUMMARY_SQL = f"""
+WITH e AS (
+  SELECT try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') AS log_time,
+         regexp_matches(line, '\\[[^\\]]*\\]') AS has_list,
+         regexp_extract(line, '\\[([^\\]]*)\\]', 1) AS pairs
+  FROM optimiser_log WHERE starts_with(source_file, 'opt_notif_error-')),
+f AS (
+  SELECT log_time, has_list, {_ERROR_FIELD.format(n='impressionId')} AS impression_id,
+         {_ERROR_FIELD.format(n='winningPrice')} AS price, {_ERROR_FIELD.format(n='win')} AS win,
+         {_ERROR_FIELD.format(n='winningAdvertId')} AS advert
+  FROM e),
+good AS (
+  SELECT * FROM f
+  WHERE has_list AND log_time IS NOT NULL AND impression_id IS NOT NULL
+    AND TRY_CAST(price AS DECIMAL(18,7)) IS NOT NULL AND win IN ('true', 'false')
+    AND log_time > TIMESTAMP '2026-03-02 00:00:00' AND log_time < TIMESTAMP '2026-03-09 00:00:00')
+SELECT CAST(COUNT(*) AS BIGINT) AS errors,
+       CAST(COUNT(*) FILTER (WHERE TRY_CAST(advert AS BIGINT) = 100007) AS BIGINT) AS for_advert,
+       CAST(COUNT(*) FILTER (WHERE TRY_CAST(advert AS BIGINT) = 100007 AND win = 'true') AS BIGINT) AS wins
+FROM good
+"""

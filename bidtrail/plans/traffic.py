@@ -194,3 +194,19 @@ WHERE starts_with(source_file, 'openrtb_responses-') AND json_valid(line) AND st
   AND json_extract(line, '$.responseTime') IS NOT NULL
 GROUP BY 1
 """
+
+REQUESTS_BY_SLOT_SQL = """
+WITH r AS (
+  SELECT list_distinct(json_extract_string(line, '$.request.imp[*].tagid')) AS tags
+  FROM openrtb_log
+  WHERE starts_with(source_file, 'openrtb_requests-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+    AND ends_with(rtrim(line), '}')
+    AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+    AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL
+    AND json_extract_string(line, '$.request.id') IS NOT NULL),
+s AS (SELECT CAST(slot_id AS BIGINT) AS slot_id
+      FROM (VALUES (70000), (70007), (70017), (70045), (70199), (70500)) v(slot_id))
+SELECT s.slot_id, CAST(COUNT(r.tags) AS BIGINT) AS requests
+FROM s LEFT JOIN r ON list_contains(r.tags, CAST(s.slot_id AS VARCHAR))
+GROUP BY s.slot_id
+"""

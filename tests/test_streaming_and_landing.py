@@ -117,6 +117,7 @@ def test_land_logs_is_rerunnable(spark, scratch):
     got = {(r.family, str(r.log_date)): (r.good_rows, r.rejected_rows) for r in first}
     assert got == {("opt_responses", "2026-03-04"): (2, 1), ("opt_notif", "2026-03-05"): (1, 0)}
     assert spark.read.parquet(f"{scratch}/landed/opt_responses").count() == 2
+    assert spark.read.parquet(f"{scratch}/landed/_quarantine/opt_responses").count() == 1
 
 
 def test_batch_and_notification_counts_agree(spark):
