@@ -47,16 +47,24 @@ def _windows(run, n: int):
             .otherwise(F.array().cast("array<string>")))
 
 
+# Largest id set shipped to every task for the mention join.
+MAX_BROADCAST_IDS = 1_000_000
+
+
 def semi_join_mentions(lines: DataFrame, ids: DataFrame, text_col: str = "line",
-                       id_col: str = "id") -> DataFrame:
+                       id_col: str = "id", max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Rows whose text contains any id as a literal substring (a theta semi join).
 
     Instead of comparing every line with every id, the join is turned into an
     equi join: an id can only occur inside a maximal run of the characters that
-    ids are made of, so each distinct text yields the windows of each id length
-    inside those runs, and the windows are joined to the ids on equality.  Work
-    grows with text size times the number of distinct id lengths, not with the
-    number of ids, and repeated input rows stay repeated.
+    ids are made of, so each row yields the windows of each id length inside
+    those runs, tagged with a row id, and the windows are joined to the ids on
+    equality.  Only ``(row id, window)`` pairs are matched, the id set is
+    broadcast when a count shows it is within ``max_broadcast_ids`` (else both
+    sides are shuffled by window), and one semi join by row id brings back the
+    matching rows, each once; repeated input rows stay repeated.  Work grows
+    with text size times the number of distinct id lengths, not with the
+    number of ids.
 
     The character set and the set of id lengths are tiny (bounded by the
     alphabet and the longest id) and are the only values brought to the driver.
@@ -68,12 +76,14 @@ def semi_join_mentions(lines: DataFrame, ids: DataFrame, text_col: str = "line",
     if not lengths:
         return lines.where(F.lit(False))
     run_pattern = _char_class(chars)
-    texts = lines.select(F.col(text_col).alias("_text")).distinct()
-    runs = texts.select("_text", F.explode(F.regexp_extract_all("_text", F.lit(run_pattern), 0)).alias("_run"))
+    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    runs = rows.select("_row", F.explode(F.regexp_extract_all(text_col, F.lit(run_pattern), 0)).alias("_run"))
     windows = F.flatten(F.array(*[_windows(F.col("_run"), n) for n in lengths]))
-    candidates = runs.select("_text", F.explode(windows).alias("id"))
-    matched = candidates.join(id_set, on="id", how="left_semi").select("_text").distinct()
-    return lines.join(matched, lines[text_col] == matched["_text"], "left_semi")
+    candidates = runs.select("_row", F.explode(windows).alias("id"))
+    small = id_set.count() <= max_broadcast_ids
+    matched = candidates.join(F.broadcast(id_set) if small else id_set, on="id", how="left_semi") \
+        .select("_row").distinct()
+    return rows.join(matched, "_row", "left_semi").drop("_row")
 
 
 def campaign_adverts(campaigns: DataFrame) -> DataFrame:

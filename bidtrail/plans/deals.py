@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bidtrail.functions.columns import auction_time
 from bidtrail.ingest.common import good_rows
 from bidtrail.operators.bids import EXCHANGE_PARTNER
+from bidtrail.operators.keys import bid_type
 from bidtrail.plans.auctions import bids_from_folder
 from bidtrail.sinks import write_lines, write_report
 from bidtrail.sources.folder import LogFolder
@@ -70,13 +71,10 @@ def deal_report(requests: DataFrame, responses: DataFrame, notifications: DataFr
     notes = (good_rows(notifications).where(F.col("tpid") == partner)
              .select("request_id", "win", F.col("price").alias("notice_price"), F.col("reason").alias("lose_reason")))
     joined = req.join(resp, "request_id").join(notes, "request_id", "left")
-    line = F.col("response_line")
-    bid_type = (F.when(line.contains("http-status"), F.lit("NB"))
-                .when(line.contains(deal_id), F.lit("PD")).otherwise(F.lit("OA")))
     b = F.col("b")
     return joined.select(
         "request_id", "impression_id", "publisher_id", "site_id", "slot_id", "domain", "page_url", "referrer",
-        bid_type.alias("bid_type"),
+        bid_type("response_line", deal_id).alias("bid_type"),
         F.coalesce(b["price"], F.lit(0).cast("decimal(18,7)")).alias("bid"),
         F.coalesce(F.get(b["adomain"], 0), F.lit("")).alias("adomain"),
         F.coalesce(b["avn"], F.lit("")).alias("avn"),

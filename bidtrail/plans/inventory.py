@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtrail.functions.columns import (device_class, piece_value, url_decoded, ws_state,
-                                        ws_value)
+from bidtrail.functions.columns import device_class, url_decoded, ws_state, ws_value
 from bidtrail.ingest.common import good_rows
 from bidtrail.operators.aggregates import share_by
 from bidtrail.operators.filters import contains_any, popup_by_query
+from bidtrail.operators.keys import session_key
 from bidtrail.sinks import write_grouped, write_lines
 from bidtrail.sources.folder import LogFolder
 from bidtrail.sources.logs import family_lines
@@ -64,10 +64,8 @@ def run_blocklisted_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def slot_hits(hits: DataFrame, slot_token: str = SLOT_TOKEN) -> DataFrame:
     """Good hits whose line holds the slot token, with session key and ``ws`` state."""
-    second = F.get(F.split("query", "&"), 1)
     return good_rows(hits).where(F.col("line").contains(slot_token)).select(
-        "*", F.coalesce(F.col("data_iid"), piece_value(second)).alias("session_key"),
-        ws_state("query").alias("ws_state"))
+        "*", session_key().alias("session_key"), ws_state("query").alias("ws_state"))
 
 
 def sessions(hits: DataFrame, slot_token: str = SLOT_TOKEN) -> DataFrame:

@@ -77,6 +77,9 @@ def test_mentions_match_brute_force(spark):
     got = sorted(r.line for r in find_id_mentions(raw, id_rows).collect())
     expected = sorted(line for line in lines if any(i in line for i in ids))
     assert got == expected
+    from bidtrail.operators.joins import listed_ids, semi_join_mentions
+    shuffled = semi_join_mentions(raw, listed_ids(id_rows, "mentions"), max_broadcast_ids=0)
+    assert sorted(r.line for r in shuffled.collect()) == expected
 
 
 def test_campaign_assignment_paths_agree(spark):
