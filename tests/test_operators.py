@@ -1,5 +1,3 @@
-from decimal import Decimal
-
 from pyspark.sql import functions as F
 
 from bidtrail.operators.aggregates import (first_by, groups_matching, match_rate, pair_attributes, share_by,
@@ -59,4 +57,3 @@ def test_time_forms_and_popups(spark):
                                   (None, "pup=true", "x/pup")], "path string, query string, ref string")
     assert popup_impressions(hits, "query").count() == 1
     assert popup_impressions(hits, "referrer").count() == 1
-    assert Decimal("1") == Decimal("1.0")
