@@ -84,9 +84,13 @@ def _is_object(text):
 
 
 def _members(item):
-    """``(path, raw value)`` of each member of one JSON object item."""
-    def member(key):
-        value = F.call_function("get_json_object", item["text"], F.concat(F.lit("$['"), key, F.lit("']")))
+    """``(path, child objects)`` of each member of one JSON object item.
+
+    The object is parsed once into a map of raw member texts (objects and
+    arrays stay JSON text); a repeated key keeps its last value.
+    """
+    def member(entry):
+        key, value = entry["key"], entry["value"]
         elements = F.when(F.ltrim(value).startswith("["), F.from_json(value, "array<string>"))
         has_objects = F.coalesce(F.exists(elements, _is_object), F.lit(False))
         base = F.when(item["path"] == "", key).otherwise(F.concat(item["path"], F.lit("."), key))
@@ -96,7 +100,8 @@ def _members(item):
                                                    lambda e: F.struct(path.alias("path"), e.alias("text"))))
                     .otherwise(F.array().cast(ITEM_TYPE)))
         return F.struct(path.alias("path"), children.alias("children"))
-    return F.coalesce(F.transform(F.json_object_keys(item["text"]), member),
+    entries = F.map_entries(F.from_json(item["text"], "map<string,string>"))
+    return F.coalesce(F.transform(entries, member),
                       F.array().cast(f"array<struct<path:string,children:{ITEM_TYPE}>>"))
 
 
