@@ -90,7 +90,7 @@ def run_attribute_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return attribute_catalogue(LogFolder(spark, root).ingested("profile"))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL for the tests (DuckDB, tables as views under their names).
 PIXEL_HIT_COUNTS_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS total,
        CAST(COUNT(*) FILTER (WHERE contains(f[2], '/rh/3/') AND starts_with(f[5], '400')) AS BIGINT) AS matched

@@ -199,7 +199,7 @@ def run_device_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL for the tests (DuckDB, tables as views under their names).
 BLOCKLISTED_REQUESTS_SQL = """
 SELECT line, source_file FROM exchange_log
 WHERE starts_with(source_file, 'exchange_requests-')

@@ -193,7 +193,7 @@ def run_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return reject_summary(LogFolder(spark, root))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the whole-log jobs.
+# Expected-result SQL for the tests (DuckDB, tables as views under their names) for the whole-log jobs.
 _ALL_LOG_LINES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, line, source_file FROM {t}" for t in LOG_TABLES)
 

@@ -189,7 +189,7 @@ def run_failed_notification_summary(spark: SparkSession, root: str) -> DataFrame
                                        FAILED_START, FAILED_END)
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL for the tests (DuckDB, tables as views under their names).
 _OPT_RESPONSES_SQL = """
   SELECT try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') AS log_time,
          json_extract_string(j, '$.impression_id') AS impression_id,

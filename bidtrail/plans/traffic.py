@@ -173,7 +173,7 @@ def run_response_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return response_time_percentiles(LogFolder(spark, root).ingested("openrtb_responses"))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL for the tests (DuckDB, tables as views under their names).
 PARTNER_RESPONSES_SQL = """
 SELECT split_part(line, ', ', 1) AS request_id, line FROM native_log
 WHERE starts_with(source_file, 'native_responses-')

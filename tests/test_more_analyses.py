@@ -106,7 +106,7 @@ def test_trace_and_timeline(spark):
     assert [(b.partner, b.format) for b in by_id[seed[:20]].bids] == [(38, "openrtb"), (40, "native")]
 
 
-def test_percentiles_within_contract_tolerance(spark, data_dir):
+def test_percentiles_within_allowed_rank_error(spark, data_dir):
     logs = LogFolder(spark, f"{data_dir}/sf0.01")
     rows = logs.good("openrtb_responses").where("response_time is not null").select("tpid", "response_time")
     times = {}
