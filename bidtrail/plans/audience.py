@@ -106,3 +106,12 @@ FROM (SELECT string_split(line, ',') AS f FROM tracking_log WHERE starts_with(so
 WHERE len(f) = 9 AND TRY_CAST(f[7] AS INTEGER) IN (0, 2, 4, 9, 30, 31)
   AND TRY_CAST(f[6] AS DECIMAL(18,7)) <> 0
 """
+
+FIRST_HIT_TARGETING_SQL = """
+WITH f AS (
+  SELECT line, string_split(line, ',') AS p FROM tracking_log WHERE starts_with(source_file, 'first_hits-'))
+SELECT p[11] AS slot_id, p[4] AS referrer_url, p[12] || '/' || url_decode(replace(p[13], '+', ' ')) AS request
+FROM f
+WHERE len(p) = 13 AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL
+  AND (contains(line, 'sid=T7BF05269') OR contains(line, 'sid=TE594C7CA')) AND contains(line, 'pt=')
+"""

@@ -186,3 +186,46 @@ def deal_bids_at_price(responses: DataFrame, deal_id: str = DEAL_ID, low: str =
 
 def run_deal_bids_at_price(spark: SparkSession, root: str) -> DataFrame:
     return deal_bids_at_price(LogFolder(spark, root).ingested("openrtb_responses"))
+
+
+# Expected-result SQL for the tests (DuckDB, tables as views under their names).
+_GOOD_REQUESTS = """
+  SELECT line, json_extract_string(line, '$.request.id') AS request_id,
+         TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) AS tpid
+  FROM openrtb_log
+  WHERE starts_with(source_file, 'openrtb_requests-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+    AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+    AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL
+    AND json_extract_string(line, '$.request.id') IS NOT NULL
+"""
+
+_GOOD_RESPONSES = """
+  SELECT line, coalesce(json_extract_string(line, '$.requestId'), json_extract_string(line, '$.response.id'))
+           AS request_id
+  FROM openrtb_log
+  WHERE starts_with(source_file, 'openrtb_responses-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+    AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+    AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL
+    AND coalesce(json_extract_string(line, '$.requestId'), json_extract_string(line, '$.response.id')) IS NOT NULL
+"""
+
+REQUEST_DEALS_SQL = f"""
+WITH imps AS (SELECT request_id, tpid, unnest(json_extract(line, '$.request.imp[*]')) AS imp
+              FROM ({_GOOD_REQUESTS})),
+deals AS (SELECT request_id, tpid, json_extract_string(imp, '$.id') AS imp_id,
+                 json_extract_string(imp, '$.tagid') AS tagid, unnest(json_extract(imp, '$.pmp.deals[*]')) AS d
+          FROM imps)
+SELECT request_id, tpid, imp_id, tagid, json_extract_string(d, '$.id') AS deal_id,
+       TRY_CAST(json_extract_string(d, '$.bidfloor') AS DECIMAL(18,7)) AS bidfloor
+FROM deals
+"""
+
+DEAL_BIDS_AT_PRICE_SQL = f"""
+WITH b AS (SELECT request_id, unnest(json_extract(line, '$.response.seatbid[*].bid[*]')) AS bid
+           FROM ({_GOOD_RESPONSES}) WHERE contains(line, 'dl-1a2b-north'))
+SELECT left(request_id, 18) AS impression_id, request_id,
+       TRY_CAST(json_extract_string(bid, '$.price') AS DECIMAL(18,7)) AS price
+FROM b
+WHERE TRY_CAST(json_extract_string(bid, '$.price') AS DECIMAL(18,7)) >= 1.0
+  AND TRY_CAST(json_extract_string(bid, '$.price') AS DECIMAL(18,7)) < 2.0
+"""

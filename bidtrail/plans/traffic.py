@@ -210,3 +210,20 @@ SELECT s.slot_id, CAST(COUNT(r.tags) AS BIGINT) AS requests
 FROM s LEFT JOIN r ON list_contains(r.tags, CAST(s.slot_id AS VARCHAR))
 GROUP BY s.slot_id
 """
+
+RESPONSES_FOR_REQUESTS_SQL = """
+WITH req AS (
+  SELECT json_extract_string(line, '$.request.id') AS request_id FROM openrtb_log
+  WHERE starts_with(source_file, 'openrtb_requests-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+    AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+    AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL
+    AND json_extract_string(line, '$.request.id') IS NOT NULL AND contains(line, '"video":')),
+resp AS (
+  SELECT coalesce(json_extract_string(line, '$.requestId'), json_extract_string(line, '$.response.id'))
+           AS request_id, line
+  FROM openrtb_log
+  WHERE starts_with(source_file, 'openrtb_responses-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+    AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+    AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL)
+SELECT resp.request_id, resp.line FROM req JOIN resp ON req.request_id = resp.request_id
+"""
