@@ -150,7 +150,11 @@ def notification_wait(spark: SparkSession, source: str, folder: str, wait_minute
         else:
             ended = new_rows | ((F.col("batch_id") < batch_id) & (bound >= F.lit(previous)) & (bound < F.lit(current)))
         due = landed_resp.where(ended).drop("batch_id")
-        relevant = landed_notes.drop("batch_id").where(F.col("log_time") <= F.lit(current + wait))
+        earliest = due.agg(F.min("log_time")).collect()[0][0]
+        if earliest is None:
+            earliest = current
+        relevant = landed_notes.drop("batch_id").where(
+            (F.col("log_time") >= F.lit(earliest)) & (F.col("log_time") <= F.lit(current + wait)))
         _decide(due, relevant, wait_minutes).write.mode("overwrite").parquet(
             f"{folder}/decisions/batch_id={batch_id}")
 
