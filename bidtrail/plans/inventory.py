@@ -224,3 +224,54 @@ c AS (SELECT device, COUNT(*) AS hits FROM d GROUP BY device)
 SELECT device, CAST(hits AS BIGINT) AS hits, ((20000 * hits + t) // (2 * t)) / 100.0 AS pct
 FROM c, (SELECT SUM(hits) AS t FROM c)
 """
+
+_HITS_WS_SQL = """
+  SELECT line, path, ref, ua, query, piece,
+         CASE WHEN piece IS NULL THEN 'absent'
+              WHEN NOT contains(piece, '=') OR substr(piece, instr(piece, '=') + 1) = '' THEN 'empty'
+              ELSE 'set' END AS state,
+         url_decode(replace(CASE WHEN contains(piece, '=') THEN substr(piece, instr(piece, '=') + 1) END, '+', ' '))
+           AS site
+  FROM (
+    SELECT line, json_extract_string(line, '$.path') AS path, json_extract_string(line, '$.ref') AS ref,
+           json_extract_string(line, '$.ua') AS ua, json_extract_string(line, '$.query') AS query,
+           list_filter(string_split(json_extract_string(line, '$.query'), '&'),
+                       lambda x: x <> '' AND split_part(x, '=', 1) = 'ws')[1] AS piece
+    FROM hit_log
+    WHERE starts_with(source_file, 'ih_access-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+      AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+      AND json_extract_string(line, '$.query') IS NOT NULL)
+"""
+
+SITE_PARAM_FUNNEL_SQL = f"""
+WITH h AS (SELECT *, coalesce(path = '/impr', false) AND coalesce(contains(ref, '/pup'), false) AS popup
+           FROM ({_HITS_WS_SQL}))
+SELECT CAST(COUNT(*) AS BIGINT) AS total, CAST(COUNT(*) FILTER (WHERE popup) AS BIGINT) AS popup,
+       CAST(COUNT(*) FILTER (WHERE popup AND state IN ('set', 'empty')) AS BIGINT) AS with_ws,
+       CAST(COUNT(*) FILTER (WHERE popup AND state = 'set' AND NOT contains(site, 'adserver.example')) AS BIGINT)
+         AS valid_ws,
+       CAST(COUNT(*) FILTER (WHERE popup AND state = 'absent') AS BIGINT) AS no_ws
+FROM h
+"""
+
+NO_SITE_USER_AGENTS_SQL = f"""
+SELECT ua AS user_agent, CAST(COUNT(*) AS BIGINT) AS hits FROM ({_HITS_WS_SQL})
+WHERE coalesce(path = '/impr', false) AND coalesce(contains(ref, '/pup'), false) AND state = 'absent'
+GROUP BY ua
+"""
+
+_SLOT_POPUPS_SQL = f"""
+  SELECT * FROM ({_HITS_WS_SQL})
+  WHERE contains(line, 'T7BF05269') AND coalesce(path = '/impr', false)
+    AND list_contains(string_split(query, '&'), 'pup=true')
+"""
+
+AGENTS_MISSING_SITE_SQL = f"""
+SELECT ua AS user_agent, CAST(COUNT(*) AS BIGINT) AS hits FROM ({_SLOT_POPUPS_SQL})
+WHERE state <> 'set' GROUP BY ua
+"""
+
+SLOT_SITES_SQL = f"""
+SELECT DISTINCT CASE state WHEN 'set' THEN site WHEN 'empty' THEN 'no ws value' ELSE 'no ws param' END AS site
+FROM ({_SLOT_POPUPS_SQL})
+"""

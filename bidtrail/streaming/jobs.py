@@ -213,3 +213,56 @@ def run_stream_campaign_reconciliation(spark: SparkSession, root: str) -> DataFr
 def run_stream_unnotified_bids(spark: SparkSession, root: str) -> DataFrame:
     folder = _run_wait(spark, root, "notification_wait")
     return streamed_unnotified_bids(wait_decisions(spark, folder))
+
+
+# Expected-result SQL for the tests (DuckDB, tables as views under their names): the final
+# results of the streams over a finished input are those of the event-time rules below.
+_RESPONSES_SQL = """
+  SELECT try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') AS log_time,
+         json_extract_string(j, '$.impression_id') AS impression_id,
+         CAST(json_extract(j, '$.response.bids[*].aid') AS BIGINT[]) AS advert_ids
+  FROM (SELECT line, regexp_extract(line, '^[^|]*\\|(.*)$', 1) AS j FROM optimiser_log
+        WHERE starts_with(source_file, 'opt_responses-') AND contains(line, '|'))
+  WHERE json_valid(j) AND starts_with(j, '{') AND json_type(j, '$.impression_id') IN ('BIGINT', 'UBIGINT')
+    AND try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL
+"""
+
+_NOTIFICATIONS_SQL = """
+  SELECT try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') AS log_time,
+         split_part(line, '|', 2) AS impression_id, json_extract_string(j, '$.iid') AS iid,
+         json_extract_string(j, '$.uid') AS uid, TRY_CAST(json_extract_string(j, '$.aid') AS BIGINT) AS advert_id,
+         TRY_CAST(json_extract_string(j, '$.p') AS DECIMAL(18,7)) AS price,
+         json_extract_string(j, '$.time') AS notice_time, json_extract_string(j, '$.type') AS type,
+         CASE json_extract_string(j, '$.type') WHEN 'win' THEN true WHEN 'loss' THEN false END AS win,
+         json_extract_string(j, '$.r') AS reason, line, source_file
+  FROM (SELECT line, source_file, regexp_extract(line, '^[^|]*\\|[^|]*\\|(.*)$', 1) AS j FROM optimiser_log
+        WHERE starts_with(source_file, 'opt_notif-') AND regexp_matches(line, '^[^|]*\\|[^|]*\\|'))
+  WHERE json_valid(j) AND starts_with(j, '{') AND split_part(line, '|', 2) <> ''
+    AND try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL
+"""
+
+STREAM_INGEST_NOTIFICATIONS_SQL = f"SELECT * FROM ({_NOTIFICATIONS_SQL})"
+
+_NOTIFIED_SQL = f"""
+  SELECT r.*, EXISTS (SELECT 1 FROM ({_NOTIFICATIONS_SQL}) n
+                      WHERE n.impression_id = r.impression_id AND n.log_time >= r.log_time
+                        AND n.log_time <= r.log_time + INTERVAL 10 MINUTE) AS notified
+  FROM ({_RESPONSES_SQL}) r
+"""
+
+STREAM_UNNOTIFIED_BIDS_SQL = f"""
+SELECT impression_id, log_time FROM ({_NOTIFIED_SQL})
+WHERE NOT notified AND list_has_any(advert_ids, range(100000, 100010)::BIGINT[])
+"""
+
+STREAM_CAMPAIGN_RECONCILIATION_SQL = f"""
+WITH d AS ({_NOTIFIED_SQL}),
+m AS (SELECT c.campaign_id, d.impression_id, d.notified FROM campaigns c
+      JOIN d ON list_has_any(d.advert_ids, c.advert_ids)),
+agg AS (SELECT campaign_id, COUNT(*) AS resp, COUNT(DISTINCT CASE WHEN notified THEN impression_id END) AS notif,
+               COUNT(*) FILTER (WHERE NOT notified) AS delta FROM m GROUP BY campaign_id)
+SELECT c.campaign_id, CAST(coalesce(resp, 0) AS BIGINT) AS resp, CAST(coalesce(notif, 0) AS BIGINT) AS notif,
+       CAST(coalesce(delta, 0) AS BIGINT) AS delta,
+       CASE WHEN coalesce(resp, 0) = 0 THEN 0.0 ELSE ((20000 * (resp - notif) + resp) // (2 * resp)) / 100.0 END AS perc
+FROM campaigns c LEFT JOIN agg USING (campaign_id)
+"""
