@@ -115,3 +115,25 @@ FROM f
 WHERE len(p) = 13 AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL
   AND (contains(line, 'sid=T7BF05269') OR contains(line, 'sid=TE594C7CA')) AND contains(line, 'pt=')
 """
+
+ATTRIBUTE_CATALOGUE_SQL = """
+WITH p AS (
+  SELECT substr(line, instr(line, ': ') + 2) AS j FROM tracking_log
+  WHERE starts_with(source_file, 'profile-') AND contains(line, ': ')),
+good AS (
+  SELECT json_extract_string(j, '$.uu') AS uu, json_extract_string(j, '$.publisherId') AS pub,
+         json_extract_string(j, '$.slotId') AS slot, json_extract_string(j, '$.key') AS k,
+         url_decode(replace(json_extract_string(j, '$.value'), '+', ' ')) AS v
+  FROM p WHERE json_valid(j) AND starts_with(ltrim(j), '{') AND ends_with(rtrim(j), '}')
+    AND json_extract_string(j, '$.key') IS NOT NULL),
+e AS (
+  SELECT MIN(v) FILTER (WHERE k = 'ads20') AS make, MIN(v) FILTER (WHERE k = 'ads21') AS model,
+         MIN({'k': k, 'v': v}) AS first
+  FROM good GROUP BY uu, pub, slot),
+g AS (
+  SELECT CASE WHEN make IS NOT NULL THEN make WHEN model IS NOT NULL THEN 'missing car make' ELSE 'key' END AS grp,
+         CASE WHEN make IS NOT NULL THEN coalesce(model, '') WHEN model IS NOT NULL THEN model
+              ELSE first.k || '=' || first.v END AS m
+  FROM e)
+SELECT grp AS make, list_sort(list_distinct(list(m))) AS models FROM g GROUP BY grp
+"""

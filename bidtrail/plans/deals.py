@@ -229,3 +229,11 @@ FROM b
 WHERE TRY_CAST(json_extract_string(bid, '$.price') AS DECIMAL(18,7)) >= 1.0
   AND TRY_CAST(json_extract_string(bid, '$.price') AS DECIMAL(18,7)) < 2.0
 """
+
+PRIVATE_MARKET_TRAFFIC_SQL = f"""
+WITH req AS (SELECT request_id, line FROM ({_GOOD_REQUESTS}) WHERE tpid = 38 AND contains(line, 'pmp'))
+SELECT 'request' AS kind, request_id, line FROM req
+UNION ALL
+SELECT 'response', request_id, line FROM ({_GOOD_RESPONSES})
+WHERE request_id IN (SELECT request_id FROM req)
+"""

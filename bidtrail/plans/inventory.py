@@ -275,3 +275,61 @@ SLOT_SITES_SQL = f"""
 SELECT DISTINCT CASE state WHEN 'set' THEN site WHEN 'empty' THEN 'no ws value' ELSE 'no ws param' END AS site
 FROM ({_SLOT_POPUPS_SQL})
 """
+
+_SESSIONS_SQL = f"""
+  SELECT session_key, COUNT(*) AS hits,
+         bool_or(state <> 'absent') AND NOT bool_or(state = 'set') AS flagged,
+         arg_min_null(ua, (t, line)) AS first_ua, epoch_ms(MIN(t)) AS first_time, epoch_ms(MAX(t)) AS last_time
+  FROM (SELECT *, TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) AS t,
+               coalesce(json_extract_string(line, '$.data.iid'),
+                        CASE WHEN contains(string_split(query, '&')[2], '=')
+                             THEN substr(string_split(query, '&')[2], instr(string_split(query, '&')[2], '=') + 1)
+                        END) AS session_key
+        FROM ({_HITS_WS_SQL}) WHERE contains(line, 'T7BF05269'))
+  GROUP BY session_key
+"""
+
+_DEVICE_OF_FIRST_UA = """
+  CASE WHEN first_ua IS NULL THEN 'no user agent' WHEN contains(first_ua, 'iPad;') THEN 'iPad'
+       WHEN contains(first_ua, 'iPhone;') THEN 'iPhone' WHEN contains(first_ua, 'Macintosh;') THEN 'Macintosh'
+       WHEN contains(first_ua, 'Linux;') THEN 'Android' WHEN contains(first_ua, 'BB10;') THEN 'BB10'
+       WHEN contains(first_ua, 'X11;') THEN 'X11' WHEN contains(first_ua, 'PlayStation') THEN 'PlayStation'
+       WHEN contains(first_ua, 'Windows NT') THEN 'Windows' ELSE 'other user agents' END
+"""
+
+SESSIONS_MISSING_SITE_SQL = f"""
+WITH c AS (SELECT {_DEVICE_OF_FIRST_UA} AS device, COUNT(*) AS sessions FROM ({_SESSIONS_SQL})
+           WHERE flagged GROUP BY 1)
+SELECT device, CAST(sessions AS BIGINT) AS sessions, ((20000 * sessions + t) // (2 * t)) / 100.0 AS pct
+FROM c, (SELECT SUM(sessions) AS t FROM c)
+"""
+
+LONG_FLAGGED_SESSIONS_SQL = f"""
+SELECT session_key, CAST(hits AS BIGINT) AS hits, {_DEVICE_OF_FIRST_UA} AS device, first_time, last_time
+FROM ({_SESSIONS_SQL}) WHERE flagged AND hits >= 5
+"""
+
+_EXCHANGE_REQUESTS_SQL = """
+  SELECT request_id, CASE WHEN regexp_matches(payload, '^(\\{[^{}]*\\})\\s*,\\s*(\\{.*)$')
+                           AND json_extract_string(regexp_extract(payload, '^(\\{[^{}]*\\})\\s*,\\s*(\\{.*)$', 1),
+                                                   '$.request_error_id') = '5'
+                          THEN regexp_extract(payload, '^(\\{[^{}]*\\})\\s*,\\s*(\\{.*)$', 2) ELSE payload END AS used
+  FROM (SELECT substr(line, 1, instr(line, ', {') - 1) AS request_id,
+               '{' || substr(line, instr(line, ', {') + 3) AS payload
+        FROM exchange_log WHERE starts_with(source_file, 'exchange_requests-') AND contains(line, ', {'))
+"""
+
+REJECTED_PAGES_SQL = f"""
+WITH failed AS (
+  SELECT regexp_extract(line, '^(.*?), (.*?), (.*)$', 1) AS request_id,
+         regexp_extract(line, '^(.*?), (.*?), (.*)$', 3) AS payload
+  FROM exchange_log
+  WHERE starts_with(source_file, 'exchange_responses-') AND regexp_matches(line, '^(.*?), (.*?), (.*)$')),
+bad AS (SELECT request_id FROM failed
+        WHERE json_valid(payload) AND starts_with(ltrim(payload), '{{') AND ends_with(rtrim(payload), '}}')
+          AND json_extract_string(payload, '$.no_bid') IN ('true', 'false')
+          AND TRY_CAST(json_extract_string(payload, '$.request_error_id') AS INTEGER) = 8),
+req AS (SELECT request_id, json_extract_string(used, '$.page_url') AS page_url FROM ({_EXCHANGE_REQUESTS_SQL})
+        WHERE json_valid(used) AND starts_with(ltrim(used), '{{') AND ends_with(rtrim(used), '}}'))
+SELECT DISTINCT page_url FROM req JOIN bad USING (request_id) WHERE page_url IS NOT NULL
+"""

@@ -227,3 +227,62 @@ resp AS (
     AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL)
 SELECT resp.request_id, resp.line FROM req JOIN resp ON req.request_id = resp.request_id
 """
+
+_WINDOW = ("t >= epoch_ms(TIMESTAMP '2026-03-04 00:00:00') AND t < epoch_ms(TIMESTAMP '2026-03-04 06:00:00')")
+
+AUCTION_TIMELINE_REQUESTS_SQL = f"""
+SELECT strftime(epoch_ms(t), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS ts, t AS millis, id, user_id, publisher_id, site_id
+FROM (SELECT TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) AS t,
+             json_extract_string(line, '$.request.id') AS id, json_extract_string(line, '$.request.user.id') AS user_id,
+             json_extract_string(line, '$.request.site.publisher.id') AS publisher_id,
+             json_extract_string(line, '$.request.site.id') AS site_id
+      FROM openrtb_log
+      WHERE starts_with(source_file, 'openrtb_requests-') AND json_valid(line) AND starts_with(ltrim(line), '{{')
+        AND ends_with(rtrim(line), '}}') AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL
+        AND json_extract_string(line, '$.request.id') IS NOT NULL)
+WHERE {_WINDOW}
+"""
+
+AUCTION_TIMELINE_RESPONSES_SQL = f"""
+SELECT strftime(epoch_ms(t), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS ts, t AS millis, id,
+       json_extract_string(bids[1], '$.id') AS bid_id, TRY_CAST(json_extract_string(bids[1], '$.price') AS DECIMAL(18,7))
+         AS price
+FROM (SELECT TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) AS t,
+             coalesce(json_extract_string(line, '$.requestId'), json_extract_string(line, '$.response.id')) AS id,
+             json_extract(line, '$.response.seatbid[*].bid[*]') AS bids
+      FROM openrtb_log
+      WHERE starts_with(source_file, 'openrtb_responses-') AND json_valid(line) AND starts_with(ltrim(line), '{{')
+        AND ends_with(rtrim(line), '}}') AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL)
+WHERE id IS NOT NULL AND {_WINDOW}
+"""
+
+TRACE_IMPRESSION_SQL = """
+WITH seeds AS (
+  SELECT line, left(json_extract_string(line, '$.request.id'), 18) AS impression_id FROM openrtb_log
+  WHERE starts_with(source_file, 'openrtb_requests-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+    AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+    AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL
+    AND json_extract_string(line, '$.request.id') IS NOT NULL
+    AND contains(line, '100000000') AND contains(line, '400001772409600000')),
+ids AS (SELECT DISTINCT impression_id FROM seeds),
+nreq AS (
+  SELECT line, regexp_extract(line, '^(.*?), (.*?), (.*)$', 1) AS request_id,
+         regexp_extract(line, '^(.*?), (.*?), (.*)$', 3) AS params,
+         TRY_CAST(regexp_extract(line, '^(.*?), (.*?), (.*)$', 2) AS INTEGER) AS partner
+  FROM native_log WHERE starts_with(source_file, 'native_requests-') AND regexp_matches(line, '^(.*?), (.*?), (.*)$')),
+nresp AS (
+  SELECT line, regexp_extract(line, '^(.*?), (.*?), (.*?), (.*)$', 1) AS request_id,
+         TRY_CAST(regexp_extract(line, '^(.*?), (.*?), (.*?), (.*)$', 2) AS INTEGER) AS partner,
+         regexp_extract(line, '^(.*?), (.*?), (.*?), (.*)$', 4) AS payload
+  FROM native_log
+  WHERE starts_with(source_file, 'native_responses-') AND regexp_matches(line, '^(.*?), (.*?), (.*?), (.*)$'))
+SELECT 'openrtb_request' AS source, impression_id, line FROM seeds
+UNION ALL
+SELECT 'native_request', left(request_id, 18), line FROM nreq
+WHERE request_id <> '' AND partner IS NOT NULL AND regexp_matches(params, 'uid=100000000(&|$)')
+  AND left(request_id, 18) IN (SELECT impression_id FROM ids)
+UNION ALL
+SELECT 'native_response', left(request_id, 18), line FROM nresp
+WHERE partner IS NOT NULL AND json_valid(payload) AND starts_with(ltrim(payload), '{') AND ends_with(rtrim(payload), '}')
+  AND left(request_id, 18) IN (SELECT impression_id FROM ids)
+"""
