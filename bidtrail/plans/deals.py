@@ -9,7 +9,7 @@ from bidtrail.functions.columns import auction_time
 from bidtrail.ingest.common import good_rows
 from bidtrail.operators.bids import EXCHANGE_PARTNER
 from bidtrail.operators.keys import bid_type
-from bidtrail.plans.auctions import bids_from_folder
+from bidtrail.plans.auctions import NATIVE_NOTIFICATIONS_SQL, NORMALISED_BIDS_SQL, bids_from_folder
 from bidtrail.sinks import write_lines, write_report
 from bidtrail.sources.folder import LogFolder
 
@@ -201,7 +201,7 @@ _GOOD_REQUESTS = """
 
 _GOOD_RESPONSES = """
   SELECT line, coalesce(json_extract_string(line, '$.requestId'), json_extract_string(line, '$.response.id'))
-           AS request_id
+           AS request_id, TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) AS tpid
   FROM openrtb_log
   WHERE starts_with(source_file, 'openrtb_responses-') AND json_valid(line) AND starts_with(ltrim(line), '{')
     AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
@@ -237,3 +237,88 @@ UNION ALL
 SELECT 'response', request_id, line FROM ({_GOOD_RESPONSES})
 WHERE request_id IN (SELECT request_id FROM req)
 """
+
+DEAL_BIDS_BELOW_FLOOR_SQL = f"""
+WITH floors AS (SELECT request_id, imp_id, MIN(bidfloor) AS floor FROM ({REQUEST_DEALS_SQL}) GROUP BY 1, 2),
+bids AS (SELECT request_id, tpid, unnest(json_extract(line, '$.response.seatbid[*].bid[*]')) AS b
+         FROM ({_GOOD_RESPONSES}))
+SELECT bids.request_id, tpid, json_extract_string(b, '$.impid') AS impid,
+       TRY_CAST(json_extract_string(b, '$.price') AS DECIMAL(18,7)) AS price, floor
+FROM bids JOIN floors ON bids.request_id = floors.request_id AND json_extract_string(b, '$.impid') = floors.imp_id
+WHERE TRY_CAST(json_extract_string(b, '$.price') AS DECIMAL(18,7)) < floor
+"""
+
+_DEAL_AUCTIONS = f"""
+  SELECT DISTINCT left(request_id, 20) AS auction_id FROM ({_GOOD_REQUESTS})
+  WHERE list_contains(json_extract_string(line, '$.request.imp[*].pmp.deals[*].id'), 'dl-1a2b-north')
+"""
+
+_ORTB_NOTICES = """
+  SELECT tpid, unnest(notices) AS n FROM (
+    SELECT TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) AS tpid,
+           json_extract(line, '$.notifications.notifications[*]') AS notices
+    FROM openrtb_log
+    WHERE starts_with(source_file, 'openrtb_notifications-') AND json_valid(line) AND starts_with(ltrim(line), '{')
+      AND ends_with(rtrim(line), '}') AND TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+      AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL)
+  WHERE len(notices) > 0
+"""
+
+
+DEAL_COMPETITION_NOTIFICATIONS_SQL = f"""
+SELECT * FROM (
+  SELECT left(json_extract_string(n, '$.id'), 20) AS auction_id, 'openrtb' AS format, tpid AS partner,
+         CASE json_extract_string(n, '$.win') WHEN 'true' THEN true WHEN 'false' THEN false END AS win,
+         TRY_CAST(json_extract_string(n, '$.p') AS DECIMAL(18,7)) AS price
+  FROM ({_ORTB_NOTICES})
+  UNION ALL
+  SELECT left(request_id, 20), 'native', partner, win, price FROM ({NATIVE_NOTIFICATIONS_SQL}))
+WHERE auction_id IN (SELECT auction_id FROM ({_DEAL_AUCTIONS}))
+"""
+
+DEAL_REPORT_SQL = f"""
+WITH req AS (
+  SELECT request_id, left(request_id, 18) AS impression_id,
+         json_extract_string(line, '$.request.site.publisher.id') AS publisher_id,
+         json_extract_string(line, '$.request.site.id') AS site_id,
+         json_extract_string(line, '$.request.imp[0].tagid') AS slot_id,
+         json_extract_string(line, '$.request.site.domain') AS domain,
+         json_extract_string(line, '$.request.site.page') AS page_url,
+         json_extract_string(line, '$.request.site.ref') AS referrer
+  FROM ({_GOOD_REQUESTS})
+  WHERE tpid = 38 AND list_contains(json_extract_string(line, '$.request.imp[*].pmp.deals[*].id'), 'dl-1a2b-north')),
+resp AS (
+  SELECT request_id, line, json_extract(line, '$.response.seatbid[*].bid[*]')[1] AS b
+  FROM ({_GOOD_RESPONSES}) WHERE tpid = 38),
+notes AS (
+  SELECT json_extract_string(n, '$.id') AS request_id,
+         CASE json_extract_string(n, '$.win') WHEN 'true' THEN true WHEN 'false' THEN false END AS win,
+         TRY_CAST(json_extract_string(n, '$.p') AS DECIMAL(18,7)) AS price, json_extract_string(n, '$.r') AS lose_reason
+  FROM ({_ORTB_NOTICES}) WHERE tpid = 38)
+SELECT req.request_id, impression_id, publisher_id, site_id, slot_id, domain, page_url, referrer,
+       CASE WHEN contains(resp.line, 'http-status') THEN 'NB' WHEN contains(resp.line, 'dl-1a2b-north') THEN 'PD'
+            ELSE 'OA' END AS bid_type,
+       coalesce(TRY_CAST(json_extract_string(b, '$.price') AS DECIMAL(18,7)), 0) AS bid,
+       coalesce(json_extract_string(b, '$.adomain[0]'), '') AS adomain,
+       coalesce(json_extract_string(b, '$.ext.avn'), '') AS avn, coalesce(json_extract_string(b, '$.crid'), '') AS crid,
+       notes.win, notes.price, notes.lose_reason
+FROM req JOIN resp ON req.request_id = resp.request_id LEFT JOIN notes ON notes.request_id = req.request_id
+"""
+
+DEAL_COMPETITION_SQL = f"""
+WITH nb AS ({NORMALISED_BIDS_SQL}),
+a AS ({_DEAL_AUCTIONS}),
+chosen AS (
+  SELECT DISTINCT auction_id, partner, format, price FROM nb
+  WHERE status = 'bid' AND ((partner = 38 AND format = 'openrtb')
+                            OR (partner <> 38 AND format IN ('native', 'exchange')))
+    AND auction_id IN (SELECT auction_id FROM a)),
+listed AS (SELECT auction_id, list({{'partner': partner, 'format': format, 'price': price}}
+                                   ORDER BY partner, price, format) AS bids
+           FROM chosen GROUP BY auction_id)
+SELECT a.auction_id,
+       CASE WHEN regexp_matches(a.auction_id, '^[0-9]{{20}}')
+            THEN epoch_ms(CAST(substr(a.auction_id, 6, 13) AS BIGINT)) END AS auction_time,
+       coalesce(listed.bids, []) AS bids
+FROM a LEFT JOIN listed USING (auction_id)
+"""
