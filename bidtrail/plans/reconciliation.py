@@ -190,7 +190,7 @@ def run_failed_notification_summary(spark: SparkSession, root: str) -> DataFrame
 
 
 # Expected-result SQL for the tests (DuckDB, tables as views under their names).
-_OPT_RESPONSES_SQL = """
+OPTIMISER_RESPONSES_SQL = """
   SELECT try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') AS log_time,
          json_extract_string(j, '$.impression_id') AS impression_id,
          CAST(json_extract(j, '$.response.bids[*].aid') AS BIGINT[]) AS advert_ids
@@ -213,7 +213,7 @@ _OPT_NOTIFICATIONS_SQL = """
 """
 
 CAMPAIGN_RECONCILIATION_SQL = f"""
-WITH r AS (SELECT * FROM ({_OPT_RESPONSES_SQL})
+WITH r AS (SELECT * FROM ({OPTIMISER_RESPONSES_SQL})
            WHERE log_time > TIMESTAMP '2026-03-03 00:00:00' AND log_time < TIMESTAMP '2026-03-08 00:00:00'),
      n AS (SELECT DISTINCT impression_id FROM ({_OPT_NOTIFICATIONS_SQL})
            WHERE log_time > TIMESTAMP '2026-03-03 00:00:00' AND log_time < TIMESTAMP '2026-03-08 00:00:00'),
@@ -234,7 +234,7 @@ FROM campaigns c LEFT JOIN agg USING (campaign_id)
 """
 
 UNNOTIFIED_BIDS_SQL = f"""
-SELECT r.impression_id FROM ({_OPT_RESPONSES_SQL}) r
+SELECT r.impression_id FROM ({OPTIMISER_RESPONSES_SQL}) r
 WHERE r.log_time > TIMESTAMP '2026-03-03 00:00:00' AND r.log_time < TIMESTAMP '2026-03-08 00:00:00'
   AND list_has_any(r.advert_ids, range(100000, 100010)::BIGINT[])
   AND NOT EXISTS (SELECT 1 FROM ({_OPT_NOTIFICATIONS_SQL}) n
