@@ -71,19 +71,27 @@ def landed_counts(spark: SparkSession, target: str, schemas: dict[str, object])
 
 
 def land_logs(logs: LogFolder, target: str, dates: Sequence[str] | None = None,
-              families: Sequence[str] | None = None) -> DataFrame:
+              families: Sequence[str] | None = None, parallel_families: int = 4) -> DataFrame:
     """Land every family under ``target`` and report rows per family and loaded date.
 
     Each family's write replaces only the dates it loads, so running the job
     again, or again after it stopped part way, leaves the same tables: no row
-    is lost or doubled.  Files become visible only when a write commits.  The
-    report holds one small row per family and date (counted while landing);
+    is lost or doubled.  Files become visible only when a write commits.
+    Families are landed as concurrent Spark jobs (``parallel_families`` at a
+    time) so small families do not leave the cluster idle.  The report holds
+    one small row per family and date (counted while landing);
     :func:`landed_counts` recounts from the stored tables.
     """
-    out = None
-    for family in families or INGEST_JOBS:
-        counted = land_family(logs, family, target, dates)
-        out = counted if out is None else out.unionByName(counted)
+    from concurrent.futures import ThreadPoolExecutor
+
+    chosen = list(families or INGEST_JOBS)
+    for family in chosen:
+        logs.ingested(family)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_families)) as pool:
+        counted = list(pool.map(lambda f: land_family(logs, f, target, dates), chosen))
+    out = counted[0]
+    for c in counted[1:]:
+        out = out.unionByName(c)
     return out
 
 
