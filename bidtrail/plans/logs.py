@@ -226,3 +226,122 @@ SELECT word, CAST(COUNT(*) AS BIGINT) AS n FROM (
   FROM tracking_log)
 GROUP BY word
 """
+
+
+def _good_json(t: str) -> str:
+    return f"(json_valid({t}) AND starts_with(ltrim({t}), '{{') AND ends_with(rtrim({t}), '}}'))"
+
+
+def _when_json(t: str, rest: str) -> str:
+    """``rest`` evaluated only for rows whose ``t`` is one JSON object (DuckDB's CASE is lazy, AND is not)."""
+    return f"CASE WHEN {_good_json(t)} THEN ({rest}) ELSE false END"
+
+
+def _bad_escape(t: str) -> str:
+    return f"regexp_matches({t}, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')"
+
+
+def _time(t: str, fmt: str) -> str:
+    return f"try_strptime({t}, '{fmt}') IS NOT NULL"
+
+
+def _native_value(name: str, query: str) -> str:
+    pieces = f"list_filter(string_split({query}, '&'), lambda x: x <> '')"
+    hits = f"list_filter({pieces}, lambda x: split_part(x, '=', 1) = '{name}')"
+    value = f"substr({hits}[1], instr({hits}[1], '=') + 1)"
+    return f"(CASE WHEN len({hits}) = 1 AND contains({hits}[1], '=') AND {value} <> '' THEN {value} END)"
+
+
+_PAIRS = "regexp_extract(line, '\\[([^\\]]*)\\]', 1)"
+
+
+def _error_value(name: str) -> str:
+    value = f"regexp_extract({_PAIRS}, '(?:^|, ){name}=(.*?)(?:, |$)', 1)"
+    return f"(CASE WHEN regexp_matches({_PAIRS}, '(^|, ){name}=') AND {value} <> 'null' THEN {value} END)"
+
+
+def _exchange_used(payload: str) -> str:
+    """The request object of an exchange payload, after a leading error-5 object."""
+    lead = "'^(\\{[^{}]*\\})\\s*,\\s*(\\{.*)$'"
+    first = f"regexp_extract({payload}, {lead}, 1)"
+    return (f"CASE WHEN regexp_matches({payload}, {lead}) AND CASE WHEN json_valid({first}) "
+            f"THEN json_extract_string({first}, '$.request_error_id') = '5' ELSE false END "
+            f"THEN regexp_extract({payload}, {lead}, 2) ELSE {payload} END")
+
+
+_J1 = "regexp_extract(line, '^[^|]*\\|(.*)$', 1)"
+_J2 = "regexp_extract(line, '^[^|]*\\|[^|]*\\|(.*)$', 1)"
+_P3 = "regexp_extract(line, '^(.*?), (.*?), (.*)$', {})"
+_P4 = "regexp_extract(line, '^(.*?), (.*?), (.*?), (.*)$', {})"
+_OPT_TIME = _time("split_part(line, '|', 1)", "%Y-%m-%d %H:%M:%S,%g")
+_JSON_TIME = "TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL"
+_JSON_TPID = "TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL"
+_NQ = _P3.format(3)
+_EXCHANGE_PAYLOAD = "('{' || substr(line, instr(line, ', {') + 3))"
+_PIXEL = "string_split(line, '|||')"
+_FIRST = "string_split(line, ',')"
+_PROFILE = "substr(line, instr(line, ': ') + 2)"
+_USED = "(" + _exchange_used(_EXCHANGE_PAYLOAD) + ")"
+_SHOW_FIELDS = ("regexp_matches(line, 'slotId=[0-9]') AND regexp_matches(line, 'advertId=[0-9]') "
+                "AND regexp_matches(line, 'impressionId=''[^'']*''') "
+                "AND regexp_matches(line, 'queryString=''(?:[^'']*[&?])?cst=-?[0-9]')")
+
+# Good-row rule of each family, over the raw ``line``.
+_GOOD_RULES = {
+    "opt_responses": (f"contains(line, '|') AND {_OPT_TIME} AND "
+                      + _when_json(_J1, f"json_type({_J1}, '$.impression_id') IN ('BIGINT', 'UBIGINT')")),
+    "opt_notif": (f"regexp_matches(line, '^[^|]*\\|[^|]*\\|') AND {_OPT_TIME} AND split_part(line, '|', 2) <> '' "
+                  f"AND {_good_json(_J2)}"),
+    "opt_notif_error": (f"regexp_matches(line, '\\[[^\\]]*\\]') AND {_OPT_TIME} AND {_error_value('impressionId')} "
+                        f"IS NOT NULL AND TRY_CAST({_error_value('winningPrice')} AS DECIMAL(18,7)) IS NOT NULL "
+                        f"AND {_error_value('win')} IN ('true', 'false')"),
+    "openrtb_requests": _when_json("line", f"{_JSON_TIME} AND {_JSON_TPID} "
+                                   "AND json_extract_string(line, '$.request.id') IS NOT NULL"),
+    "openrtb_responses": _when_json("line", f"{_JSON_TIME} AND {_JSON_TPID} AND coalesce("
+                                    "json_extract_string(line, '$.requestId'), "
+                                    "json_extract_string(line, '$.response.id')) IS NOT NULL"),
+    "openrtb_notifications": _when_json("line", f"{_JSON_TIME} AND {_JSON_TPID} AND coalesce("
+                                        "len(json_extract(line, '$.notifications.notifications[*]')), 0) > 0"),
+    "ssp_responses": _when_json("line", f"{_JSON_TIME} AND json_extract_string(line, '$.requestId') IS NOT NULL"),
+    "native_requests": (f"regexp_matches(line, '^(.*?), (.*?), (.*)$') AND {_P3.format(1)} <> '' "
+                        f"AND TRY_CAST({_P3.format(2)} AS INTEGER) IS NOT NULL"),
+    "native_responses": (f"regexp_matches(line, '^(.*?), (.*?), (.*?), (.*)$') "
+                         f"AND TRY_CAST({_P4.format(2)} AS INTEGER) IS NOT NULL AND {_good_json(_P4.format(4))}"),
+    "native_notifications": (f"regexp_matches(line, '^(.*?), (.*?), (.*)$') AND TRY_CAST({_P3.format(2)} AS INTEGER) "
+                             f"IS NOT NULL AND " + " AND ".join(f"{_native_value(n, _NQ)} IS NOT NULL"
+                                                               for n in ["iid", "uid", "tpuid", "t", "win", "p"])
+                             + f" AND {_native_value('win', _NQ)} IN ('true', 'false') "
+                             f"AND TRY_CAST({_native_value('p', _NQ)} AS DECIMAL(18,7)) IS NOT NULL"),
+    "exchange_requests": f"contains(line, ', {{') AND {_good_json(_USED)}",
+    "exchange_responses": (f"regexp_matches(line, '^(.*?), (.*?), (.*)$') AND "
+                           + _when_json(_P3.format(3), f"json_extract_string({_P3.format(3)}, '$.no_bid') "
+                                                       "IN ('true', 'false')")),
+    "ih_access": _when_json("line", f"{_JSON_TIME} AND json_extract_string(line, '$.query') IS NOT NULL"),
+    "show": f"{_time('substr(line, 1, 23)', '%Y-%m-%d %H:%M:%S,%g')} AND {_SHOW_FIELDS}",
+    "rh_pixel": f"len({_PIXEL}) = 5 AND {_time(_PIXEL + '[1]', '%Y-%m-%d %H:%M:%S.%g')}",
+    "first_hits": (f"len({_FIRST}) = 13 AND TRY_CAST({_FIRST}[3] AS BIGINT) IS NOT NULL "
+                   f"AND NOT {_bad_escape(_FIRST + '[13]')}"),
+    "counters": (f"len({_FIRST}) = 9 AND TRY_CAST({_FIRST}[7] AS INTEGER) IS NOT NULL "
+                 f"AND TRY_CAST({_FIRST}[6] AS DECIMAL(18,7)) IS NOT NULL"),
+    "profile": (f"contains(line, ': ') AND "
+                + _when_json(_PROFILE, f"json_extract_string({_PROFILE}, '$.key') IS NOT NULL AND NOT coalesce("
+                                       + _bad_escape(f"json_extract_string({_PROFILE}, '$.value')") + ", false)")),
+}
+
+
+def _reject_summary_sql() -> str:
+    from bidtrail.sources.logs import FAMILY_TABLE
+    parts = []
+    for family, rule in _GOOD_RULES.items():
+        table = FAMILY_TABLE[family]
+        good = ("SUM(CASE WHEN good THEN len(json_extract(line, '$.notifications.notifications[*]')) END)"
+                if family == "openrtb_notifications" else "COUNT(*) FILTER (WHERE good)")
+        parts.append(f"SELECT '{family}' AS family, CAST(COUNT(line) AS BIGINT) AS lines, "
+                     f"CAST(coalesce({good}, 0) AS BIGINT) AS good, "
+                     f"CAST(COUNT(line) FILTER (WHERE NOT good) AS BIGINT) AS rejected "
+                     f"FROM (SELECT line, coalesce({rule}, false) AS good FROM {table} "
+                     f"WHERE starts_with(source_file, '{family}-'))")
+    return "\nUNION ALL\n".join(parts)
+
+
+REJECT_SUMMARY_SQL = _reject_summary_sql()
