@@ -77,3 +77,188 @@ def run_ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ingest_profile_targeting(spark: SparkSession, root: str) -> DataFrame:
     return LogFolder(spark, root).ingested("profile")
+
+
+# Expected-result SQL for the tests (DuckDB, tables as views under their names); reject reasons use
+# the same wording as the jobs.
+INGEST_PIXEL_LOG_SQL = """
+SELECT CASE WHEN r IS NULL THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S.%g') END AS time,
+       CASE WHEN r IS NULL THEN f[2] END AS pixel_id, CASE WHEN r IS NULL THEN f[3] END AS referrer,
+       CASE WHEN r IS NULL THEN f[4] END AS user_agent, CASE WHEN r IS NULL THEN f[5] END AS impression_id,
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file, f,
+             CASE WHEN len(f) <> 5 THEN 'not five fields'
+                  WHEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S.%g') IS NULL THEN 'bad time' END AS r
+      FROM (SELECT line, source_file, string_split(line, '|||') AS f FROM tracking_log
+            WHERE starts_with(source_file, 'rh_pixel-')))
+"""
+
+INGEST_COUNTERS_SQL = """
+SELECT CASE WHEN r IS NULL THEN f[1] END AS slot_id, CASE WHEN r IS NULL THEN f[2] END AS advert_id,
+       CASE WHEN r IS NULL THEN f[3] END AS time_text, CASE WHEN r IS NULL THEN f[4] END AS ip,
+       CASE WHEN r IS NULL THEN f[5] END AS user_id,
+       CASE WHEN r IS NULL THEN TRY_CAST(f[6] AS DECIMAL(18,7)) END AS cost, CASE WHEN r IS NULL THEN f[6] END AS cost_text,
+       CASE WHEN r IS NULL THEN TRY_CAST(f[7] AS INTEGER) END AS type_id, CASE WHEN r IS NULL THEN f[8] END AS new_user,
+       CASE WHEN r IS NULL THEN f[9] END AS impression_id, line, source_file, r AS reject_reason
+FROM (SELECT line, source_file, f,
+             CASE WHEN len(f) <> 9 THEN 'not nine fields'
+                  WHEN TRY_CAST(f[7] AS INTEGER) IS NULL THEN 'type_id is not an integer'
+                  WHEN TRY_CAST(f[6] AS DECIMAL(18,7)) IS NULL THEN 'cost is not a number' END AS r
+      FROM (SELECT line, source_file, string_split(line, ',') AS f FROM tracking_log
+            WHERE starts_with(source_file, 'counters-')))
+"""
+
+INGEST_NATIVE_REQUESTS_SQL = """
+SELECT CASE WHEN r IS NULL THEN request_id END AS request_id, CASE WHEN r IS NULL THEN TRY_CAST(partner AS INTEGER) END
+         AS partner,
+       CASE WHEN r IS NULL THEN params END AS params, CASE WHEN r IS NULL THEN left(request_id, 18) END AS impression_id,
+       CASE WHEN r IS NULL THEN left(request_id, 20) END AS auction_id, line, source_file, r AS reject_reason
+FROM (SELECT *, CASE WHEN NOT ok THEN 'fewer than three fields' WHEN request_id = '' THEN 'empty request id'
+                     WHEN TRY_CAST(partner AS INTEGER) IS NULL THEN 'partner is not an integer' END AS r
+      FROM (SELECT line, source_file, regexp_matches(line, '^(.*?), (.*?), (.*)$') AS ok,
+                   regexp_extract(line, '^(.*?), (.*?), (.*)$', 1) AS request_id,
+                   regexp_extract(line, '^(.*?), (.*?), (.*)$', 2) AS partner,
+                   regexp_extract(line, '^(.*?), (.*?), (.*)$', 3) AS params
+            FROM native_log WHERE starts_with(source_file, 'native_requests-')))
+"""
+
+
+def _typed(columns: list[tuple[str, str]]) -> str:
+    """Typed columns, null on rejected rows."""
+    return ", ".join(f"CASE WHEN r IS NULL THEN {expr} END AS {name}" for name, expr in columns)
+
+
+def _valid_object(t: str) -> str:
+    return f"(json_valid({t}) AND starts_with(ltrim({t}), '{{') AND ends_with(rtrim({t}), '}}'))"
+
+
+def _json(t: str, path: str) -> str:
+    """A JSON member as text, read only from valid objects."""
+    return f"CASE WHEN {_valid_object(t)} THEN json_extract_string({t}, '{path}') END"
+
+
+_NR = "regexp_extract(line, '^(.*?), (.*?), (.*?), (.*)$', {})"
+_CPM = _json(_NR.format(4), "$.bid.cpm")
+
+INGEST_NATIVE_RESPONSES_SQL = f"""
+SELECT {_typed([("request_id", _NR.format(1)), ("partner", f"TRY_CAST({_NR.format(2)} AS INTEGER)"),
+                ("price", f"CASE WHEN TRY_CAST({_CPM} AS DECIMAL(18,7)) IS NOT NULL "
+                          f"THEN TRY_CAST({_CPM} AS DECIMAL(18,7)) END"),
+                ("status", f"CASE WHEN {_CPM} IS NULL THEN 'no_bid' WHEN TRY_CAST({_CPM} AS DECIMAL(18,7)) "
+                           "IS NOT NULL THEN 'bid' ELSE 'invalid' END"),
+                ("impression_id", f"left({_NR.format(1)}, 18)"), ("auction_id", f"left({_NR.format(1)}, 20)")])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN NOT regexp_matches(line, '^(.*?), (.*?), (.*?), (.*)$') THEN 'fewer than four fields'
+                  WHEN TRY_CAST({_NR.format(2)} AS INTEGER) IS NULL THEN 'partner is not an integer'
+                  WHEN NOT {_valid_object(_NR.format(4))} THEN 'invalid json' END AS r
+      FROM native_log WHERE starts_with(source_file, 'native_responses-'))
+"""
+
+_XR = "regexp_extract(line, '^(.*?), (.*?), (.*)$', {})"
+
+
+def _strict(text: str) -> str:
+    return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+INGEST_EXCHANGE_RESPONSES_SQL = f"""
+SELECT {_typed([("request_id", _XR.format(1)), ("no_bid", _strict(_json(_XR.format(3), '$.no_bid'))),
+                ("price", f"TRY_CAST({_json(_XR.format(3), '$.bid')} AS DECIMAL(18,7))"),
+                ("request_error", _strict(_json(_XR.format(3), '$.request_error'))),
+                ("request_error_id", f"TRY_CAST({_json(_XR.format(3), '$.request_error_id')} AS INTEGER)"),
+                ("impression_id", f"left({_XR.format(1)}, 18)"), ("auction_id", f"left({_XR.format(1)}, 20)")])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN NOT regexp_matches(line, '^(.*?), (.*?), (.*)$') THEN 'fewer than three fields'
+                  WHEN NOT {_valid_object(_XR.format(3))} THEN 'invalid json'
+                  WHEN ({_strict(_json(_XR.format(3), '$.no_bid'))}) IS NULL THEN 'no_bid absent' END AS r
+      FROM exchange_log WHERE starts_with(source_file, 'exchange_responses-'))
+"""
+
+_SHOW = {
+    "slot": ("slotId=([0-9]+)", "slotId=[0-9]"),
+    "advert": ("advertId=([0-9]+)", "advertId=[0-9]"),
+    "impression": ("impressionId='([^']*)'", "impressionId='[^']*'"),
+    "cost": ("queryString='(?:[^']*[&?])?cst=(-?[0-9]+(?:\\.[0-9]+)?)", "queryString='(?:[^']*[&?])?cst=-?[0-9]"),
+}
+
+
+def _show(name: str, i: int) -> str:
+    pattern = _SHOW[name][i].replace("'", "''")
+    return f"regexp_extract(line, '{pattern}', 1)" if i == 0 else f"regexp_matches(line, '{pattern}')"
+
+
+INGEST_DELIVERIES_SQL = f"""
+SELECT {_typed([("log_time", "try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g')"),
+                ("slot_id", _show("slot", 0)), ("advert_id", _show("advert", 0)),
+                ("impression_id", _show("impression", 0)),
+                ("cost", f"TRY_CAST({_show('cost', 0)} AS DECIMAL(18,7))")])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') IS NULL THEN 'bad log time'
+                  WHEN NOT {_show('slot', 1)} THEN 'missing slotId' WHEN NOT {_show('advert', 1)} THEN 'missing advertId'
+                  WHEN NOT {_show('impression', 1)} THEN 'missing impressionId'
+                  WHEN NOT {_show('cost', 1)} THEN 'missing cst' END AS r
+      FROM tracking_log WHERE starts_with(source_file, 'show-'))
+"""
+
+_ON = "regexp_extract(line, '^[^|]*\\|[^|]*\\|(.*)$', 1)"
+
+INGEST_OPTIMISER_NOTIFICATIONS_SQL = f"""
+SELECT {_typed([("log_time", "try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g')"),
+                ("impression_id", "split_part(line, '|', 2)"), ("iid", _json(_ON, '$.iid')),
+                ("uid", _json(_ON, '$.uid')), ("advert_id", f"TRY_CAST({_json(_ON, '$.aid')} AS BIGINT)"),
+                ("price", f"TRY_CAST({_json(_ON, '$.p')} AS DECIMAL(18,7))"), ("notice_time", _json(_ON, '$.time')),
+                ("type", _json(_ON, '$.type')),
+                ("win", f"CASE {_json(_ON, '$.type')} WHEN 'win' THEN true WHEN 'loss' THEN false END"),
+                ("reason", _json(_ON, '$.r'))])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN NOT regexp_matches(line, '^[^|]*\\|[^|]*\\|') THEN 'fewer than three fields'
+                  WHEN try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') IS NULL THEN 'bad log time'
+                  WHEN split_part(line, '|', 2) = '' THEN 'empty impression id'
+                  WHEN NOT {_valid_object(_ON)} THEN 'invalid json' END AS r
+      FROM optimiser_log WHERE starts_with(source_file, 'opt_notif-'))
+"""
+
+INGEST_ACCESS_LOG_SQL = f"""
+SELECT {_typed([("time", f"epoch_ms(TRY_CAST({_json('line', '$.time')} AS BIGINT))"), ("path", _json('line', '$.path')),
+                ("ref", _json('line', '$.ref')), ("ua", _json('line', '$.ua')), ("query", _json('line', '$.query')),
+                ("ip", _json('line', '$.ip')), ("data_uid", _json('line', '$.data.uid')),
+                ("data_iid", _json('line', '$.data.iid')), ("data_iidx", _json('line', '$.data.iidx')),
+                ("data_sid", f"TRY_CAST({_json('line', '$.data.sid')} AS BIGINT)"),
+                ("iframe", _strict(_json('line', '$.data.iFrame'))),
+                ("new_user", _strict(_json('line', '$.data.newUser')))])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN NOT {_valid_object('line')} THEN 'invalid json'
+                  WHEN TRY_CAST({_json('line', '$.time')} AS BIGINT) IS NULL THEN 'missing time'
+                  WHEN {_json('line', '$.query')} IS NULL THEN 'missing query' END AS r
+      FROM hit_log WHERE starts_with(source_file, 'ih_access-'))
+"""
+
+_EPAIRS = "regexp_extract(line, '\\[([^\\]]*)\\]', 1)"
+
+
+def _named(name: str) -> str:
+    value = f"regexp_extract({_EPAIRS}, '(?:^|, ){name}=(.*?)(?:, |$)', 1)"
+    return f"(CASE WHEN regexp_matches({_EPAIRS}, '(^|, ){name}=') AND {value} <> 'null' THEN {value} END)"
+
+
+INGEST_NOTIFICATION_ERRORS_SQL = f"""
+SELECT {_typed([("log_time", "try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g')"),
+                ("impression_id", _named('impressionId')), ("user_id", _named('userId')),
+                ("winning_price", f"TRY_CAST({_named('winningPrice')} AS DECIMAL(18,7))"),
+                ("win", _strict(_named('win'))), ("reason", _named('reason')),
+                ("winning_advert_id", f"TRY_CAST({_named('winningAdvertId')} AS BIGINT)"),
+                ("tpuid", _named('tpuid')), ("attempt", _strict(_named('attempt')))])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN NOT regexp_matches(line, '\\[[^\\]]*\\]') THEN 'no bracketed field list'
+                  WHEN try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') IS NULL THEN 'bad log time'
+                  WHEN {_named('impressionId')} IS NULL THEN 'missing impressionId'
+                  WHEN TRY_CAST({_named('winningPrice')} AS DECIMAL(18,7)) IS NULL THEN 'winningPrice is not a number'
+                  WHEN ({_strict(_named('win'))}) IS NULL THEN 'win is not true/false' END AS r
+      FROM optimiser_log WHERE starts_with(source_file, 'opt_notif_error-'))
+"""

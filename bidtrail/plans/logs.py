@@ -345,3 +345,21 @@ def _reject_summary_sql() -> str:
 
 
 REJECT_SUMMARY_SQL = _reject_summary_sql()
+
+
+def _land_logs_sql() -> str:
+    from bidtrail.sources.logs import FAMILY_TABLE
+    parts = []
+    for family, rule in _GOOD_RULES.items():
+        good = ("coalesce(SUM(CASE WHEN good THEN len(json_extract(line, '$.notifications.notifications[*]')) END), 0)"
+                if family == "openrtb_notifications" else "COUNT(*) FILTER (WHERE good)")
+        parts.append(f"SELECT '{family}' AS family, "
+                     "CAST(regexp_extract(source_file, '--([0-9]{4}-[0-9]{2}-[0-9]{2})--', 1) AS DATE) AS log_date, "
+                     f"CAST({good} AS BIGINT) AS good_rows, CAST(COUNT(*) FILTER (WHERE NOT good) AS BIGINT) "
+                     f"AS rejected_rows FROM (SELECT line, source_file, coalesce({rule}, false) AS good "
+                     f"FROM {FAMILY_TABLE[family]} WHERE starts_with(source_file, '{family}-')) GROUP BY 1, 2")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows per family and log date of the landed tables and their quarantine.
+LAND_LOGS_SQL = _land_logs_sql()
