@@ -262,3 +262,115 @@ FROM (SELECT line, source_file,
                   WHEN ({_strict(_named('win'))}) IS NULL THEN 'win is not true/false' END AS r
       FROM optimiser_log WHERE starts_with(source_file, 'opt_notif_error-'))
 """
+
+_EX_PAYLOAD = "('{' || substr(line, instr(line, ', {') + 3))"
+_EX_LEAD = "'^(\\{[^{}]*\\})\\s*,\\s*(\\{.*)$'"
+_EX_USED = (f"(CASE WHEN regexp_matches({_EX_PAYLOAD}, {_EX_LEAD}) AND "
+            f"CASE WHEN json_valid(regexp_extract({_EX_PAYLOAD}, {_EX_LEAD}, 1)) THEN json_extract_string("
+            f"regexp_extract({_EX_PAYLOAD}, {_EX_LEAD}, 1), '$.request_error_id') = '5' ELSE false END "
+            f"THEN regexp_extract({_EX_PAYLOAD}, {_EX_LEAD}, 2) ELSE {_EX_PAYLOAD} END)")
+_EX_FIELDS = ["an_user_id", "ext_user_id", "ext_auction_id", "width", "height", "ad_format", "ext_pub_code",
+              "ext_site_code", "ext_placement_code", "ip_address", "user_agent", "page_url"]
+
+INGEST_EXCHANGE_REQUESTS_SQL = f"""
+SELECT {_typed([("request_id", "substr(line, 1, instr(line, ', {') - 1)")]
+               + [(f, _json('used', '$.' + f)) for f in _EX_FIELDS])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file, used,
+             CASE WHEN NOT contains(line, ', {{') THEN 'no '', {{'' separator'
+                  WHEN NOT {_valid_object('used')} THEN 'invalid json' END AS r
+      FROM (SELECT line, source_file, CASE WHEN contains(line, ', {{') THEN {_EX_USED} END AS used
+            FROM exchange_log WHERE starts_with(source_file, 'exchange_requests-')))
+"""
+
+_BAD_ESCAPE = "regexp_matches({}, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')"
+_FH = ["user_id", "impression_id", "time", "referrer_url", "agent_name", "agent_version", "agent_os", "source_ip",
+       "iframe", "new_user", "slot_id", "request_uri", "query_string"]
+
+
+def _first_hit_column(i: int, name: str) -> tuple[str, str]:
+    if name == "time":
+        return name, f"epoch_ms(TRY_CAST(f[{i + 1}] AS BIGINT))"
+    if name == "query_string":
+        return name, f"url_decode(replace(f[{i + 1}], '+', ' '))"
+    return name, f"f[{i + 1}]"
+
+
+INGEST_FIRST_HITS_SQL = f"""
+SELECT {_typed([_first_hit_column(i, n) for i, n in enumerate(_FH)])}, line, source_file, r AS reject_reason
+FROM (SELECT line, source_file, f,
+             CASE WHEN len(f) <> 13 THEN 'not thirteen fields'
+                  WHEN TRY_CAST(f[3] AS BIGINT) IS NULL THEN 'time is not an integer'
+                  WHEN {_BAD_ESCAPE.format('f[13]')} THEN 'invalid percent escape in query string' END AS r
+      FROM (SELECT line, source_file, string_split(line, ',') AS f FROM tracking_log
+            WHERE starts_with(source_file, 'first_hits-')))
+"""
+
+_PT = "substr(line, instr(line, ': ') + 2)"
+_PT_VALUE = _json(_PT, "$.value")
+
+INGEST_PROFILE_TARGETING_SQL = f"""
+SELECT CASE WHEN r IS NULL THEN try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S.%g') END AS log_time,
+       {_typed([("user", _json(_PT, '$.uu')), ("publisher_id", _json(_PT, '$.publisherId')),
+                ("slot_id", _json(_PT, '$.slotId')), ("key", _json(_PT, '$.key')),
+                ("value", f"url_decode(replace({_PT_VALUE}, '+', ' '))")])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN NOT contains(line, ': ') THEN 'no '': '' separator'
+                  WHEN NOT {_valid_object(_PT)} THEN 'invalid json'
+                  WHEN {_json(_PT, '$.key')} IS NULL THEN 'missing key'
+                  WHEN coalesce({_BAD_ESCAPE.format(_PT_VALUE)}, false) THEN 'value fails to decode' END AS r
+      FROM tracking_log WHERE starts_with(source_file, 'profile-'))
+"""
+
+
+def _param(name: str) -> str:
+    pieces = "list_filter(string_split(q, '&'), lambda x: x <> '')"
+    hits = f"list_filter({pieces}, lambda x: split_part(x, '=', 1) = '{name}')"
+    value = f"substr({hits}[1], instr({hits}[1], '=') + 1)"
+    return f"(CASE WHEN len({hits}) = 1 AND contains({hits}[1], '=') AND {value} <> '' THEN {value} END)"
+
+
+_NN_REQUIRED = ["iid", "uid", "tpuid", "t", "win", "p"]
+
+INGEST_NATIVE_NOTIFICATIONS_SQL = f"""
+SELECT {_typed([("request_id", "rid"), ("partner", "TRY_CAST(partner AS INTEGER)"), ("iid", _param('iid')),
+                ("uid", _param('uid')), ("tpuid", _param('tpuid')), ("t", _param('t')), ("cid", _param('cid')),
+                ("rid", _param('rid')), ("win", _strict(_param('win'))),
+                ("price", f"TRY_CAST({_param('p')} AS DECIMAL(18,7))"), ("reason", _param('r'))])},
+       line, source_file, r AS reject_reason
+FROM (SELECT *, CASE WHEN NOT ok THEN 'fewer than three fields'
+                     WHEN TRY_CAST(partner AS INTEGER) IS NULL THEN 'partner is not an integer'
+                     {' '.join(f"WHEN {_param(n)} IS NULL THEN 'missing {n}'" for n in _NN_REQUIRED)}
+                     WHEN ({_strict(_param('win'))}) IS NULL THEN 'win is not true/false'
+                     WHEN TRY_CAST({_param('p')} AS DECIMAL(18,7)) IS NULL THEN 'p is not a number' END AS r
+      FROM (SELECT line, source_file, regexp_matches(line, '^(.*?), (.*?), (.*)$') AS ok,
+                   regexp_extract(line, '^(.*?), (.*?), (.*)$', 1) AS rid,
+                   regexp_extract(line, '^(.*?), (.*?), (.*)$', 2) AS partner,
+                   regexp_extract(line, '^(.*?), (.*?), (.*)$', 3) AS q
+            FROM native_log WHERE starts_with(source_file, 'native_notifications-')))
+"""
+
+_OJ = "regexp_extract(line, '^[^|]*\\|(.*)$', 1)"
+_BIDS = (f"coalesce(list_transform(CAST(CASE WHEN {_valid_object(_OJ)} THEN json_extract({_OJ}, '$.response.bids[*]') END "
+         "AS JSON[]), lambda b: {'aid': TRY_CAST(json_extract_string(b, '$.aid') AS BIGINT), "
+         "'ecpm': TRY_CAST(json_extract_string(b, '$.ecpm') AS DECIMAL(18,7)), "
+         "'first_price': CASE json_extract_string(b, '$.firstPrice') WHEN 'true' THEN true "
+         "WHEN 'false' THEN false END}), [])")
+
+INGEST_OPTIMISER_RESPONSES_SQL = f"""
+SELECT {_typed([("log_time", "try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g')"),
+                ("impression_id", _json(_OJ, '$.impression_id')),
+                ("time_remaining", f"TRY_CAST({_json(_OJ, '$.time_remaining')} AS INTEGER)"),
+                ("timestamp_text", _json(_OJ, '$.timestamp')), ("response_iid", _json(_OJ, '$.response.iid')),
+                ("bids", _BIDS), ("advert_ids", f"list_transform({_BIDS}, lambda b: b.aid)")])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN NOT contains(line, '|') THEN 'no ''|'' separator'
+                  WHEN try_strptime(split_part(line, '|', 1), '%Y-%m-%d %H:%M:%S,%g') IS NULL THEN 'bad log time'
+                  WHEN NOT {_valid_object(_OJ)} THEN 'invalid json'
+                  WHEN CASE WHEN {_valid_object(_OJ)} THEN json_type({_OJ}, '$.impression_id') END
+                       NOT IN ('BIGINT', 'UBIGINT') OR {_json(_OJ, '$.impression_id')} IS NULL
+                  THEN 'missing or non-integer impression_id' END AS r
+      FROM optimiser_log WHERE starts_with(source_file, 'opt_responses-'))
+"""

@@ -363,3 +363,19 @@ def _land_logs_sql() -> str:
 
 # Rows per family and log date of the landed tables and their quarantine.
 LAND_LOGS_SQL = _land_logs_sql()
+
+# The default SQL job restated over the raw table: good OpenRTB responses per partner.
+SQL_OVER_LOGS_SQL = """
+SELECT CAST(json_extract_string(line, '$.tpid') AS INTEGER) AS partner, CAST(COUNT(*) AS BIGINT) AS responses,
+       MAX(TRY_CAST(json_extract_string(line, '$.responseTime') AS INTEGER)) AS max_ms,
+       MIN(TRY_CAST(json_extract_string(line, '$.responseTime') AS INTEGER)) AS min_ms
+FROM openrtb_log
+WHERE starts_with(source_file, 'openrtb_responses-')
+  AND CASE WHEN json_valid(line) AND starts_with(ltrim(line), '{') AND ends_with(rtrim(line), '}')
+           THEN TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+                AND TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NOT NULL
+                AND coalesce(json_extract_string(line, '$.requestId'), json_extract_string(line, '$.response.id'))
+                    IS NOT NULL
+           ELSE false END
+GROUP BY 1
+"""
