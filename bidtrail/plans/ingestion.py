@@ -374,3 +374,94 @@ FROM (SELECT line, source_file,
                   THEN 'missing or non-integer impression_id' END AS r
       FROM optimiser_log WHERE starts_with(source_file, 'opt_responses-'))
 """
+
+
+def _j(path: str, t: str = "line") -> str:
+    return f"json_extract_string({t}, '{path}')"
+
+
+_ORTB_CHECKS = ("CASE WHEN NOT {valid} THEN 'invalid json' "
+                "WHEN TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NULL THEN 'missing time' "
+                "WHEN TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) IS NULL THEN 'missing tpid' {more} END")
+
+_SUPPLY_BIDS = ("coalesce(list_transform(CAST(json_extract(line, '$.response.seatbid[*].bid[*]') AS JSON[]), "
+                "lambda b: {'impression_id': json_extract_string(b, '$.id'), 'impid': json_extract_string(b, '$.impid'), "
+                "'price': TRY_CAST(json_extract_string(b, '$.price') AS DECIMAL(18,7)), "
+                "'advert_id': json_extract_string(b, '$.adid')}), [])")
+
+INGEST_SUPPLY_RESPONSES_SQL = f"""
+SELECT {_typed([("time", f"epoch_ms(TRY_CAST({_j('$.time')} AS BIGINT))"), ("request_id", _j('$.requestId')),
+                ("partner", _j('$.tpid')), ("http_status", f"TRY_CAST({_j('$.response.\"http-status\"')} AS INTEGER)"),
+                ("response_id", _j('$.response.id')), ("bids", _SUPPLY_BIDS)])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             CASE WHEN NOT {_valid_object('line')} THEN 'invalid json'
+                  WHEN TRY_CAST({_j('$.time')} AS BIGINT) IS NULL THEN 'missing time'
+                  WHEN {_j('$.requestId')} IS NULL THEN 'missing requestId' END AS r
+      FROM openrtb_log WHERE starts_with(source_file, 'ssp_responses-'))
+"""
+
+_RID = f"coalesce({_j('$.requestId')}, {_j('$.response.id')})"
+_ORTB_BIDS = ("coalesce(list_transform(CAST(json_extract(line, '$.response.seatbid[*].bid[*]') AS JSON[]), "
+              "lambda b: {'id': json_extract_string(b, '$.id'), 'impid': json_extract_string(b, '$.impid'), "
+              "'price': TRY_CAST(json_extract_string(b, '$.price') AS DECIMAL(18,7)), "
+              "'crid': json_extract_string(b, '$.crid'), "
+              "'adomain': CASE WHEN json_type(b, '$.adomain') = 'ARRAY' THEN json_extract_string(b, '$.adomain[*]') END, "
+              "'avn': json_extract_string(b, '$.ext.avn'), 'agn': json_extract_string(b, '$.ext.agn')}), [])")
+_STATUS = f"TRY_CAST({_j('$.response.\"http-status\"')} AS INTEGER)"
+
+INGEST_OPENRTB_RESPONSES_SQL = f"""
+SELECT {_typed([("time", f"epoch_ms(TRY_CAST({_j('$.time')} AS BIGINT))"),
+                ("tpid", f"TRY_CAST({_j('$.tpid')} AS INTEGER)"), ("request_id", _RID),
+                ("impression_id", f"left({_RID}, 18)"), ("auction_id", f"left({_RID}, 20)"),
+                ("response_time", f"TRY_CAST({_j('$.responseTime')} AS INTEGER)"), ("http_status", _STATUS),
+                ("no_bid", f"coalesce({_STATUS} = 204, false) OR len({_ORTB_BIDS}) = 0"), ("bids", _ORTB_BIDS)])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             {_ORTB_CHECKS.format(valid=_valid_object('line'), more=f"WHEN {_RID} IS NULL THEN 'no request id'")} AS r
+      FROM openrtb_log WHERE starts_with(source_file, 'openrtb_responses-'))
+"""
+
+_IMPRESSIONS = ("coalesce(list_transform(CAST(json_extract(line, '$.request.imp[*]') AS JSON[]), "
+                "lambda i: {'id': json_extract_string(i, '$.id'), 'tagid': json_extract_string(i, '$.tagid'), "
+                "'deals': coalesce(list_transform(CAST(json_extract(i, '$.pmp.deals[*]') AS JSON[]), "
+                "lambda d: {'id': json_extract_string(d, '$.id'), "
+                "'bidfloor': TRY_CAST(json_extract_string(d, '$.bidfloor') AS DECIMAL(18,7))}), [])}), [])")
+_REQ_ID = _j("$.request.id")
+
+INGEST_OPENRTB_REQUESTS_SQL = f"""
+SELECT {_typed([("time", f"epoch_ms(TRY_CAST({_j('$.time')} AS BIGINT))"),
+                ("tpid", f"TRY_CAST({_j('$.tpid')} AS INTEGER)"), ("request_id", _REQ_ID),
+                ("impression_id", f"left({_REQ_ID}, 18)"), ("auction_id", f"left({_REQ_ID}, 20)"),
+                ("impressions", _IMPRESSIONS), ("site_id", _j('$.request.site.id')),
+                ("domain", _j('$.request.site.domain')), ("ref", _j('$.request.site.ref')),
+                ("page", _j('$.request.site.page')), ("publisher_id", _j('$.request.site.publisher.id')),
+                ("user_id", _j('$.request.user.id')), ("device_ip", _j('$.request.device.ip')),
+                ("device_ua", _j('$.request.device.ua')), ("language", _j('$.request.device.language')),
+                ("tmax", f"TRY_CAST(coalesce({_j('$.request.tmax')}, {_j('$.tmax')}) AS INTEGER)")])},
+       line, source_file, r AS reject_reason
+FROM (SELECT line, source_file,
+             {_ORTB_CHECKS.format(valid=_valid_object('line'), more=f"WHEN {_REQ_ID} IS NULL THEN 'missing request.id'")}
+               AS r
+      FROM openrtb_log WHERE starts_with(source_file, 'openrtb_requests-'))
+"""
+
+_NOTICES = "CAST(json_extract(line, '$.notifications.notifications[*]') AS JSON[])"
+
+INGEST_OPENRTB_NOTIFICATIONS_SQL = f"""
+SELECT CASE WHEN r IS NULL THEN epoch_ms(TRY_CAST({_j('$.time')} AS BIGINT)) END AS time,
+       CASE WHEN r IS NULL THEN TRY_CAST({_j('$.tpid')} AS INTEGER) END AS tpid,
+       CAST(i AS INTEGER) AS notice_index,
+       {_j('$.id', 'n')} AS request_id, left({_j('$.id', 'n')}, 18) AS impression_id,
+       left({_j('$.id', 'n')}, 20) AS auction_id, {_j('$.impid', 'n')} AS impid, {_j('$.dealid', 'n')} AS deal_id,
+       {_strict(_j('$.win', 'n'))} AS win, TRY_CAST({_j('$.p', 'n')} AS DECIMAL(18,7)) AS price,
+       {_j('$.r', 'n')} AS reason, line, source_file, r AS reject_reason
+FROM (SELECT *, CASE WHEN r IS NULL THEN notices[i + 1] END AS n
+      FROM (SELECT *, unnest(CASE WHEN r IS NULL THEN range(len(notices)) ELSE [NULL::BIGINT] END) AS i
+            FROM (SELECT line, source_file, r, CASE WHEN r IS NULL THEN {_NOTICES} END AS notices
+                  FROM (SELECT line, source_file,
+                               {_ORTB_CHECKS.format(valid=_valid_object('line'),
+                                                    more=f"WHEN coalesce(len({_NOTICES}), 0) = 0 THEN 'no notices'")}
+                                 AS r
+                        FROM openrtb_log WHERE starts_with(source_file, 'openrtb_notifications-')))))
+"""
