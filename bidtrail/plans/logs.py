@@ -79,28 +79,32 @@ def run_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 ITEM_TYPE = "array<struct<path:string,text:string>>"
 
 
-def _is_object(text):
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+def _is_object(value):
+    """True for a VARIANT holding a JSON object (never for a string, however it reads)."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
 def _members(item):
     """``(path, child objects)`` of each member of one JSON object item.
 
-    The object is parsed once into a map of raw member texts (objects and
-    arrays stay JSON text); a repeated key keeps its last value.
+    The object is parsed once into a map of VARIANT members, which keeps the
+    JSON type of each value (a string holding JSON text stays a string);
+    children are passed on as JSON text.  A repeated key keeps its last value.
     """
     def member(entry):
         key, value = entry["key"], entry["value"]
-        elements = F.when(F.ltrim(value).startswith("["), F.from_json(value, "array<string>"))
-        has_objects = F.coalesce(F.exists(elements, _is_object), F.lit(False))
+        is_array = F.coalesce(F.schema_of_variant(value).startswith("ARRAY"), F.lit(False))
+        elements = F.when(is_array, F.from_json(F.to_json(value), "array<variant>"))
+        objects = F.filter(elements, _is_object)
+        has_objects = F.coalesce(F.size(objects) > 0, F.lit(False))
         base = F.when(item["path"] == "", key).otherwise(F.concat(item["path"], F.lit("."), key))
         path = F.when(has_objects, F.concat(base, F.lit("[]"))).otherwise(base)
-        children = (F.when(_is_object(value), F.array(F.struct(path.alias("path"), value.alias("text"))))
-                    .when(has_objects, F.transform(F.filter(elements, _is_object),
-                                                   lambda e: F.struct(path.alias("path"), e.alias("text"))))
+        children = (F.when(_is_object(value), F.array(F.struct(path.alias("path"), F.to_json(value).alias("text"))))
+                    .when(has_objects, F.transform(objects, lambda e: F.struct(path.alias("path"),
+                                                                              F.to_json(e).alias("text"))))
                     .otherwise(F.array().cast(ITEM_TYPE)))
         return F.struct(path.alias("path"), children.alias("children"))
-    entries = F.map_entries(F.from_json(item["text"], "map<string,string>"))
+    entries = F.map_entries(F.from_json(item["text"], "map<string,variant>"))
     return F.coalesce(F.transform(entries, member),
                       F.array().cast(f"array<struct<path:string,children:{ITEM_TYPE}>>"))
 
@@ -379,3 +383,35 @@ WHERE starts_with(source_file, 'openrtb_responses-')
            ELSE false END
 GROUP BY 1
 """
+
+_MEMBER = "json_extract({o}, '$.\"' || replace({k}, '\"', '\\\\\"') || '\"')"
+_OBJECT_ELEMENTS = "list_filter(json_extract({v}, '$[*]'), lambda e: json_type(e) = 'OBJECT')"
+_ARRAY_SUFFIX = ("CASE WHEN json_type({v}) = 'ARRAY' AND len(" + _OBJECT_ELEMENTS + ") > 0 THEN '[]' ELSE '' END")
+
+JSON_FIELD_INVENTORY_SQL = f"""
+WITH RECURSIVE
+src AS (
+  SELECT regexp_extract(source_file, '^(.*)-[A-Za-z]+[0-9]{{2}}--', 1) AS family, line,
+         row_number() OVER () AS rid
+  FROM (SELECT line, source_file FROM openrtb_log UNION ALL SELECT line, source_file FROM hit_log)),
+valid AS (
+  SELECT * FROM src
+  WHERE family IN ({", ".join(f"'{f}'" for f in JSON_FAMILIES)})
+    AND CASE WHEN json_valid(line) AND starts_with(ltrim(line), '{{') AND ends_with(rtrim(line), '}}')
+             THEN json_type(line) = 'OBJECT' ELSE false END),
+base AS (
+  SELECT rid, family, k, {_MEMBER.format(o='line', k='k')} AS v
+  FROM (SELECT rid, family, line, unnest(json_keys(line)) AS k FROM valid)),
+m(rid, family, path, v) AS (
+  SELECT rid, family, k || {_ARRAY_SUFFIX.format(v='v')}, v FROM base
+  UNION ALL
+  SELECT rid, family, path || '.' || k || {_ARRAY_SUFFIX.format(v='cv')}, cv
+  FROM (SELECT rid, family, path, k, {_MEMBER.format(o='o', k='k')} AS cv
+        FROM (SELECT rid, family, path, o, unnest(json_keys(o)) AS k
+              FROM (SELECT rid, family, path,
+                           unnest(CASE WHEN json_type(v) = 'OBJECT' THEN [v]
+                                       WHEN json_type(v) = 'ARRAY' THEN {_OBJECT_ELEMENTS.format(v='v')}
+                                       ELSE []::JSON[] END) AS o
+                    FROM m))))
+SELECT family, path, CAST(COUNT(DISTINCT rid) AS BIGINT) AS lines FROM m GROUP BY family, path
+"""

@@ -81,8 +81,8 @@ def test_word_count_split_rules(spark):
 def test_log_volume_duplicates_and_json_paths(spark):
     rows = log_rows(spark, "openrtb_responses", [
         '{"a":1,"r":{"s":[{"b":[{"p":1}]}],"l":[1,2]}}', '{"a":1,"r":{"s":[{"b":[{"p":1}]}],"l":[1,2]}}',
-        '{"a":2}', "cut {"]).select(F.lit("openrtb_log").alias("table_name"), "line", "source_file")
+        '{"a":2,"s":"{\\"x\\":1}"}', "cut {"]).select(F.lit("openrtb_log").alias("table_name"), "line", "source_file")
     assert [(r.family, r.lines) for r in log_volume(rows).collect()] == [("openrtb_responses", 4)]
     assert [r.copies for r in duplicate_lines(rows).collect()] == [2]
     paths = {r.path: r.lines for r in json_field_inventory(rows).collect()}
-    assert paths == {"a": 3, "r": 2, "r.s[]": 2, "r.s[].b[]": 2, "r.s[].b[].p": 2, "r.l": 2}
+    assert paths == {"a": 3, "r": 2, "r.s[]": 2, "r.s[].b[]": 2, "r.s[].b[].p": 2, "r.l": 2, "s": 1}
