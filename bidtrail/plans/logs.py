@@ -76,56 +76,53 @@ def run_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_lines(all_log_lines(spark, root))
 
 
-ITEM_TYPE = "array<struct<path:string,text:string>>"
+ITEM_TYPE = "array<struct<path:string,v:variant>>"
 
 
-def _is_object(value):
-    """True for a VARIANT holding a JSON object (never for a string, however it reads)."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+def _as_object(value):
+    """The members of a VARIANT object as a map, null for any other value (a string stays a string)."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
 def _members(item):
     """``(path, child objects)`` of each member of one JSON object item.
 
-    The object is parsed once into a map of VARIANT members, which keeps the
-    JSON type of each value (a string holding JSON text stays a string);
-    children are passed on as JSON text.  A repeated key keeps its last value.
+    Values stay VARIANT from the single parse of the line, so no level
+    re-serialises or re-parses its subtree; a repeated key keeps its last value.
     """
     def member(entry):
         key, value = entry["key"], entry["value"]
-        is_array = F.coalesce(F.schema_of_variant(value).startswith("ARRAY"), F.lit(False))
-        elements = F.when(is_array, F.from_json(F.to_json(value), "array<variant>"))
-        objects = F.filter(elements, _is_object)
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        objects = F.filter(elements, lambda e: _as_object(e).isNotNull())
         has_objects = F.coalesce(F.size(objects) > 0, F.lit(False))
         base = F.when(item["path"] == "", key).otherwise(F.concat(item["path"], F.lit("."), key))
         path = F.when(has_objects, F.concat(base, F.lit("[]"))).otherwise(base)
-        children = (F.when(_is_object(value), F.array(F.struct(path.alias("path"), F.to_json(value).alias("text"))))
-                    .when(has_objects, F.transform(objects, lambda e: F.struct(path.alias("path"),
-                                                                              F.to_json(e).alias("text"))))
+        children = (F.when(_as_object(value).isNotNull(), F.array(F.struct(path.alias("path"), value.alias("v"))))
+                    .when(has_objects, F.transform(objects, lambda e: F.struct(path.alias("path"), e.alias("v"))))
                     .otherwise(F.array().cast(ITEM_TYPE)))
         return F.struct(path.alias("path"), children.alias("children"))
-    entries = F.map_entries(F.from_json(item["text"], "map<string,variant>"))
-    return F.coalesce(F.transform(entries, member),
+    return F.coalesce(F.transform(F.map_entries(_as_object(item["v"])), member),
                       F.array().cast(f"array<struct<path:string,children:{ITEM_TYPE}>>"))
 
 
 def json_field_inventory(lines: DataFrame, families=JSON_FAMILIES, max_depth: int = MAX_JSON_DEPTH) -> DataFrame:
     """Every key path of the JSON families and the number of lines carrying it.
 
-    Each line stays one row while its objects are unfolded level by level with array
-    expressions (keys of each pending object, their values, and the objects
-    found inside them), so the plan is a chain of narrow projections ending
-    in one aggregation of (family, path) counts, so only small rows are
-    shuffled; a member whose value is an array of objects gets
-    ``[]`` and its elements are unfolded too.
+    Each line stays one row: it is parsed once into a VARIANT, and its
+    objects are unfolded level by level with array expressions (members of
+    each pending object, and the objects found inside them), so the plan is
+    a chain of narrow projections ending in one aggregation of (family, path)
+    counts, and only small rows are shuffled.  A member whose value is an
+    array of objects gets ``[]`` and its elements are unfolded too; a string
+    holding JSON text is a string, not an object.
     """
     fam = family_of_file("source_file")
     rows = lines.select(fam.alias("family"), "line", F.lit(1).cast("bigint").alias("weight")) \
         .where(F.col("family").isin(list(families)))
     valid = rows.where(F.ltrim("line").startswith("{") & F.rtrim("line").endswith("}")
-                           & F.json_object_keys("line").isNotNull())
+                       & F.json_object_keys("line").isNotNull())
     state = valid.select("family", "weight",
-                         F.array(F.struct(F.lit("").alias("path"), F.col("line").alias("text"))).alias("frontier"),
+                         F.array(F.struct(F.lit("").alias("path"), F.try_parse_json("line").alias("v"))).alias("frontier"),
                          F.array().cast("array<string>").alias("paths"))
     for _ in range(max_depth):
         members = F.flatten(F.transform("frontier", _members))
