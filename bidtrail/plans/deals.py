@@ -10,7 +10,7 @@ from bidtrail.ingest.common import good_rows
 from bidtrail.operators.bids import EXCHANGE_PARTNER
 from bidtrail.operators.keys import bid_type
 from bidtrail.plans.auctions import NATIVE_NOTIFICATIONS_SQL, NORMALISED_BIDS_SQL, bids_from_folder
-from bidtrail.sinks import write_lines, write_report
+from bidtrail.sinks import write_by_key, write_lines, write_report
 from bidtrail.sources.folder import LogFolder
 
 # Deal and partner of the deal reports.
@@ -161,7 +161,6 @@ def private_market_traffic(requests: DataFrame, responses: DataFrame, partner: i
 
 def write_private_market_traffic(traffic: DataFrame, folder: str) -> None:
     """Requests and responses to separate folders (``kind=request``, ``kind=response``)."""
-    from bidtrail.sinks import write_by_key
     write_by_key(traffic.select("kind", "line"), folder, "kind", col="line")
 
 

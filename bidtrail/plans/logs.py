@@ -331,7 +331,6 @@ _GOOD_RULES = {
 
 
 def _reject_summary_sql() -> str:
-    from bidtrail.sources.logs import FAMILY_TABLE
     parts = []
     for family, rule in _GOOD_RULES.items():
         table = FAMILY_TABLE[family]
@@ -349,7 +348,6 @@ REJECT_SUMMARY_SQL = _reject_summary_sql()
 
 
 def _land_logs_sql() -> str:
-    from bidtrail.sources.logs import FAMILY_TABLE
     parts = []
     for family, rule in _GOOD_RULES.items():
         good = ("coalesce(SUM(CASE WHEN good THEN len(json_extract(line, '$.notifications.notifications[*]')) END), 0)"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtrail.functions.columns import iso_millis_text
+from bidtrail.functions.columns import iso_millis_text, utc
 from bidtrail.ingest.common import good_rows
 from bidtrail.operators.filters import time_window
 from bidtrail.sinks import write_by_key, write_lines
@@ -55,7 +55,6 @@ def auction_timeline_responses(responses: DataFrame, start=TIMELINE_START, end=T
 def timeline_counts(rows: DataFrame, start=TIMELINE_START, end=TIMELINE_END) -> DataFrame:
     """Rows before, inside and after the window, in one pass."""
     good = good_rows(rows)
-    from bidtrail.functions.columns import utc
     return good.agg(F.count_if(F.col("time") < utc(start)).alias("before"),
                     F.count_if(time_window("time", start, end, closed="left")).alias("inside"),
                     F.count_if(F.col("time") >= utc(end)).alias("after"))

@@ -1,7 +1,6 @@
 import math
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from conftest import log_rows
 
