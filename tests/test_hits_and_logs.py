@@ -58,6 +58,7 @@ def test_site_param_funnel(spark):
 
 
 def test_attribute_catalogue_groups(spark):
+    # Invented profile-key lines; users, publishers, slots and car names are made up.
     def line(user, pub, slot, key, value):
         return (f'2020-03-01 21:25:26.586"Unrecognized or unmapped key: {{"uu":"{user}","publisherId":{pub},'
                 f'"slotId":{slot},"key":"{key}","value":"{value}"}}')
