@@ -40,3 +40,11 @@ def test_each_line_is_parsed_once(spark, data_dir):
     assert text.count("from_json(") == 2
     text = plan_text(reconciliation.run_unnotified_bids(spark, root))
     assert text.count("from_json(") == 2
+
+
+def test_shuffle_counts_stay_low(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert plan_text(auctions.run_rank_bids(spark, root)).count("Exchange") == 1
+    assert plan_text(reconciliation.run_campaign_reconciliation(spark, root)).count("Exchange") <= 5
+    lifecycle = plan_text(auctions.run_impression_lifecycle(spark, root))
+    assert lifecycle.count("Exchange") == 1 and "partial_sum" in lifecycle
