@@ -154,18 +154,21 @@ def run_response_time_range(spark: SparkSession, root: str) -> DataFrame:
     return response_time_range(LogFolder(spark, root).ingested("openrtb_responses"))
 
 
-def response_time_percentiles(responses: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median, 95th and 99th percentile response time per partner.
-
-    ``percentile_approx`` keeps a bounded sketch per partner (relative rank
-    error about ``1/accuracy``), so a partner with billions of responses needs
-    no sort and no single task holding its times.
+def response_time_percentiles(responses: DataFrame) -> DataFrame:
+    """Median, 95th and 99th percentile response time per partner, exactly.
+
+    ``percentile_disc`` returns the smallest time whose cumulative share
+    reaches the quantile, i.e. the time at rank ``ceil(q * n)``.  Spark keeps
+    one count per distinct time and merges them map-side, so memory grows with
+    the number of distinct millisecond values, not with the number of
+    responses, and no partner's times are sorted in one task.
     """
     rows = good_rows(responses).where(F.col("response_time").isNotNull())
-    q = F.percentile_approx("response_time", [0.5, 0.95, 0.99], accuracy)
-    out = rows.groupBy(F.col("tpid").alias("partner")).agg(F.count(F.lit(1)).alias("responses"), q.alias("q"))
-    return out.select("partner", "responses", F.col("q")[0].cast("int").alias("p50"),
-                      F.col("q")[1].cast("int").alias("p95"), F.col("q")[2].cast("int").alias("p99"))
+    quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    return rows.groupBy(F.col("tpid").alias("partner")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY response_time)").cast("int").alias(name)
+          for name, q in quantiles.items()])
 
 
 def run_response_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -285,3 +288,26 @@ SELECT 'native_response', left(request_id, 18), line FROM nresp
 WHERE partner IS NOT NULL AND json_valid(payload) AND starts_with(ltrim(payload), '{') AND ends_with(rtrim(payload), '}')
   AND left(request_id, 18) IN (SELECT impression_id FROM ids)
 """
+
+# Ranks ceil(q * n) for q = 0.5, 0.95 and 0.99, in integer arithmetic.
+RESPONSE_TIME_PERCENTILES_SQL = """
+WITH v AS (
+  SELECT line, json_valid(line) AND starts_with(ltrim(line), '{') AND ends_with(rtrim(line), '}') AS ok
+  FROM openrtb_log WHERE starts_with(source_file, 'openrtb_responses-')),
+g AS (
+  SELECT CASE WHEN ok THEN TRY_CAST(json_extract_string(line, '$.tpid') AS INTEGER) END AS partner,
+         CASE WHEN ok THEN TRY_CAST(json_extract_string(line, '$.responseTime') AS INTEGER) END AS rt,
+         CASE WHEN ok THEN TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) IS NOT NULL
+                           AND coalesce(json_extract_string(line, '$.requestId'),
+                                        json_extract_string(line, '$.response.id')) IS NOT NULL
+              ELSE false END AS good
+  FROM v),
+r AS (SELECT partner, rt, row_number() OVER (PARTITION BY partner ORDER BY rt) AS k,
+             COUNT(*) OVER (PARTITION BY partner) AS n
+      FROM g WHERE good AND partner IS NOT NULL AND rt IS NOT NULL)
+SELECT partner, CAST(MAX(n) AS BIGINT) AS responses,
+       CAST(MAX(rt) FILTER (WHERE k = (n + 1) // 2) AS INTEGER) AS p50,
+       CAST(MAX(rt) FILTER (WHERE k = (95 * n + 99) // 100) AS INTEGER) AS p95,
+       CAST(MAX(rt) FILTER (WHERE k = (99 * n + 99) // 100) AS INTEGER) AS p99
+FROM r GROUP BY partner
+"""
