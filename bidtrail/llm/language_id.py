@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from bidtrail.llm.common import append_columns, read_table
 
 #: The dictionaries are learned from at most this many texts of a language, and so many characters of each.
-SAMPLE_TEXTS = 128
+SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 2_000
-LEVEL = 3
+LEVEL = 6
 #: A prediction is rejected if the second-best result is larger by less than this share.
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
