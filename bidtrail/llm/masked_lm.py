@@ -31,11 +31,11 @@ VOCABULARY = GROUPS * GROUPS
 RARE = 64
 SIDES = (-2, -1, 1, 2)
 WIDTH = 16
-MASK_EVERY = 8
+MASK_EVERY = 16
 BATCH = 512
 RATE = 0.5
 #: Words scored in one step.
-STEP_WORDS = 1 << 14
+STEP_WORDS = 1 << 11
 
 _SHAPES = {"context": (len(SIDES), VOCABULARY + 1, WIDTH), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
            "member": (WIDTH, GROUPS), "member_bias": (GROUPS, GROUPS)}
@@ -82,12 +82,23 @@ def _start(frequency: np.ndarray) -> np.ndarray:
     return flat
 
 
-def _numbers(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    words = (text or b"").split()
-    known = np.fromiter((vocabulary.get(w, -1) for w in words), np.int32, len(words))
-    for i in np.flatnonzero(known < 0).tolist():
-        known[i] = VOCABULARY - RARE + xxhash.xxh3_64_intdigest(words[i]) % RARE
-    return known
+class Numbers(dict):
+    """Numbers of words; those of rarer words are kept as they come up, some hundred thousand at a time."""
+
+    def __init__(self, vocabulary: list[bytes]):
+        super().__init__((word, i) for i, word in enumerate(vocabulary))
+        self.vocabulary = vocabulary
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 300_000:
+            self.clear()
+            self.update((known, i) for i, known in enumerate(self.vocabulary))
+        number = self[word] = self.get(word, VOCABULARY - RARE + xxhash.xxh3_64_intdigest(word) % RARE)
+        return number
+
+    def of(self, text: bytes | None) -> np.ndarray:
+        words = (text or b"").split()
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 def _windows(ids: np.ndarray) -> np.ndarray:
@@ -96,36 +107,35 @@ def _windows(ids: np.ndarray) -> np.ndarray:
     return np.stack([padded[2 + side:2 + side + ids.size] for side in SIDES], axis=1)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+def _hidden(net: dict[str, np.ndarray], around: np.ndarray) -> np.ndarray:
+    return np.tanh(sum(net["context"][side][around[:, side]] for side in range(len(SIDES))))
 
 
-def _forward(net: dict[str, np.ndarray], around: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hidden = np.tanh(sum(net["context"][side][around[:, side]] for side in range(len(SIDES))))
-    return (hidden, _log_softmax(hidden @ net["group"] + net["group_bias"]),
-            _log_softmax(hidden @ net["member"] + net["member_bias"][group]))
+def _logits(net: dict[str, np.ndarray], hidden: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return hidden @ net["group"] + net["group_bias"], hidden @ net["member"] + net["member_bias"][group]
 
 
-def log_probabilities(net: dict[str, np.ndarray], ids: np.ndarray) -> np.ndarray:
+def log_probabilities(net: dict[str, np.ndarray], around: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Per word its log-probability given the words on both sides."""
-    around, out = _windows(ids), np.empty(ids.size, np.float64)
+    out = np.empty(ids.size, np.float64)
     for at in range(0, ids.size, STEP_WORDS):
         own = ids[at:at + STEP_WORDS]
-        group, member = own // GROUPS, own % GROUPS
-        _, groups, members = _forward(net, around[at:at + STEP_WORDS], group)
-        row = np.arange(own.size)
-        out[at:at + STEP_WORDS] = groups[row, group] + members[row, member]
+        row, group, member = np.arange(own.size), own // GROUPS, own % GROUPS
+        groups, members = _logits(net, _hidden(net, around[at:at + STEP_WORDS]), group)
+        chosen = groups[row, group] + members[row, member]
+        # The hidden layer lies between -1 and 1, which keeps the exponentials in range.
+        out[at:at + STEP_WORDS] = chosen - np.log(np.exp(groups).sum(axis=1)) - np.log(np.exp(members).sum(axis=1))
     return out
 
 
 def _learn(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray) -> None:
     """One step of gradient descent on a batch of masked words."""
     group, member = target // GROUPS, target % GROUPS
-    hidden, groups, members = _forward(net, around, group)
+    hidden = _hidden(net, around)
     row, rate = np.arange(target.size), np.float32(RATE / target.size)
-    slope_g, slope_m = -np.exp(groups), -np.exp(members)
+    slope_g, slope_m = (-np.exp(x) for x in _logits(net, hidden, group))
+    slope_g /= -slope_g.sum(axis=1, keepdims=True)
+    slope_m /= -slope_m.sum(axis=1, keepdims=True)
     slope_g[row, group] += 1
     slope_m[row, member] += 1
     slope_h = (slope_g @ net["group"].T + slope_m @ net["member"].T) * (1 - hidden**2)
@@ -140,10 +150,11 @@ def _learn(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray) -
 
 def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np.ndarray:
     """The averaged parameters after one pass over all documents."""
-    start, numbers = _start(frequency), {word: i for i, word in enumerate(vocabulary)}
+    start = _start(frequency)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, seen, waiting, held = start.copy(), 0, [], 0
+        numbers = Numbers(vocabulary)
         net = _unpack(flat)
 
         def learn() -> None:
@@ -154,7 +165,7 @@ def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np
 
         for batch in slices(batches, "text"):
             for text in text_bytes(batch, "text"):
-                ids = _numbers(text, numbers)
+                ids = numbers.of(text)
                 masked = np.arange(ids.size % MASK_EVERY, ids.size, MASK_EVERY)
                 if masked.size:
                     waiting.append((_windows(ids)[masked], ids[masked]))
@@ -181,12 +192,13 @@ def with_scores(docs: DataFrame, vocabulary: list[bytes], parameters: np.ndarray
     Texts without words, null ones included, have sum 0 and a null mean.
     Columns named like the new ones are replaced.
     """
-    numbers = {word: i for i, word in enumerate(vocabulary)}
-
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        net = _unpack(parameters)
-        ids = [_numbers(text, numbers) for text in text_bytes(batch, "text")]
-        sums = [float(log_probabilities(net, own).sum()) for own in ids]
+        net, numbers = _unpack(parameters), Numbers(vocabulary)
+        ids = [numbers.of(text) for text in text_bytes(batch, "text")]
+        around = np.concatenate([_windows(own) for own in ids])
+        before = np.concatenate([[0.0], np.cumsum(log_probabilities(net, around, np.concatenate(ids)))])
+        ends = np.cumsum([own.size for own in ids])
+        sums = [float(before[end] - before[end - own.size]) for end, own in zip(ends, ids)]
         return [pa.array([own.size for own in ids], pa.int64()), pa.array(sums, pa.float64()),
                 pa.array([total / own.size if own.size else None for total, own in zip(sums, ids)], pa.float64())]
 

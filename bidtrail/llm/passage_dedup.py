@@ -46,13 +46,22 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(words: list[bytes]) -> np.ndarray:
-    """Hashes of all runs of ``SHINGLE_WORDS`` words; the order within a run counts."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    total = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
+def shingles(paragraphs: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``SHINGLE_WORDS`` words, paragraph after paragraph, and where each paragraph begins.
+
+    The last entry of the second array is the number of hashes.
+    """
+    sizes = np.fromiter(map(len, paragraphs), np.int64, len(paragraphs))
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for words in paragraphs for w in words), np.uint64, sizes.sum())
+    hashes = _scramble(hashes)
+    total = np.zeros(max(0, hashes.size - SHINGLE_WORDS + 1), np.uint64)
     for i in range(SHINGLE_WORDS):
-        total = total * _MIX + _scramble(hashes[i:i + total.size])
-    return _scramble(total)
+        total = total * _MIX + hashes[i:i + total.size]
+    # Runs that would go on in the next paragraph are left out.
+    inside = np.ones(hashes.size, bool)
+    for i in range(1, SHINGLE_WORDS):
+        inside[np.cumsum(sizes) - i] = False
+    return _scramble(total[inside[:total.size]]), np.concatenate([[0], np.cumsum(sizes - SHINGLE_WORDS + 1)])
 
 
 def _paragraphs(text: bytes | None) -> Iterator[tuple[int, list[bytes]]]:
@@ -89,14 +98,12 @@ def _bands(paragraphs: list[list[bytes]]) -> list[pa.Array]:
     n_bands = band_count()
     if not paragraphs:
         return [pa.array([], pa.list_(pa.int64()))]
-    sets = [shingles(words) for words in paragraphs]
-    starts = np.cumsum([0] + [s.size for s in sets[:-1]])
-    flat = np.concatenate(sets)
-    out = np.zeros((len(sets), n_bands), np.uint64)
+    flat, starts = shingles(paragraphs)
+    out = np.zeros((len(paragraphs), n_bands), np.uint64)
     for band in range(n_bands):
         for row in range(BAND_ROWS):
             seed = np.uint64((band * BAND_ROWS + row + 1) * 0x2545F4914F6CDD1D & 0xFFFFFFFFFFFFFFFF)
-            low = np.minimum.reduceat(_scramble((flat ^ seed) * _MIX), starts)
+            low = np.minimum.reduceat(_scramble((flat ^ seed) * _MIX), starts[:-1])
             out[:, band] = _scramble(out[:, band] * _MIX + low)
         out[:, band] += np.uint64(band)
     offsets = np.arange(0, out.size + 1, n_bands, dtype=np.int32)
@@ -109,9 +116,10 @@ def similar(sets: list[np.ndarray], threshold: float = SIMILARITY) -> np.ndarray
     One matrix product counts the common members of all pairs of a block.
     """
     n = len(sets)
-    sizes = np.array([len(s) for s in sets])
     members, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(n), sizes)
+    # A shingle that a paragraph repeats counts once.
+    row, column = np.divmod(np.unique(np.repeat(np.arange(n), [len(s) for s in sets]) * members.size + column), members.size)
+    sizes = np.bincount(row, minlength=n)
     labels = np.arange(n)
     for at in range(0, n, 256):
         part = (row >= at) & (row < at + 256)
@@ -176,7 +184,8 @@ def near_links(docs: DataFrame) -> DataFrame:
         "size", F.count("*").over(Window.partitionBy("band"))).where("size > 1"))
 
     def sets(paragraphs: list[list[bytes]]) -> list[pa.Array]:
-        return [pa.array([np.unique(shingles(words)).view(np.int64) for words in paragraphs], pa.list_(pa.int64()))]
+        flat, starts = shingles(paragraphs)
+        return [pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat.view(np.int64)))]
 
     wanted = met.select("key").distinct()
     members = _by_paragraph(docs, "shingles array<long>", sets).select("key", "shingles").join(
