@@ -32,7 +32,8 @@ from bidtrail.llm.common import append_columns, read_table
 #: Splits a text into pre-tokens, each of which is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CHUNK_CHARS = 16_384
+#: Encoding a chunk takes some hundredths of a second; smaller ones would mostly cost shuffles.
+CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
 
 _PRE_TOKEN = regex.compile(PATTERN)
