@@ -39,8 +39,9 @@ def log_time(text: Column | str) -> Column:
 
 
 def epoch_ms_time(text: Column | str) -> Column:
-    """Epoch milliseconds (as text or number) to a timestamp; non-integers give null."""
-    return F.timestamp_millis(col_or_name(text).try_cast("bigint"))
+    """Epoch milliseconds (as text or number) to a timestamp; non-integers and times outside years 1 to 9999 give null."""
+    millis = col_or_name(text).try_cast("bigint")
+    return F.timestamp_millis(F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), millis))
 
 
 def utc(value: str | _dt.datetime) -> Column:
@@ -54,8 +55,12 @@ def utc(value: str | _dt.datetime) -> Column:
 
 def iso_millis_text(ts: Column | str) -> Column:
     """Render an instant as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC whatever the session zone."""
-    shifted = F.to_utc_timestamp(col_or_name(ts), F.current_timezone())
-    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    millis = F.unix_millis(col_or_name(ts))
+    of_day = F.pmod(millis, F.lit(86_400_000))
+    day = F.date_from_unix_date(((millis - of_day) / 86_400_000).cast("int"))
+    clock = F.format_string("T%02d:%02d:%02d.%03dZ", (of_day / 3_600_000).cast("int"), (of_day / 60_000).cast("int") % 60,
+                            (of_day / 1000).cast("int") % 60, of_day % 1000)
+    return F.when(millis.isNotNull(), F.concat(day.cast("string"), clock))
 
 
 def money(text: Column | str) -> Column:

@@ -36,7 +36,11 @@ def with_json(df: DataFrame, text: Column, schema: T.StructType, name: str = "j"
     parsed field; it cannot push them below a generator, so however the
     typed columns are filtered later, each line is parsed once.
     """
-    return df.select("*", F.explode(F.array(parse_json(text, schema))).alias(name))
+    # In brackets, a second object or text after the first one breaks the syntax or makes a second element.  Values
+    # are read as text here, so a field of an unexpected type becomes null without costing the line.
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    checked = parse_json(text, schema).withField(CORRUPT, F.when(F.coalesce(F.size(objects) != 1, F.lit(True)), text))
+    return df.select("*", F.explode(F.array(checked)).alias(name))
 
 
 def json_invalid(parsed: Column, text: Column) -> Column:

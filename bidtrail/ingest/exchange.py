@@ -38,7 +38,7 @@ def ingest_exchange_requests(lines: DataFrame, strict: bool = False) -> DataFram
     rest = F.regexp_extract(payload, LEADING_OBJECT, 2)
     lead_is_error = (lead != "") & (parse_json(lead, ERROR_SCHEMA)["request_error_id"] == SKIPPED_ERROR_ID)
     staged = staged.select("line", "source_file", "request_id",
-                           F.when(lead_is_error, rest).otherwise(payload).alias("used"))
+                           F.when(lead_is_error, rest).when(lead != "", lead).otherwise(payload).alias("used"))
     staged = with_json(staged, F.col("used"), REQUEST_SCHEMA)
     j = F.col("j")
     columns = [("request_id", F.col("request_id"))] + [(name, j[name]) for name in REQUEST_FIELDS]

@@ -11,7 +11,7 @@ from bidtrail.functions.columns import (auction_key, impression_key, money, stri
 from bidtrail.ingest.common import finish, json_invalid, json_schema, part, select_family, with_json
 
 RESPONSE_SCHEMA = json_schema(
-    T.StructField("bid", T.StructType([T.StructField("cpm", T.StringType())])),
+    T.StructField("bid", T.StructType([T.StructField("cpm", T.VariantType())])),
 )
 
 # Query-string names of a native notification: required, then optional.
@@ -56,9 +56,10 @@ def ingest_native_responses(lines: DataFrame, strict: bool = False) -> DataFrame
     p = F.col("parts")
     staged = with_json(staged, part(p, 3), RESPONSE_SCHEMA)
     j = F.col("j")
-    cpm_text = j["bid"]["cpm"]
-    price = money(cpm_text)
-    status = (F.when(cpm_text.isNull(), F.lit("no_bid"))
+    cpm = j["bid"]["cpm"]
+    # A number in quotes is a text, not a price.
+    price = F.when(F.schema_of_variant(cpm) != "STRING", money(F.try_variant_get(cpm, "$", "string")))
+    status = (F.when(cpm.isNull() | F.is_variant_null(cpm), F.lit("no_bid"))
               .when(price.isNotNull(), F.lit("bid"))
               .otherwise(F.lit("invalid")))
     request_id = part(p, 0)

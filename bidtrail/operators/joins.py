@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def clean_ids(ids: DataFrame, col: str = "id") -> DataFrame:
-    """Trim white space, drop empty ids and keep each id once."""
-    return (ids.select(F.trim(F.col(col)).alias("id"))
+    """Trim white space of any kind, drop empty ids and keep each id once."""
+    return (ids.select(F.btrim(F.col(col), F.lit(" \t\n\x0b\f\r")).alias("id"))
             .where(F.col("id") != "").distinct())
 
 
@@ -47,22 +47,17 @@ def _windows(run, n: int):
             .otherwise(F.array().cast("array<string>")))
 
 
-# Largest id set shipped to every task for the mention join.
-MAX_BROADCAST_IDS = 1_000_000
-
-
 def semi_join_mentions(lines: DataFrame, ids: DataFrame, text_col: str = "line",
-                       id_col: str = "id", max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+                       id_col: str = "id") -> DataFrame:
     """Rows whose text contains any id as a literal substring (a theta semi join).
 
     Instead of comparing every line with every id, the join is turned into an
     equi join: an id can only occur inside a maximal run of the characters that
     ids are made of, so each row yields the windows of each id length inside
     those runs, tagged with a row id, and the windows are joined to the ids on
-    equality.  Only ``(row id, window)`` pairs are matched, the id set is
-    broadcast when a count shows it is within ``max_broadcast_ids`` (else both
-    sides are shuffled by window), and one semi join by row id brings back the
-    matching rows, each once; repeated input rows stay repeated.  Work grows
+    equality.  Only ``(row id, window)`` pairs are matched, and one semi join by
+    row id brings back the matching rows, each once; repeated input rows stay
+    repeated.  Work grows
     with text size times the number of distinct id lengths, not with the
     number of ids.
 
@@ -80,9 +75,7 @@ def semi_join_mentions(lines: DataFrame, ids: DataFrame, text_col: str = "line",
     runs = rows.select("_row", F.explode(F.regexp_extract_all(text_col, F.lit(run_pattern), 0)).alias("_run"))
     windows = F.flatten(F.array(*[_windows(F.col("_run"), n) for n in lengths]))
     candidates = runs.select("_row", F.explode(windows).alias("id"))
-    small = id_set.count() <= max_broadcast_ids
-    matched = candidates.join(F.broadcast(id_set) if small else id_set, on="id", how="left_semi") \
-        .select("_row").distinct()
+    matched = candidates.join(id_set, on="id", how="left_semi").select("_row").distinct()
     return rows.join(matched, "_row", "left_semi").drop("_row")
 
 
@@ -92,45 +85,13 @@ def campaign_adverts(campaigns: DataFrame) -> DataFrame:
             .where(F.col("advert_id").isNotNull()).distinct())
 
 
-# Largest campaign map (advert, campaign pairs) shipped to tasks as a literal.
-MAX_LOOKUP_PAIRS = 100_000
-
-
-def campaign_lookup(campaigns: DataFrame, max_pairs: int = MAX_LOOKUP_PAIRS):
-    """Advert -> campaigns map as a literal column, or None when the map is too large.
-
-    The size is checked first (one count over the campaign table); only a
-    map within ``max_pairs`` pairs is brought to the driver and embedded in
-    the plan, so every task can assign campaigns without a shuffle.
-    """
-    pairs = campaign_adverts(campaigns)
-    if pairs.count() > max_pairs:
-        return None
-    grouped = pairs.groupBy("advert_id").agg(F.array_sort(F.collect_list("campaign_id")).alias("c")).collect()
-    if not grouped:
-        return F.map_from_arrays(F.array().cast("array<bigint>"), F.array().cast("array<array<bigint>>"))
-    keys = [int(r.advert_id) for r in grouped]
-    values = [[int(c) for c in r.c] for r in grouped]
-    return F.map_from_arrays(F.lit(keys).cast("array<bigint>"), F.lit(values).cast("array<array<bigint>>"))
-
-
-def assign_campaigns(responses: DataFrame, campaigns: DataFrame, keys: list[str],
-                     max_lookup_pairs: int = MAX_LOOKUP_PAIRS) -> DataFrame:
+def assign_campaigns(responses: DataFrame, campaigns: DataFrame, keys: list[str]) -> DataFrame:
     """One row per response shape and campaign it bids for, with its number of response rows.
 
     A response naming two adverts of one campaign counts once for it; two
-    identical response lines count twice.  With a small campaign map (the
-    usual case) each response gets its distinct campaigns from a map literal
-    and is exploded in place, with no shuffle.  A larger map is handled by
-    grouping responses by ``keys + advert_ids`` with a row count, exploding
-    by advert and equi-joining to the map.
+    identical response lines count twice.  Responses are grouped by ``keys +
+    advert_ids`` with a row count, exploded by advert and joined to the map.
     """
-    lookup = campaign_lookup(campaigns, max_lookup_pairs)
-    if lookup is not None:
-        empty = F.array().cast("array<bigint>")
-        per_row = F.array_distinct(F.flatten(F.transform(
-            F.coalesce("advert_ids", empty), lambda a: F.coalesce(F.try_element_at(lookup, a), empty))))
-        return responses.select(*keys, F.explode(per_row).alias("campaign_id"), F.lit(1).cast("bigint").alias("rows"))
     shaped = responses.groupBy(*keys, "advert_ids").agg(F.count(F.lit(1)).alias("rows"))
     exploded = shaped.select(*keys, "advert_ids", "rows",
                              F.explode(F.array_distinct("advert_ids")).alias("advert_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtrail.functions.columns import family_of_file
@@ -13,8 +13,6 @@ from bidtrail.sources.folder import LogFolder
 from bidtrail.sources.logs import FAMILY_TABLE, LOG_TABLES, all_log_lines, with_file_parts
 
 JSON_FAMILIES = ["openrtb_requests", "openrtb_responses", "openrtb_notifications", "ssp_responses", "ih_access"]
-# Deepest object nesting followed by the field inventory.
-MAX_JSON_DEPTH = 16
 
 
 def word_count(lines: DataFrame) -> DataFrame:
@@ -24,7 +22,7 @@ def word_count(lines: DataFrame) -> DataFrame:
     not, and an empty line gives one empty word (Java ``String.split``).
     """
     line = F.col("line")
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.rtrim(line)
     words = (F.when(line == "", F.array(F.lit("")))
              .when(trimmed == "", F.array().cast("array<string>"))
              .otherwise(F.split(trimmed, " ")))
@@ -105,7 +103,15 @@ def _members(item):
                       F.array().cast(f"array<struct<path:string,children:{ITEM_TYPE}>>"))
 
 
-def json_field_inventory(lines: DataFrame, families=JSON_FAMILIES, max_depth: int = MAX_JSON_DEPTH) -> DataFrame:
+def _nesting(line: Column) -> Column:
+    """How deep the braces of a JSON text nest, those inside strings aside."""
+    braces = F.regexp_extract_all(F.regexp_replace(line, r'"(?:[^"\\\\]|\\\\.)*+"', ""), F.lit("[{}]"), 0)
+    return F.aggregate(braces, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), lambda seen, brace: F.struct(
+        (seen.now + F.when(brace == "{", 1).otherwise(-1)).alias("now"),
+        F.greatest(seen.most, seen.now + F.when(brace == "{", 1).otherwise(0)).alias("most")), lambda seen: seen.most)
+
+
+def json_field_inventory(lines: DataFrame, families=JSON_FAMILIES) -> DataFrame:
     """Every key path of the JSON families and the number of lines carrying it.
 
     Each line stays one row: it is parsed once into a VARIANT, and its
@@ -114,7 +120,8 @@ def json_field_inventory(lines: DataFrame, families=JSON_FAMILIES, max_depth: in
     a chain of narrow projections ending in one aggregation of (family, path)
     counts, and only small rows are shuffled.  A member whose value is an
     array of objects gets ``[]`` and its elements are unfolded too; a string
-    holding JSON text is a string, not an object.
+    holding JSON text is a string, not an object.  One pass before tells how
+    many levels the plan needs.
     """
     fam = family_of_file("source_file")
     rows = lines.select(fam.alias("family"), "line", F.lit(1).cast("bigint").alias("weight")) \
@@ -124,7 +131,8 @@ def json_field_inventory(lines: DataFrame, families=JSON_FAMILIES, max_depth: in
     state = valid.select("family", "weight",
                          F.array(F.struct(F.lit("").alias("path"), F.try_parse_json("line").alias("v"))).alias("frontier"),
                          F.array().cast("array<string>").alias("paths"))
-    for _ in range(max_depth):
+    depth = valid.agg(F.max(_nesting(F.col("line")))).first()[0] or 0
+    for _ in range(depth):
         members = F.flatten(F.transform("frontier", _members))
         state = state.select("family", "weight", members.alias("m"), "paths").select(
             "family", "weight",

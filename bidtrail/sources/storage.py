@@ -10,13 +10,10 @@ from pyspark.sql import SparkSession
 def shared_base(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir``, else the SQL warehouse folder.
 
-    Both settings name storage that every executor can reach; nothing is
-    written to a machine-local temporary folder.
+    Both settings name storage that every executor can reach and that stays
+    the same from session to session, so that a restarted job finds its tables.
     """
-    conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 

@@ -32,6 +32,8 @@ from bidtrail.sources.logs import family_lines
 from bidtrail.sources.storage import shared_folder
 
 RAW_SCHEMA = "line string, source_file string"
+# A stream needs a folder or a pattern; this one matches a file or folder of that name only.
+INPUT = "optimiser_log.parque[t]"
 WAIT_MINUTES = 10
 # How far behind the newest log time a line may arrive and still count (a day).
 ALLOWED_LATENESS_MINUTES = 24 * 60
@@ -86,7 +88,7 @@ def ingested_notifications(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_ingest_notifications(spark: SparkSession, root: str) -> DataFrame:
     folder = shared_folder(spark, "stream_ingest_notifications", root)
-    stream_ingest_notifications(spark, f"{root.rstrip('/')}/optimiser_log.parquet*", folder).awaitTermination()
+    stream_ingest_notifications(spark, f"{root.rstrip('/')}/{INPUT}", folder).awaitTermination()
     return ingested_notifications(spark, folder)
 
 
@@ -123,6 +125,10 @@ def notification_wait(spark: SparkSession, source: str, folder: str, wait_minute
     stream = file_stream(spark, source, max_files_per_trigger)
     wait = _dt.timedelta(minutes=wait_minutes)
     lateness = _dt.timedelta(minutes=allowed_lateness_minutes)
+    # An input without lines makes no batch; its tables are then empty, not missing.
+    for table, schema in (("responses", RESPONSES_SCHEMA), ("notifications", NOTES_SCHEMA), ("progress", PROGRESS_SCHEMA),
+                          ("decisions", DECISIONS_SCHEMA)):
+        spark.createDataFrame([], schema).drop("batch_id").write.mode("overwrite").parquet(f"{folder}/{table}/batch_id=-1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         resp = good_rows(ingest_optimiser_responses(batch)).select("impression_id", "log_time", "advert_ids")
@@ -163,7 +169,11 @@ def notification_wait(spark: SparkSession, source: str, folder: str, wait_minute
 
 def wait_decisions(spark: SparkSession, folder: str, wait_minutes: int = WAIT_MINUTES,
                    include_waiting: bool = True) -> DataFrame:
-    """Decided bids, plus (for a finished input) the bids still waiting, decided now."""
+    """Decided bids; for a finished input, bids still waiting or without a notification are decided now.
+
+    The second look is at all notifications, so the result for a finished
+    input does not depend on the order in which its lines arrived.
+    """
     decided = _read(spark, f"{folder}/decisions", DECISIONS_SCHEMA).drop("batch_id")
     if not include_waiting:
         return decided
@@ -174,7 +184,9 @@ def wait_decisions(spark: SparkSession, folder: str, wait_minutes: int = WAIT_MI
     notes = _read(spark, f"{folder}/notifications", NOTES_SCHEMA).drop("batch_id")
     bound = F.col("log_time") + F.expr(f"INTERVAL {wait_minutes} MINUTES")
     waiting = resp if watermark is None else resp.where(bound >= F.lit(watermark))
-    return decided.unionByName(_decide(waiting, notes, wait_minutes))
+    # A notification may have arrived after its bid was given up.
+    missing = decided.where(~F.col("notified")).drop("notified")
+    return decided.where("notified").unionByName(_decide(missing.unionByName(waiting), notes, wait_minutes))
 
 
 def streamed_campaign_reconciliation(decisions: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -200,7 +212,7 @@ def streamed_unnotified_bids(decisions: DataFrame, adverts=CAMPAIGN_ADVERTS) ->
 
 def _run_wait(spark: SparkSession, root: str, job: str) -> str:
     folder = shared_folder(spark, job, root)
-    notification_wait(spark, f"{root.rstrip('/')}/optimiser_log.parquet*", folder).awaitTermination()
+    notification_wait(spark, f"{root.rstrip('/')}/{INPUT}", folder).awaitTermination()
     return folder
 
 

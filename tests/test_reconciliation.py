@@ -77,20 +77,19 @@ def test_mentions_match_brute_force(spark):
     got = sorted(r.line for r in find_id_mentions(raw, id_rows).collect())
     expected = sorted(line for line in lines if any(i in line for i in ids))
     assert got == expected
-    from bidtrail.operators.joins import listed_ids, semi_join_mentions
-    shuffled = semi_join_mentions(raw, listed_ids(id_rows, "mentions"), max_broadcast_ids=0)
-    assert sorted(r.line for r in shuffled.collect()) == expected
 
 
-def test_campaign_assignment_paths_agree(spark):
+def test_campaign_assignment_counts_each_response_once(spark):
     from bidtrail.operators.joins import assign_campaigns
-    resp = responses(spark, [opt_response(i, a) for i, a in
-                             [(1, [1, 2]), (1, [1, 2]), (2, [3, 9]), (3, []), (4, [5, 6, 5]), (5, [7])]])
+    rows = [(1, [1, 2]), (1, [1, 2]), (2, [3, 9]), (3, []), (4, [5, 6, 5]), (5, [7])]
+    resp = responses(spark, [opt_response(i, a) for i, a in rows])
     resp = resp.where("reject_reason is null").select("impression_id", "advert_ids")
-    camps = campaigns(spark, CAMPAIGNS + [(5, "E", [1, 5, 5]), (6, "F", [])])
-    small = sorted(assign_campaigns(resp, camps, ["impression_id"]).groupBy("campaign_id", "impression_id")
-                   .sum("rows").collect())
-    large = sorted(assign_campaigns(resp, camps, ["impression_id"], max_lookup_pairs=0)
-                   .groupBy("campaign_id", "impression_id").sum("rows").collect())
-    assert small == large
-    assert (1, "1", 2) in [tuple(r) for r in small] and (5, "4", 1) in [tuple(r) for r in small]
+    plan = CAMPAIGNS + [(5, "E", [1, 5, 5]), (6, "F", [])]
+    got = sorted(tuple(r) for r in assign_campaigns(resp, campaigns(spark, plan), ["impression_id"])
+                 .groupBy("campaign_id", "impression_id").sum("rows").collect())
+    counts = {}
+    for campaign, _, adverts in plan:
+        for impression, bids in rows:
+            if set(adverts) & set(bids):
+                counts[campaign, str(impression)] = counts.get((campaign, str(impression)), 0) + 1
+    assert got == sorted((*key, n) for key, n in counts.items())
