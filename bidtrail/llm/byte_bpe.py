@@ -38,19 +38,22 @@ OVERLAP_CHARS = 256
 
 _PRE_TOKEN = regex.compile(PATTERN)
 _CUT = regex.compile(r"\S(?=\s)")
+_SPACE = regex.compile(r"\s")
 
 
-#: The encodings built in this task, by their rank file's content.
-_ENCODINGS: dict[bytes, tiktoken.Encoding] = {}
+#: Takes a text as a single pre-token.
+_WHOLE = r"(?s:.+)"
+#: The encodings built in this task, by their rank file's content and split pattern.
+_ENCODINGS: dict[tuple[bytes, str], tiktoken.Encoding] = {}
 
 
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    if ranks not in _ENCODINGS:
+def _encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
+    if (ranks, pattern) not in _ENCODINGS:
         pairs = (line.split() for line in ranks.splitlines() if line)
-        _ENCODINGS[ranks] = tiktoken.Encoding(
-            "bpe", pat_str=PATTERN, special_tokens={},
+        _ENCODINGS[ranks, pattern] = tiktoken.Encoding(
+            "bpe", pat_str=pattern, special_tokens={},
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-    return _ENCODINGS[ranks]
+    return _ENCODINGS[ranks, pattern]
 
 
 def read_ranks(path: str) -> bytes:
@@ -59,8 +62,12 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def _ids(encoding: tiktoken.Encoding, text: str) -> bytes:
-    return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+def _ids(ranks: bytes, text: str) -> bytes:
+    if len(text) <= 2 * CHUNK_CHARS:
+        return np.array(_encoding(ranks).encode_ordinary(text), "<u4").tobytes()
+    # Only a huge word or gap leaves such a piece; the library's own split overflows its stack on huge gaps.
+    encode_one = _encoding(ranks, _WHOLE).encode_ordinary
+    return b"".join(np.array(encode_one(m.group()), "<u4").tobytes() for m in _PRE_TOKEN.finditer(text))
 
 
 def cut_chunks(text: str, size: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> list[tuple[int, int]]:
@@ -68,10 +75,10 @@ def cut_chunks(text: str, size: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS)
     chunks, start = [], 0
     while True:
         cut = _CUT.search(text, start + size)
-        if cut is None:
-            return [*chunks, (start, len(text))]
         # Two characters more settle every boundary up to the cut.
-        chunks.append((start, min(len(text), cut.end() + 2)))
+        if cut is None or cut.end() + 2 >= len(text):
+            return [*chunks, (start, len(text))]
+        chunks.append((start, cut.end() + 2))
         start = max(start + 1, cut.end() - overlap)
 
 
@@ -80,7 +87,7 @@ def boundaries(chunk: str, start: int) -> list[int]:
 
     A piece that ends there is split in the same way when it stands alone.
     """
-    return [start + m.end() for m in _PRE_TOKEN.finditer(chunk) if not chunk[m.end() - 1].isspace()]
+    return [start + m.end() for m in _PRE_TOKEN.finditer(chunk) if not _SPACE.match(chunk, m.end() - 1)]
 
 
 def _encode_long(texts: DataFrame, ranks: bytes) -> DataFrame:
@@ -103,8 +110,7 @@ def _encode_long(texts: DataFrame, ranks: bytes) -> DataFrame:
         return [pa.array(heads, pa.list_(pa.int64())), pa.array(tails, pa.list_(pa.int64()))]
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
-        encoding = _encoding(ranks)
-        return [pa.array([_ids(encoding, piece) for piece in batch.column(2).to_pylist()], pa.binary())]
+        return [pa.array([_ids(ranks, piece) for piece in batch.column(2).to_pylist()], pa.binary())]
 
     def join(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([b"".join(p["ids"] for p in parts) for parts in batch.column(1).to_pylist()], pa.binary())]
@@ -134,9 +140,8 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     is_long = F.coalesce(F.length("text") > CHUNK_CHARS, F.lit(False))
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        encoding = _encoding(ranks)
         texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-        return [pa.array([_ids(encoding, text or "") for text in texts], pa.binary())]
+        return [pa.array([_ids(ranks, text or "") for text in texts], pa.binary())]
 
     short = append_columns(docs.where(~is_long), "text", "token_ids binary", run)
     long = docs.where(is_long).withColumn("__key", F.sha2("text", 256))

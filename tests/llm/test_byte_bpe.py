@@ -21,6 +21,8 @@ def test_ids_match_the_tokeniser_and_decode_back(spark, ranks, monkeypatch):
     monkeypatch.setattr(byte_bpe, "OVERLAP_CHARS", 40)
     rng = seeded(2)
     bodies = long_texts() + [text(rng, 500)] * 3 + odd_texts() + [" " * 3000 + "end", "a" * 1700 + " b" * 900, "<|endoftext|>"]
+    # A huge word or gap up to the end, and control characters that look like white space to some libraries.
+    bodies += ["a" * 700 + " ", "a" * 700 + "\n\n", "^" * 700 + "\x1c b", ("\x1f" * 600 + " ") * 4, " " * 1_000_000]
     encoded = byte_bpe.encode(documents(spark, bodies, "key token_ids piece"), ranks)
     rows = byte_bpe.decode(encoded, ranks).collect()
     encoding = byte_bpe._encoding(ranks)
@@ -28,7 +30,8 @@ def test_ids_match_the_tokeniser_and_decode_back(spark, ranks, monkeypatch):
     assert len(rows) == len(bodies)
     for row in rows:
         body = bodies[row.doc_id] or ""
-        assert np.frombuffer(row.token_ids, "<u4").tolist() == encoding.encode_ordinary(body)
+        if len(body) < 1_000_000:
+            assert np.frombuffer(row.token_ids, "<u4").tolist() == encoding.encode_ordinary(body)
         assert bytes(row.decoded) == body.encode()
         assert row.key == "mine"
 
