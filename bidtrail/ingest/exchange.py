@@ -21,7 +21,7 @@ RESPONSE_SCHEMA = json_schema(*text_fields("no_bid", "bid", "request_error", "re
 # A request that failed with error 5 is logged as that error object, a comma
 # and then the request object.
 SKIPPED_ERROR_ID = "5"
-LEADING_OBJECT = r"^(\{[^{}]*\})\s*,\s*(\{.*)$"
+LEADING_OBJECT = r"(?s)^(\{[^{}]*\})\s*,\s*(\{.*)$"
 
 
 def ingest_exchange_requests(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -37,8 +37,13 @@ def ingest_exchange_requests(lines: DataFrame, strict: bool = False) -> DataFram
     lead = F.regexp_extract(payload, LEADING_OBJECT, 1)
     rest = F.regexp_extract(payload, LEADING_OBJECT, 2)
     lead_is_error = (lead != "") & (parse_json(lead, ERROR_SCHEMA)["request_error_id"] == SKIPPED_ERROR_ID)
+    # The pattern only knows flat objects; one that nests others is told apart by parsing both.
+    both = F.when(payload.contains("request_error_id"),
+                  F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>"))
+    second = F.when((F.size(both) == 2) & (F.get(both, 0)["request_error_id"] == SKIPPED_ERROR_ID),
+                    F.to_json(F.get(both, 1)))
     staged = staged.select("line", "source_file", "request_id",
-                           F.when(lead_is_error, rest).when(lead != "", lead).otherwise(payload).alias("used"))
+                           F.when(second.isNotNull(), second).when(lead_is_error, rest).when(lead != "", lead).otherwise(payload).alias("used"))
     staged = with_json(staged, F.col("used"), REQUEST_SCHEMA)
     j = F.col("j")
     columns = [("request_id", F.col("request_id"))] + [(name, j[name]) for name in REQUEST_FIELDS]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,18 @@ from bidtrail.sources.storage import shared_folder
 QUARANTINE = "_quarantine"
 
 
-def _write_dates(df: DataFrame, path: str) -> None:
-    """Overwrite only the log dates present in ``df`` (dynamic partition overwrite)."""
+def _write_dates(df: DataFrame, path: str, without_rows: Collection[dt.date]) -> None:
+    """Overwrite the log dates present in ``df``, and those ``without_rows`` that an earlier load left rows for.
+
+    A dynamic partition overwrite leaves dates alone that it has no rows for, so
+    these are overwritten with an empty partition of their own.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_date").parquet(path))
+    if without_rows:
+        stored = df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("log_date").isin(list(without_rows)))
+        for row in stored.select("log_date").distinct().collect():
+            df.drop("log_date").limit(0).write.mode("overwrite").parquet(f"{path}/log_date={row.log_date}")
 
 
 def land_family(logs: LogFolder, family: str, target: str, dates: Sequence[str] | None = None) -> DataFrame:
@@ -37,13 +47,15 @@ def land_family(logs: LogFolder, family: str, target: str, dates: Sequence[str]
         rows = rows.where(F.col("log_date").isin([F.lit(d).cast("date") for d in dates]))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_dates(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"), f"{target}/{family}")
-        _write_dates(rows.where(F.col("reject_reason").isNotNull())
-                     .select("line", "source_file", "reject_reason", "log_date"),
-                     f"{target}/{QUARANTINE}/{family}")
         counts = rows.groupBy("log_date").agg(
             F.count_if(F.col("reject_reason").isNull()).cast("bigint").alias("good_rows"),
             F.count_if(F.col("reject_reason").isNotNull()).cast("bigint").alias("rejected_rows")).collect()
+        loaded = {r.log_date for r in counts if r.log_date} | {dt.date.fromisoformat(str(d)) for d in dates or ()}
+        _write_dates(rows.where(F.col("reject_reason").isNotNull())
+                     .select("line", "source_file", "reject_reason", "log_date"),
+                     f"{target}/{QUARANTINE}/{family}", loaded - {r.log_date for r in counts if r.rejected_rows})
+        _write_dates(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"), f"{target}/{family}",
+                     loaded - {r.log_date for r in counts if r.good_rows})
     finally:
         rows.unpersist()
     spark = logs.spark
@@ -94,6 +106,25 @@ def land_logs(logs: LogFolder, target: str, dates: Sequence[str] | None = None,
     return out
 
 
+def landed_tables(logs: LogFolder, target: str, families: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """The stored good rows of each family, with their ``log_date``.
+
+    Tables are read as they were last landed; families that never were are
+    landed first.
+    """
+    chosen = list(families or INGEST_JOBS)
+    missing = []
+    for family in chosen:
+        try:
+            logs.spark.read.parquet(f"{target}/{family}")
+        except AnalysisException:
+            missing.append(family)
+    if missing:
+        land_logs(logs, target, families=missing)
+    schemas = {family: logs.good(family).withColumn("log_date", F.lit(None).cast("date")).schema for family in chosen}
+    return {family: logs.spark.read.schema(schema).parquet(f"{target}/{family}") for family, schema in schemas.items()}
+
+
 def run_land_logs(spark: SparkSession, root: str) -> DataFrame:
     """Land the folder's logs in the cluster's shared folder and report what was landed."""
     return land_logs(LogFolder(spark, root), shared_folder(spark, "landing", root))

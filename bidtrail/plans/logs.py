@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from bidtrail.functions.columns import family_of_file
 from bidtrail.ingest import INGEST_JOBS
+from bidtrail.plans.landing import landed_tables
 from bidtrail.sources.folder import LogFolder
 from bidtrail.sources.logs import FAMILY_TABLE, LOG_TABLES, all_log_lines, with_file_parts
+from bidtrail.sources.storage import shared_folder
 
 JSON_FAMILIES = ["openrtb_requests", "openrtb_responses", "openrtb_notifications", "ssp_responses", "ih_access"]
 
@@ -162,15 +164,15 @@ GROUP BY tpid
 """
 
 
-def family_views(logs: LogFolder) -> dict[str, DataFrame]:
-    """Good rows of every family as a view named after the family, plus the raw tables."""
-    views = {family: logs.good(family) for family in INGEST_JOBS}
+def family_views(logs: LogFolder, target: str) -> dict[str, DataFrame]:
+    """The landed table of every family under the family's name, plus the raw tables."""
+    views = landed_tables(logs, target)
     views.update({table: logs.log(table) for table in LOG_TABLES})
     return views
 
 
 def run_sql_over_logs(spark: SparkSession, root: str, query: str = RESPONSE_TIMES_SQL) -> DataFrame:
-    return sql_over_logs(spark, family_views(LogFolder(spark, root)), query)
+    return sql_over_logs(spark, family_views(LogFolder(spark, root), shared_folder(spark, "landing", root)), query)
 
 
 def reject_summary(logs: LogFolder) -> DataFrame:

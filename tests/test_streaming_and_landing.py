@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from conftest import log_rows
 from helpers import campaigns, notifications, opt_notification, opt_response, responses
 
-from bidtrail.plans.landing import land_logs
+from bidtrail.plans.landing import land_logs, landed_tables
 from bidtrail.sources.folder import LogFolder
 from bidtrail.streaming.jobs import (ingested_notifications, notification_wait, stream_ingest_notifications,
                                      streamed_campaign_reconciliation, streamed_unnotified_bids, wait_decisions)
@@ -120,6 +120,31 @@ def test_land_logs_is_rerunnable(spark, scratch):
     assert spark.read.parquet(f"{scratch}/landed/_quarantine/opt_responses").count() == 1
 
 
+def test_corrected_file_leaves_no_stale_rows(spark, scratch):
+    # Made-up lines: the first load of each date has what the corrected load no longer has.
+    loads = {"first": ([opt_response(1, [1]), "bad line"], [opt_response(2, [1])]),
+             "corrected": ([opt_response(1, [1])], ["bad line"])}
+    for name, (one, two) in loads.items():
+        root = f"{scratch}/{name}"
+        log_rows(spark, "opt_responses", one).union(log_rows(spark, "opt_responses", two, date="2026-03-05")).write.parquet(
+            f"{root}/optimiser_log.parquet")
+        logs = LogFolder(spark, root)
+        land_logs(logs, f"{scratch}/landed", families=["opt_responses"])
+    good = landed_tables(logs, f"{scratch}/landed", ["opt_responses"])["opt_responses"]
+    assert [(r.impression_id, str(r.log_date)) for r in good.collect()] == [("1", "2026-03-04")]
+    rejected = spark.read.parquet(f"{scratch}/landed/_quarantine/opt_responses").collect()
+    assert [(r.line, str(r.log_date)) for r in rejected] == [("bad line", "2026-03-05")]
+
+
+def test_landed_tables_hold_what_ingestion_gives(spark, scratch):
+    root = f"{scratch}/tables"
+    log_rows(spark, "opt_responses", [opt_response(i, [i, 7]) for i in range(5)] + ["bad line"]).write.parquet(
+        f"{root}/optimiser_log.parquet")
+    logs = LogFolder(spark, root)
+    landed = landed_tables(logs, f"{scratch}/landed", ["opt_responses"])["opt_responses"]
+    assert sorted(landed.drop("log_date").collect()) == sorted(logs.good("opt_responses").collect())
+
+
 def test_batch_and_notification_counts_agree(spark):
     resp = responses(spark, [opt_response(1, [1])])
     assert resp.where(F.col("reject_reason").isNull()).count() == 1
