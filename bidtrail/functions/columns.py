@@ -111,20 +111,25 @@ def family_of_file(source_file: Column | str) -> Column:
     return F.regexp_extract(col_or_name(source_file), r"^(.*)-[A-Za-z]+[0-9]{2}--", 1)
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
-    """``100 * part / whole`` rounded half-up to 2 places, 0 when ``whole`` is 0.
+def ratio(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole`` rounded half-up to 2 places, 0 when ``whole`` is 0.
 
-    Exact for non-negative counts: ``floor((20000 * part + whole) / (2 * whole))``
+    Exact for non-negative counts: ``floor((200 * part + whole) / (2 * whole))``
     hundredths, with the floor taken in integer arithmetic.
     """
     p = col_or_name(part).cast("bigint")
     w = col_or_name(whole).cast("bigint")
-    a = p * F.lit(20000) + w
+    a = p * F.lit(200) + w
     b = w * F.lit(2)
     hundredths = (a - a % b) / b
     return F.when(w > 0, hundredths / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
+def percent(part: Column | str, whole: Column | str) -> Column:
+    """``100 * part / whole`` rounded half-up to 2 places, 0 when ``whole`` is 0."""
+    return ratio(col_or_name(part).cast("bigint") * F.lit(100), whole)
+
+
 # ---------------------------------------------------------------- query strings
 
 def query_pieces(query: Column | str) -> Column:

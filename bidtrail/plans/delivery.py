@@ -1,4 +1,4 @@
-"""Delivery over time: win rates, campaign pacing, billing checks and hit sessions."""
+"""Delivery: reach and clicks of campaigns, their pacing, win rates, billing checks and hit sessions."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidtrail.functions.columns import (auction_key, first_piece, impression_key, log_date_of_file, percent,
-                                        piece_value)
+                                        piece_value, ratio)
 from bidtrail.ingest.common import good_rows
 from bidtrail.operators.bids import EXCHANGE_PARTNER, normalise_bids
 from bidtrail.operators.joins import campaign_adverts
@@ -90,6 +90,37 @@ def run_campaign_pacing(spark: SparkSession, root: str) -> DataFrame:
     return campaign_pacing(logs.ingested("opt_responses"), logs.ingested("opt_notif"), logs.campaigns)
 
 
+def campaign_delivery(deliveries: DataFrame, hits: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign: delivered impressions, users reached, deliveries per user, click-through rate and cost.
+
+    A delivery counts once in every campaign that holds its advert, and as
+    clicked however often it was clicked.  Identical lines count once.
+    Campaigns without deliveries get zeros.  Users are counted exactly: rows
+    are first merged by campaign and user, so a very active user is one row.
+    """
+    user = piece_value(first_piece(F.regexp_extract("line", "queryString='([^']*)'", 1), "uid"))
+    delivered = good_rows(deliveries).select(
+        _identity(), "impression_id", F.col("advert_id").try_cast("bigint").alias("advert_id"),
+        F.when(user != "", user).alias("user"), "cost").distinct()
+    clicked = good_rows(hits).where("path = '/clk'").select(
+        piece_value(first_piece("query", "iid")).alias("impression_id")).distinct().withColumn("clicked", F.lit(1))
+    by_user = (delivered.join(clicked, "impression_id", "left").join(campaign_adverts(campaigns), "advert_id")
+               .groupBy("campaign_id", "user")
+               .agg(F.count("*").alias("impressions"), F.count("clicked").alias("clicks"), F.sum("cost").alias("cost")))
+    totals = by_user.groupBy("campaign_id").agg(
+        F.sum("impressions").alias("impressions"), F.count("user").alias("users"),
+        F.sum(F.when(F.col("user").isNotNull(), F.col("impressions"))).alias("with_user"),
+        F.sum("clicks").alias("clicks"), F.sum("cost").cast(TOTAL).alias("cost"))
+    return campaigns.select("campaign_id").join(totals, "campaign_id", "left").na.fill(0).select(
+        "campaign_id", "impressions", "users", ratio("with_user", "users").alias("frequency"), "clicks",
+        percent("clicks", "impressions").alias("ctr"), F.coalesce("cost", F.lit(0)).cast(TOTAL).alias("cost"))
+
+
+def run_campaign_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    logs = LogFolder(spark, root)
+    return campaign_delivery(logs.ingested("show"), logs.ingested("ih_access"), logs.campaigns)
+
+
 def sessions_by_gap(hits: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Each impression's hits in sessions, a new one wherever hits are more than ``gap_minutes`` apart.
 
@@ -201,6 +232,30 @@ SELECT campaign_id, hour, SUM(bid), SUM(win), SUM(price), SUM(SUM(price)) OVER (
 FROM events GROUP BY campaign_id, hour
 """
 
+CAMPAIGN_DELIVERY_REPORT_SQL = f"""
+WITH adverts AS (SELECT DISTINCT campaign_id, unnest(advert_ids) AS advert_id FROM campaigns),
+delivered AS (
+  SELECT DISTINCT line, impression_id, TRY_CAST(advert_id AS BIGINT) AS advert_id, cost,
+         list_filter(string_split(regexp_extract(line, $$queryString='([^']*)'$$, 1), '&'), lambda p: split_part(p, '=', 1) = 'uid' AND p <> '')[1] AS piece
+  FROM ({INGEST_DELIVERIES_SQL}) WHERE reject_reason IS NULL),
+clicks AS (
+  SELECT DISTINCT substr(piece, 5) AS impression_id
+  FROM (SELECT list_filter(string_split(query, '&'), lambda p: split_part(p, '=', 1) = 'iid' AND p <> '')[1] AS piece
+        FROM ({INGEST_ACCESS_LOG_SQL}) WHERE reject_reason IS NULL AND path = '/clk')
+  WHERE starts_with(piece, 'iid=')),
+claimed AS (
+  SELECT campaign_id, cost, nullif(substr(piece, 5), '') AS who, impression_id IN (SELECT impression_id FROM clicks) AS clicked
+  FROM delivered JOIN adverts USING (advert_id)),
+totals AS (
+  SELECT campaign_id, COUNT(*) AS n, COUNT(DISTINCT who) AS users, COUNT(who) AS with_user,
+         COUNT(*) FILTER (WHERE clicked) AS clicks, SUM(cost) AS cost
+  FROM claimed GROUP BY campaign_id)
+SELECT campaign_id, coalesce(n, 0), coalesce(users, 0),
+       CASE WHEN users > 0 THEN ((200 * with_user + users) // (2 * users)) / 100.0 ELSE 0 END, coalesce(clicks, 0),
+       CASE WHEN n > 0 THEN ((20000 * clicks + n) // (2 * n)) / 100.0 ELSE 0 END, coalesce(cost, 0)
+FROM campaigns LEFT JOIN totals USING (campaign_id)
+"""
+
 HIT_LOG_SESSIONS_BY_GAP_SQL = f"""
 WITH hits AS (
   SELECT coalesce(nullif(regexp_extract(query, '(?:^|&)iid(?:=([^&]*))?(?:&|$)', 1), ''), nullif(data_iid, '')) AS iid, time, path

@@ -41,12 +41,13 @@ def write_by_key(df: DataFrame, path: str, key: str | Sequence[str], col: str |
                  mode: str = "overwrite") -> None:
     """One folder per key value (``key=value/``) with that key's rows as text lines.
 
-    Rows are clustered by key before writing so that each task writes few files.
+    Rows are clustered by key so that each task writes few files; adaptive
+    execution splits the rows of a very frequent key over several tasks.
     """
     keys = [key] if isinstance(key, str) else list(key)
     value_cols = [c for c in df.columns if c not in keys]
     text = F.col(col) if col else F.concat_ws("\t", *[F.col(c).cast("string") for c in value_cols])
-    out = df.select(*keys, text.alias("value")).repartition(*keys)
+    out = df.select(*keys, text.alias("value")).hint("rebalance", *map(F.col, keys))
     out.write.mode(mode).partitionBy(*keys).text(path)
 
 
