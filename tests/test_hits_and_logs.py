@@ -62,14 +62,14 @@ def test_attribute_catalogue_groups(spark):
     def line(user, pub, slot, key, value):
         return (f'2020-03-01 21:25:26.586"Unrecognized or unmapped key: {{"uu":"{user}","publisherId":{pub},'
                 f'"slotId":{slot},"key":"{key}","value":"{value}"}}')
-    lines = [line(1, 1, 1, "ads20", "Toyota"), line(1, 1, 1, "ads21", "Corolla"),
-             line(2, 1, 1, "ads20", "Toyota"), line(2, 1, 1, "ads21", "Avensis"),
-             line(3, 1, 1, "ads20", "Suzuki"), line(4, 1, 1, "ads20", "Suzuki"), line(4, 1, 1, "ads21", "SX4"),
-             line(5, 1, 1, "ads21", "Legacy"), line(6, 1, 1, "ads30", "DUS"), line(6, 1, 1, "ads31", "A"),
-             line(1, 1, 1, "ads21", "Highlander")]
+    lines = [line(1, 1, 1, "ads20", "Norvik"), line(1, 1, 1, "ads21", "Cobalt"),
+             line(2, 1, 1, "ads20", "Norvik"), line(2, 1, 1, "ads21", "Alder"),
+             line(3, 1, 1, "ads20", "Sembra"), line(4, 1, 1, "ads20", "Sembra"), line(4, 1, 1, "ads21", "S12"),
+             line(5, 1, 1, "ads21", "Lumen"), line(6, 1, 1, "ads30", "DUS"), line(6, 1, 1, "ads31", "A"),
+             line(1, 1, 1, "ads21", "Harrow")]
     out = attribute_catalogue(ingest_profile_targeting(log_rows(spark, "profile", lines)))
     got = {r.make: r.models for r in out.collect()}
-    assert got == {"Toyota": ["Avensis", "Corolla"], "Suzuki": ["", "SX4"], "missing car make": ["Legacy"],
+    assert got == {"Norvik": ["Alder", "Cobalt"], "Sembra": ["", "S12"], "missing car make": ["Lumen"],
                    "key": ["ads30=DUS"]}
 
 
