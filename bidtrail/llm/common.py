@@ -27,13 +27,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most about ``SLICE_BYTES`` of ``text`` (a longer text has its own batch)."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``most`` bytes of ``text`` (a longer text has its own batch)."""
     for batch in batches:
         start = size = 0
         column = batch.column(batch.schema.get_field_index(text))
         for row, length in enumerate(pa.compute.binary_length(column).to_pylist()):
-            if size and size + (length or 0) > SLICE_BYTES:
+            if size and size + (length or 0) > most:
                 yield batch.slice(start, row - start)
                 start, size = row, 0
             size += length or 0

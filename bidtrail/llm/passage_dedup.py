@@ -1,4 +1,4 @@
-"""Substring deduplication: paragraphs that several documents share, exactly or nearly.
+"""Substring deduplication: paragraphs and runs of words that several documents share.
 
 A paragraph is a line of at least ``MIN_WORDS`` words.  Equal paragraphs are
 merged, and the different ones get a MinHash signature of their word shingles,
@@ -7,6 +7,11 @@ threshold almost always agree in one.  Paragraphs that agree in a band meet
 there, and the exact Jaccard similarity of their shingle sets decides on a link.
 Linked paragraphs form components; each keeps its occurrences in the document
 with the smallest ``doc_id``.
+
+Text that repeats inside otherwise different lines, or with other line breaks, is
+found by runs of ``RUN_WORDS`` words.  A run is taken where its hash is the least
+of ``RUN_WORDS`` neighbouring ones.  That depends on the words alone, so documents
+that share ``2 * RUN_WORDS - 1`` words in a row always have a run in common.
 """
 
 from __future__ import annotations
@@ -28,10 +33,14 @@ MIN_WORDS = 10
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BAND_ROWS = 3
+#: Words of a run, and the number of neighbouring places of which one at least begins a run; at most 32.
+RUN_WORDS = 16
 #: Largest share of pairs exactly at the threshold that the bands may miss.
 MISSED = 0.005
 #: Paragraphs of one band that are compared in one task; larger bands are compared block against block.
 BUCKET_BLOCK = 4_096
+#: Bytes of text that are split into words at once; the words take many times the room.
+STEP_BYTES = 2 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,22 +55,60 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _word_hashes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and the number of words of each text."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    return _scramble(np.fromiter((xxhash.xxh3_64_intdigest(w) for words in texts for w in words), np.uint64, sizes.sum())), sizes
+
+
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` words."""
+    total = np.zeros(max(0, hashes.size - length + 1), np.uint64)
+    for i in range(length):
+        total = total * _MIX + hashes[i:i + total.size]
+    return _scramble(total)
+
+
 def shingles(paragraphs: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``SHINGLE_WORDS`` words, paragraph after paragraph, and where each paragraph begins.
 
     The last entry of the second array is the number of hashes.
     """
-    sizes = np.fromiter(map(len, paragraphs), np.int64, len(paragraphs))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for words in paragraphs for w in words), np.uint64, sizes.sum())
-    hashes = _scramble(hashes)
-    total = np.zeros(max(0, hashes.size - SHINGLE_WORDS + 1), np.uint64)
-    for i in range(SHINGLE_WORDS):
-        total = total * _MIX + hashes[i:i + total.size]
+    hashes, sizes = _word_hashes(paragraphs)
+    total = _run_hashes(hashes, SHINGLE_WORDS)
     # Runs that would go on in the next paragraph are left out.
     inside = np.ones(hashes.size, bool)
     for i in range(1, SHINGLE_WORDS):
         inside[np.cumsum(sizes) - i] = False
-    return _scramble(total[inside[:total.size]]), np.concatenate([[0], np.cumsum(sizes - SHINGLE_WORDS + 1)])
+    return total[inside[:total.size]], np.concatenate([[0], np.cumsum(sizes - SHINGLE_WORDS + 1)])
+
+
+def chosen_runs(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each run of words that stands for its surroundings: the text's position, the first word's, and the hash."""
+    hashes, sizes = _word_hashes(texts)
+    runs = _run_hashes(hashes, RUN_WORDS)
+    text = np.repeat(np.arange(sizes.size), sizes)[:runs.size]
+    ends = np.cumsum(sizes)
+    place = np.arange(runs.size) - (ends - sizes)[text]
+    inside = place + RUN_WORDS <= sizes[text]
+    # Among equal runs the place decides, so that a text that repeats itself has no more runs than others.
+    most = np.uint64(0xFFFFFFFFFFFFFFFF)
+    rank = np.where(inside, runs & np.uint64(0xFFFFFFFFFFFFFFE0) | (place % RUN_WORDS).astype(np.uint64), most)
+    # Between two texts lie RUN_WORDS - 1 places or more that begin no run, so no neighbourhood reaches both.
+    padded = np.pad(rank, RUN_WORDS - 1, constant_values=most)
+    least = _sliding(np.minimum, padded)
+    chosen = np.flatnonzero(inside & (_sliding(np.maximum, least) == rank)) if runs.size else np.zeros(0, np.int64)
+    return text[chosen], place[chosen], runs[chosen]
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``pick`` over each ``RUN_WORDS`` neighbouring values."""
+    width = 1
+    while width < RUN_WORDS:
+        step = min(width, RUN_WORDS - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
 
 
 def _paragraphs(text: bytes | None) -> Iterator[tuple[int, list[bytes]]]:
@@ -77,7 +124,7 @@ def _by_paragraph(docs: DataFrame, fields: str, values) -> DataFrame:
     names = ["doc_id", "paragraph", "key", *(f.split()[0] for f in fields.split(", ") if f)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", STEP_BYTES):
             ids, numbers, paragraphs = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch, "text")):
                 for number, words in _paragraphs(text):
@@ -183,13 +230,20 @@ def near_links(docs: DataFrame) -> DataFrame:
     met = cut_lineage(banded.select("key", F.explode("bands").alias("band")).withColumn(
         "size", F.count("*").over(Window.partitionBy("band"))).where("size > 1"))
 
-    def sets(paragraphs: list[list[bytes]]) -> list[pa.Array]:
-        flat, starts = shingles(paragraphs)
-        return [pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat.view(np.int64)))]
+    def joined(paragraphs: list[list[bytes]]) -> list[pa.Array]:
+        return [pa.array([b" ".join(words) for words in paragraphs], pa.binary())]
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "words", STEP_BYTES):
+            flat, starts = shingles([words.split() for words in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
+                pa.array(starts.astype(np.int32)), pa.array(flat.view(np.int64)))], names=["key", "shingles"])
 
+    # Words take less room in a shuffle than the hashes of their shingles.
     wanted = met.select("key").distinct()
-    members = _by_paragraph(docs, "shingles array<long>", sets).select("key", "shingles").join(
-        wanted, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles"))
+    members = _by_paragraph(docs, "words binary", joined).select("key", "words").join(
+        wanted, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words")).mapInArrow(
+        sets, "key long, shingles array<long>")
     parts = F.ceil(F.col("size") / BUCKET_BLOCK).cast("int")
     dealt = met.join(members, "key").withColumns({
         "own": F.pmod(F.xxhash64("key"), parts).cast("int"), "other": F.explode(F.sequence(F.lit(0), parts - 1))}).select(
@@ -219,6 +273,32 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "doc_id", "paragraph", "component_id", (F.col("doc_id") != F.col("component_id")).alias("removed"))
 
 
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, first_word, n_words, component_id, removed)`` for runs of words that another document shares.
+
+    ``first_word`` counts the words of the text from 0, over line breaks.  Runs
+    overlap; together they cover a longer shared text but for fewer than
+    ``RUN_WORDS`` words at each end.  The other columns and the treatment of odd
+    rows are those of ``repeated_passages``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", STEP_BYTES):
+            text, place, hashes = chosen_runs([(t or b"").lower().split() for t in text_bytes(batch, "text")])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(place), pa.array(hashes.view(np.int64))],
+                                             names=["doc_id", "first_word", "key"])
+
+    found = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, first_word long, key long")
+    shared = found.groupBy("key").agg(F.min("doc_id").alias("component_id"), F.max("doc_id").alias("last_doc")).where(
+        "component_id < last_doc").select("key", "component_id")
+    return found.join(shared, "key").select("doc_id", "first_word", F.lit(RUN_WORDS).cast("long").alias("n_words"),
+                                            "component_id", (F.col("doc_id") != F.col("component_id")).alias("removed"))
+
+
 def run_passage_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """All paragraphs of documents that other documents share, and which of them are removed."""
-    return repeated_passages(read_table(spark, root, "documents"))
+    """All paragraphs and runs of words that documents share, and which of them are removed.
+
+    A paragraph has its line's number in ``paragraph``, a run has its place in ``first_word`` and ``n_words``.
+    """
+    docs = read_table(spark, root, "documents")
+    return repeated_passages(docs).unionByName(repeated_runs(docs), allowMissingColumns=True)

@@ -59,3 +59,38 @@ def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f g h i j k"), (1, "a b c d e f g h i j k")], "doc_id long, text string")
     assert pd_.repeated_passages(docs).count() == 0
     assert pd_.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_finds_passages_inside_other_lines(spark, scratch):
+    rng = seeded(8)
+    many = [f"word{i}" for i in range(500)]
+    passage = text(rng, 2 * pd_.RUN_WORDS - 1, many, 0).split()
+    wrapped = "\n".join(" ".join(passage[i:i + 4]) for i in range(0, len(passage), 4))
+    around = lambda inner: f"{text(rng, 70, many, 0)} {inner} {text(rng, 70, many, 0)}"
+    bodies = [around(" ".join(passage)), around(wrapped), text(rng, 150, many, 0), around(" ".join(passage).upper())]
+    documents(spark, bodies).write.parquet(f"{scratch}/documents.parquet")
+    rows = pd_.run_passage_dedup(spark, scratch).collect()
+    assert {(r.doc_id, r.component_id, r.removed) for r in rows} == {(0, 0, False), (1, 0, True), (3, 0, True)}
+    runs = {tuple(bodies[r.doc_id].lower().split()[r.first_word:r.first_word + r.n_words]) for r in rows}
+    assert all(" ".join(run) in " ".join(passage) for run in runs)
+
+
+def test_every_neighbourhood_has_a_run():
+    rng = seeded(6)
+    n = pd_.RUN_WORDS
+    texts = [text(rng, size, [f"word{i}" for i in range(900)], 0).encode().split() for size in (0, 3, n - 1, n, 2 * n - 1, 300, 5, 40)]
+    texts.append([b"same"] * 400)
+    numbers, places, hashes = pd_.chosen_runs(texts)
+    for i, words in enumerate(texts):
+        own = places[numbers == i]
+        assert all(((own >= at) & (own < at + n)).any() for at in range(len(words) - 2 * n + 2))
+        assert (own + n <= len(words)).all()
+        alone = pd_.chosen_runs([words])
+        assert alone[1].tolist() == own.tolist() and alone[2].tolist() == hashes[numbers == i].tolist()
+    assert (numbers == len(texts) - 1).sum() < 400 / n + n
+
+
+def test_runs_of_odd_texts(spark):
+    docs = documents(spark, odd_texts() * 2)
+    assert {r.doc_id % 8 for r in pd_.repeated_runs(docs).collect()} == {7}
+    assert pd_.repeated_runs(docs.limit(0)).count() == 0
