@@ -6,8 +6,7 @@ and feeds a softmax in two steps, first over groups of words, then over the
 words of the group.  A document's score is the sum over all its words of the
 log-probability given both sides.
 
-Training covers the whole corpus: one word in ``MASK_EVERY`` of every document
-is a target.  Each task trains its own copy from the same start, and the copies
+Training covers the whole corpus: every word of every document is a target once.  Each task trains its own copy from the same start, and the copies
 are averaged by Spark, weighted by their targets, parameter by parameter.
 """
 
@@ -31,7 +30,6 @@ VOCABULARY = GROUPS * GROUPS
 RARE = 64
 SIDES = (-2, -1, 1, 2)
 WIDTH = 16
-MASK_EVERY = 16
 BATCH = 512
 RATE = 0.5
 #: Words scored in one step.
@@ -166,10 +164,9 @@ def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np
         for batch in slices(batches, "text"):
             for text in text_bytes(batch, "text"):
                 ids = numbers.of(text)
-                masked = np.arange(ids.size % MASK_EVERY, ids.size, MASK_EVERY)
-                if masked.size:
-                    waiting.append((_windows(ids)[masked], ids[masked]))
-                    held += masked.size
+                if ids.size:
+                    waiting.append((_windows(ids), ids))
+                    held += ids.size
                 if held >= 200_000:
                     learn()
                     seen, waiting, held = seen + held, [], 0

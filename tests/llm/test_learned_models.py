@@ -111,6 +111,17 @@ def test_masked_scores(spark):
     assert rows[-8].log_likelihood == 0 and rows[-8].mean_log_likelihood is None
 
 
+def test_masked_scores_learn_from_short_texts(spark):
+    rng = seeded()
+    pairs = list(zip(NORTH, SOUTH))
+    docs = documents(spark, [" ".join(rng.choice(pairs)) for _ in range(20_000)])
+    vocabulary, frequency = masked_lm.learn_vocabulary(docs)
+    parameters = masked_lm.train(docs, vocabulary, frequency)
+    mixed = documents(spark, [" ".join(pair) for pair in pairs] + [" ".join(x) for x in zip(NORTH, SOUTH[1:])])
+    scores = [r.log_likelihood for r in masked_lm.with_scores(mixed, vocabulary, parameters).orderBy("doc_id").collect()]
+    assert np.mean(scores[:10]) > np.mean(scores[10:]) + 0.5
+
+
 def test_masked_probabilities_sum_to_one():
     net = masked_lm._unpack(masked_lm._start(np.arange(masked_lm.VOCABULARY)))
     around = np.tile([[5, 9, masked_lm.VOCABULARY, 70]], (masked_lm.VOCABULARY, 1))
