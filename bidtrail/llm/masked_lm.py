@@ -1,12 +1,15 @@
 """Masked pseudo-likelihood scores from a small bidirectional window network.
 
-The network predicts a word from the two words on each side of it.  Every
+Texts are spelt in units: frequent words, frequent pieces of the other words, and
+single bytes.  So every word has a probability of its own, however rare it is.
+
+The network predicts a unit from the two units on each side of it.  Every
 context place has its own embedding of the vocabulary; their sum passes a tanh
-and feeds a softmax in two steps, first over groups of words, then over the
-words of the group.  A document's score is the sum over all its words of the
+and feeds a softmax in two steps, first over groups of units, then over the
+units of the group.  A document's score is the sum over all its units of the
 log-probability given both sides.
 
-Training covers the whole corpus: every word of every document is a target once.  Each task trains its own copy from the same start, and the copies
+Training covers the whole corpus: every unit of every document is a target once.  Each task trains its own copy from the same start, and the copies
 are averaged by Spark, weighted by their targets, parameter by parameter.
 """
 
@@ -14,25 +17,27 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtrail.llm.common import append_columns, read_table, slices, text_bytes
+from bidtrail.llm.common import append_columns, cut_lineage, read_table, slices, text_bytes
 
-#: Words are numbered group by group; the vocabulary has GROUPS * GROUPS numbers.
+#: Units are numbered group by group; the vocabulary has GROUPS * GROUPS numbers.
 GROUPS = 64
 VOCABULARY = GROUPS * GROUPS
-#: The last numbers stand for all rarer words, by their hash.
-RARE = 64
+#: The first numbers are the single bytes; then come at most so many pieces of 2 to PIECE_BYTES bytes, then whole words.
+BYTES = 256
+PIECES = 1024
+PIECE_BYTES = 4
 SIDES = (-2, -1, 1, 2)
 WIDTH = 16
 BATCH = 512
 RATE = 0.5
-#: Words scored in one step.
+#: Units scored in one step.
 STEP_WORDS = 1 << 11
 
 _SHAPES = {"context": (len(SIDES), VOCABULARY + 1, WIDTH), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
@@ -52,27 +57,61 @@ def _unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
 N_PARAMETERS = sum(int(np.prod(shape)) for shape in _SHAPES.values())
 
 
+def _counted(counts: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
+                                      names=["word", "n"])
+
+
 def learn_vocabulary(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
-    """The most frequent words of all documents, and how often each number occurs."""
+    """The units by number, and how often each number occurs in all documents.
+
+    A unit that begins a word begins with a space.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Counter()
             for text in text_bytes(batch, "text"):
                 words.update((text or b"").split())
-            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())],
-                                             names=["word", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).collect()
-    total = docs.sparkSession.createDataFrame([(0,)], "x int") if not top else counts
-    rest = (total.agg(F.sum("n")).first()[0] - sum(r.n for r in top)) if top else 0
-    frequency = np.concatenate([[r.n for r in top], np.zeros(VOCABULARY - RARE - len(top)), np.full(RARE, rest / RARE)])
-    return [bytes(r.word) for r in top], frequency
+            yield _counted(words)
+
+    counts = cut_lineage(docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    top = [b" " + r.word for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - BYTES - PIECES).collect()]
+    known = frozenset(top)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = Counter()
+            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                word = b" " + word
+                if word not in known:
+                    for size in range(2, PIECE_BYTES + 1):
+                        for at in range(len(word) - size + 1):
+                            pieces[word[at:at + size]] += n
+            yield _counted(pieces)
+
+    pieces = counts.mapInArrow(cut, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # A piece is worth the bytes that it saves.
+    best = pieces.orderBy(F.desc(F.col("n") * (F.length("word") - 1)), "word").limit(PIECES + len(top)).collect()
+    vocabulary = [bytes([i]) for i in range(BYTES)] + [bytes(r.word) for r in best if r.word not in known][:PIECES] + top
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, total = Numbers(vocabulary), np.zeros(VOCABULARY, np.int64)
+        for batch in batches:
+            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for number in numbers[word]:
+                    total[number] += n
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["number", "n"])
+
+    frequency = np.zeros(VOCABULARY)
+    for number, n in counts.mapInArrow(spell, "number long, n long").groupBy("number").agg(F.sum("n")).collect():
+        frequency[number] = n
+    return vocabulary, frequency
 
 
 def _start(frequency: np.ndarray) -> np.ndarray:
-    """Small random embeddings, and biases that give every word its frequency."""
+    """Small random embeddings, and biases that give every unit its frequency."""
     flat = np.random.default_rng(0).normal(0, 0.1, N_PARAMETERS).astype(np.float32)
     parts, smooth = _unpack(flat), (frequency + 1).reshape(GROUPS, GROUPS)
     parts["group_bias"][:] = np.log(smooth.sum(axis=1) / smooth.sum())
@@ -81,26 +120,32 @@ def _start(frequency: np.ndarray) -> np.ndarray:
 
 
 class Numbers(dict):
-    """Numbers of words; those of rarer words are kept as they come up, some hundred thousand at a time."""
+    """The numbers of each word's units; they are kept as words come up, some hundred thousand at a time."""
 
     def __init__(self, vocabulary: list[bytes]):
-        super().__init__((word, i) for i, word in enumerate(vocabulary))
-        self.vocabulary = vocabulary
+        super().__init__()
+        self.units = {unit: i for i, unit in enumerate(vocabulary)}
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) > 300_000:
             self.clear()
-            self.update((known, i) for i, known in enumerate(self.vocabulary))
-        number = self[word] = self.get(word, VOCABULARY - RARE + xxhash.xxh3_64_intdigest(word) % RARE)
-        return number
+        spaced, units, numbers, at = b" " + word, self.units, [], 0
+        if spaced in units:
+            numbers.append(units[spaced])
+            at = len(spaced)
+        while at < len(spaced):
+            size = next(n for n in range(min(PIECE_BYTES, len(spaced) - at), 0, -1) if spaced[at:at + n] in units)
+            numbers.append(units[spaced[at:at + size]])
+            at += size
+        self[word] = tuple(numbers)
+        return self[word]
 
     def of(self, text: bytes | None) -> np.ndarray:
-        words = (text or b"").split()
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, (text or b"").split())), np.int32)
 
 
 def _windows(ids: np.ndarray) -> np.ndarray:
-    """The numbers around each word; beyond the text stands ``VOCABULARY``."""
+    """The numbers around each unit; beyond the text stands ``VOCABULARY``."""
     padded = np.pad(ids, 2, constant_values=VOCABULARY)
     return np.stack([padded[2 + side:2 + side + ids.size] for side in SIDES], axis=1)
 
@@ -114,7 +159,7 @@ def _logits(net: dict[str, np.ndarray], hidden: np.ndarray, group: np.ndarray) -
 
 
 def log_probabilities(net: dict[str, np.ndarray], around: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Per word its log-probability given the words on both sides."""
+    """Per unit its log-probability given the units on both sides."""
     out = np.empty(ids.size, np.float64)
     for at in range(0, ids.size, STEP_WORDS):
         own = ids[at:at + STEP_WORDS]
@@ -127,7 +172,7 @@ def log_probabilities(net: dict[str, np.ndarray], around: np.ndarray, ids: np.nd
 
 
 def _learn(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray) -> None:
-    """One step of gradient descent on a batch of masked words."""
+    """One step of gradient descent on a batch of masked units."""
     group, member = target // GROUPS, target % GROUPS
     hidden = _hidden(net, around)
     row, rate = np.arange(target.size), np.float32(RATE / target.size)
@@ -140,10 +185,11 @@ def _learn(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray) -
     net["group"] += rate * hidden.T @ slope_g
     net["member"] += rate * hidden.T @ slope_m
     net["group_bias"] += rate * slope_g.sum(axis=0)
-    np.add.at(net["member_bias"], group, rate * slope_m)
-    # Words are rare in a batch, so their embeddings take the sum of their slopes at a fixed rate.
-    for side in range(len(SIDES)):
-        np.add.at(net["context"][side], around[:, side], np.float32(0.05) * slope_h)
+    net["member_bias"] += rate * (np.arange(GROUPS)[:, None] == group).astype(np.float32) @ slope_m
+    # Units are rare in a batch, so their embeddings take the sum of their slopes at a fixed rate.
+    # Adding to single numbers is several times faster than adding to rows.
+    places = (around[:, :, None] + np.arange(len(SIDES))[:, None] * (VOCABULARY + 1)) * WIDTH + np.arange(WIDTH)
+    np.add.at(net["context"].reshape(-1), places.ravel(), np.repeat(np.float32(0.05) * slope_h, len(SIDES), axis=0).ravel())
 
 
 def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np.ndarray:
@@ -184,20 +230,22 @@ def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np
 
 
 def with_scores(docs: DataFrame, vocabulary: list[bytes], parameters: np.ndarray) -> DataFrame:
-    """``docs`` and ``n_tokens``, ``log_likelihood`` (the sum) and ``mean_log_likelihood`` (per word).
+    """``docs`` and ``n_tokens`` (words), ``log_likelihood`` (the sum) and ``mean_log_likelihood`` (per word).
 
     Texts without words, null ones included, have sum 0 and a null mean.
     Columns named like the new ones are replaced.
     """
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
         net, numbers = _unpack(parameters), Numbers(vocabulary)
-        ids = [numbers.of(text) for text in text_bytes(batch, "text")]
+        texts = text_bytes(batch, "text")
+        ids = [numbers.of(text) for text in texts]
+        words = [len((text or b"").split()) for text in texts]
         around = np.concatenate([_windows(own) for own in ids])
         before = np.concatenate([[0.0], np.cumsum(log_probabilities(net, around, np.concatenate(ids)))])
         ends = np.cumsum([own.size for own in ids])
         sums = [float(before[end] - before[end - own.size]) for end, own in zip(ends, ids)]
-        return [pa.array([own.size for own in ids], pa.int64()), pa.array(sums, pa.float64()),
-                pa.array([total / own.size if own.size else None for total, own in zip(sums, ids)], pa.float64())]
+        return [pa.array(words, pa.int64()), pa.array(sums, pa.float64()),
+                pa.array([total / n if n else None for total, n in zip(sums, words)], pa.float64())]
 
     return append_columns(docs, "text", "n_tokens long, log_likelihood double, mean_log_likelihood double", run)
 

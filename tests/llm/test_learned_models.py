@@ -122,6 +122,28 @@ def test_masked_scores_learn_from_short_texts(spark):
     assert np.mean(scores[:10]) > np.mean(scores[10:]) + 0.5
 
 
+def test_words_seen_once_score_below_known_ones(spark):
+    rng = seeded()
+    # Made-up junk: words of random letters, each of them seen once.
+    junk = lambda n: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(n))
+    known = junk(400).split()
+    bodies = [text(rng, 100, known, 0) for _ in range(400)] + [junk(100) for _ in range(400)]
+    docs = documents(spark, bodies)
+    vocabulary, frequency = masked_lm.learn_vocabulary(docs)
+    rows = masked_lm.with_scores(docs, vocabulary, masked_lm.train(docs, vocabulary, frequency)).orderBy("doc_id").collect()
+    scores = [r.mean_log_likelihood for r in rows]
+    assert min(scores[:400]) > max(scores[400:])
+
+
+def test_units_spell_every_word(spark):
+    docs = documents(spark, odd_texts() + [" ".join(NORTH + SOUTH)])
+    vocabulary, frequency = masked_lm.learn_vocabulary(docs)
+    for body in [*odd_texts(), "never seen ÿ \x01"]:
+        spelt = b"".join(vocabulary[i] for i in masked_lm.Numbers(vocabulary).of((body or "").encode()))
+        assert spelt == b"".join(b" " + word for word in (body or "").encode().split())
+    assert frequency.sum() >= sum(len((b or "").encode().split()) for b in odd_texts())
+
+
 def test_masked_probabilities_sum_to_one():
     net = masked_lm._unpack(masked_lm._start(np.arange(masked_lm.VOCABULARY)))
     around = np.tile([[5, 9, masked_lm.VOCABULARY, 70]], (masked_lm.VOCABULARY, 1))
