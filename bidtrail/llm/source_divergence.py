@@ -1,8 +1,9 @@
 """Audit of how the sources of a language differ in their words.
 
 Each task folds whole documents into stripes: for every term, how many
-documents hold it and how often each source uses it.  A full table of stripes
-is spilled into the shuffle, which merges the stripes of a term.  Smoothed
+documents hold it and how often each source uses it.  A table of stripes is
+spilled into the shuffle when its texts reach a set size, and the stripes of a
+term are merged there.  Smoothed
 shares of the terms that are kept follow from the merged stripes, and each of
 them directly adds to the divergence of every pair of sources.
 
@@ -11,7 +12,6 @@ All shares are whole numbers, parts of a thousand million rounded down plus one.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidtrail.llm.common import cut_lineage, read_table, slices
+from bidtrail.llm.common import cut_lineage, read_table, slices, text_bytes
 
 MIN_DOCUMENTS = 30
 #: Added to each count.
 SMOOTHING = 5
 TOP_TERMS = 50
-#: Entries of a task's table of stripes before it is spilled.
-SPILL_ENTRIES = 400_000
 #: Sources are compared in blocks of so many, which bounds the memory of a task.
 BLOCK = 256
 
@@ -34,58 +32,60 @@ BLOCK = 256
 _LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
-def terms(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_LETTERS).split()
+def _words(texts: list[bytes]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """All words of the texts in turn: the number of each one's text, and the word."""
+    letters = np.frombuffer(b" ".join(texts).translate(_LETTERS), np.uint8)
+    inside = letters != 32
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters[inside])])
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return np.searchsorted(text_ends, starts, "right"), words.dictionary_encode()
 
 
-def _spilled(lang: str, stripes: dict[bytes, list]) -> Iterator[pa.RecordBatch]:
-    """The table as record batches; a stripe is [documents, counts by source]."""
-    names = list(stripes)
-    for start in range(0, len(names), 20_000):
-        part = names[start:start + 20_000]
-        counts = [stripes[term][1] for term in part]
-        entries = pa.StructArray.from_arrays([pa.array([s for c in counts for s in c], pa.string()),
-                                              pa.array([n for c in counts for n in c.values()], pa.int64())], ["source", "n"])
-        yield pa.RecordBatch.from_arrays([
-            pa.array([lang] * len(part), pa.string()), pa.array(part, pa.binary()).cast(pa.string()),
-            pa.array([stripes[term][0] for term in part], pa.int64()),
-            pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, counts)]), pa.int32()), entries)],
-            names=["lang", "term", "documents", "uses"])
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where any of the keys, which are not negative, changes."""
+    return np.flatnonzero(np.any([np.diff(key, prepend=-1) != 0 for key in keys], axis=0))
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables: dict[str, dict[bytes, list]] = {}
-    entries = 0
+    """Stripes of the columns ``lang, source, text``.  A term's stripe is its run in arrays ordered by language and term."""
     for batch in slices(batches, "text"):
-        for lang, source, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            stripes = tables.setdefault(lang, {})
-            for term, n in Counter(terms(text)).items():
-                stripe = stripes.get(term)
-                if stripe is None:
-                    stripes[term] = [1, {source: n}]
-                    entries += 1
-                else:
-                    stripe[0] += 1
-                    uses = stripe[1]
-                    if source in uses:
-                        uses[source] += n
-                    else:
-                        uses[source] = n
-                        entries += 1
-            if entries > SPILL_ENTRIES:
-                for name, full in tables.items():
-                    yield from _spilled(name, full)
-                tables, entries = {}, 0
-    for name, full in tables.items():
-        yield from _spilled(name, full)
+        langs, sources = (batch.column(i).dictionary_encode() for i in range(2))
+        lang, source = langs.indices.to_numpy(), sources.indices.to_numpy()
+        order = np.lexsort((source, lang))
+        place = np.argsort(order)
+        text, words = _words(text_bytes(batch, "text"))
+        if not len(text):
+            continue
+        n_words, n_texts = len(words.dictionary), batch.num_rows
+        used = (lang[text].astype(np.int64) * n_words + words.indices.to_numpy()) * n_texts + place[text]
+        used.sort()
+        first = _starts(used)
+        times = np.diff(first, append=len(used))
+        stripe, at = np.divmod(used[first], n_texts)
+        source = source[order][at]
+        stripe_starts, use_starts = _starts(stripe), _starts(stripe, source)
+        uses = pa.StructArray.from_arrays([sources.dictionary.take(pa.array(source[use_starts])),
+                                           pa.array(np.add.reduceat(times, use_starts))], ["source", "n"])
+        lang, word = np.divmod(stripe[stripe_starts], n_words)
+        yield pa.RecordBatch.from_arrays([
+            langs.dictionary.take(pa.array(lang)), words.dictionary.take(pa.array(word)).cast(pa.string()),
+            pa.array(np.diff(stripe_starts, append=len(stripe))),
+            pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(use_starts, stripe_starts), len(use_starts)), pa.int32()), uses)],
+            names=["lang", "term", "documents", "uses"])
 
 
 def merged_stripes(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``(lang, term, uses)`` of each term in enough documents of its language; ``uses`` has a part per spilled stripe."""
+    """``(lang, term, uses)`` of each term in enough documents of its language."""
     folded = docs.select("lang", "source", "text").mapInArrow(
         _fold, "lang string, term string, documents long, uses array<struct<source: string, n: long>>")
-    return folded.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.flatten(F.collect_list("uses")).alias("uses")) \
-        .where(F.col("documents") >= min_documents).drop("documents")
+    # Stripes are combined already, so they are dealt out before Spark aggregates; all later steps keep this order.
+    kept = folded.repartition("lang", "term").groupBy("lang", "term").agg(
+        F.sum("documents").alias("documents"), F.flatten(F.collect_list("uses")).alias("uses")).where(F.col("documents") >= min_documents)
+    return kept.select("lang", "term", F.explode("uses").alias("use")).groupBy("lang", "term", "use.source").agg(
+        F.sum("use.n").alias("n")).groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("uses"))
 
 
 def shares(counts: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
@@ -107,13 +107,10 @@ def _diverge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = dict(zip(batch.schema.names, (c.take(pa.array(chosen)) for c in batch.columns)))
             n_terms, lang_total = columns["n_terms"][0].as_py(), columns["lang_total"][0].as_py()
             sides = []
-            uses = [Counter() for _ in chosen]
-            for counter, entries in zip(uses, columns["uses"].to_pylist()):
-                for entry in entries:
-                    counter[entry["source"]] += entry["n"]
+            uses = [{entry["source"]: entry["n"] for entry in entries} for entries in columns["uses"].to_pylist()]
             for side in ("own_sources", "other_sources"):
                 members = columns[side][0].as_py()
-                counts = np.array([[c[m["source"]] for m in members] for c in uses], np.int64)
+                counts = np.array([[c.get(m["source"], 0) for m in members] for c in uses], np.int64)
                 sides.append((members, counts, shares(counts + SMOOTHING, np.array([m["total"] for m in members]) + SMOOTHING * n_terms)))
             (left, counts, p), (right, _, q) = sides
             found = [(a["source"], "pair", b["source"], int(value)) for i, a in enumerate(left)

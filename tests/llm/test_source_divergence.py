@@ -40,8 +40,9 @@ def test_matches_a_plain_count(spark, monkeypatch):
             for i in range(400)]
     rows += [("de", "a", body) for body in odd_texts()] + rows[:20] + [("rare", "a", "one"), ("rare", "b", None), ("lone", None, "two")]
     monkeypatch.setattr(sd, "BLOCK", 2)
-    monkeypatch.setattr(sd, "SPILL_ENTRIES", 10)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     got = [tuple(r) for r in sd.source_divergence(documents(spark, rows), 30, 3).collect()]
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(got) == len(set(got)) and set(got) == plain_divergence(rows, 30, 3)
     assert ("rare", "a", "pair", "b", 0, 1) in got
 
