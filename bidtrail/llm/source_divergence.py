@@ -27,6 +27,8 @@ SMOOTHING = 5
 TOP_TERMS = 50
 #: Sources are compared in blocks of so many, which bounds the memory of a task.
 BLOCK = 256
+#: Parts that the terms of each language are compared in.
+PARTS = 64
 
 #: Letters as they count: A-Z in lower case, other ASCII characters are gaps, all else is kept.
 _LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
@@ -145,7 +147,10 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
                           .withColumn("block", F.floor(number / BLOCK).cast("int"))
                           .groupBy("lang", "block").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources")))
     pairs = sources.toDF("lang", "own", "own_sources").join(sources.toDF("lang", "other", "other_sources"), "lang")
-    added = stripes.join(pairs.join(languages, "lang"), "lang").select(
+    # The terms of a language are spread over several parts, as one language may hold most of them.
+    part = F.pmod(F.xxhash64("term"), F.lit(PARTS)).cast("int").alias("part")
+    sides = pairs.join(languages, "lang").select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    added = stripes.select("*", part).join(sides, ["lang", "part"]).select(
         "lang", "own", "other", "term", "uses", "own_sources", "other_sources", "n_terms", "lang_total").mapInArrow(
         _diverge, "lang string, source string, part string, item string, value long")
     # Every pair starts at 0, so that languages without frequent terms have theirs too.
