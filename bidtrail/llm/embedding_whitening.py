@@ -10,6 +10,7 @@ MINRES solves the projected correction equation that extends the subspace.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -74,17 +75,22 @@ def _centred(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     return (x - whole) - rest / n
 
 
-def _summed(blocks: DataFrame, shape: tuple[int, ...], kind: str,
+def _summed(blocks: DataFrame, shape: tuple[int, ...], kind: type,
             partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """The sum over all tasks of an array that each one makes from its blocks."""
+    """The sum over all tasks of an array that each one makes from its blocks, added up in two levels."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"cell": np.arange(np.prod(shape), dtype=np.int32), "value": partial(batches).ravel()})
+    def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"part": [partial(batches).astype(kind).tobytes()]})
+
+    def total(parts: list[bytes]) -> np.ndarray:
+        return sum((np.frombuffer(part, kind) for part in parts), np.zeros(int(np.prod(shape)), kind))
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"part": [total([p for batch in batches for p in batch.column(0).to_pylist()]).tobytes()]})
 
-    out = np.zeros(int(np.prod(shape)), np.int64 if kind == "long" else float)
-    for cell, value in blocks.mapInArrow(run, f"cell int, value {kind}").groupBy("cell").agg(F.sum("value")).collect():
-        out[cell] = value
-    return out.reshape(shape)
+    middle = isqrt(blocks.rdd.getNumPartitions())
+    parts = blocks.mapInArrow(one, "part binary").repartition(max(middle, 1)).mapInArrow(some, "part binary").collect()
+    return total([row.part for row in parts]).reshape(shape)
 
 
 def _orthonormal(new: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -162,7 +168,7 @@ def fit(df: DataFrame, vector: str = "embedding", components: int = COMPONENTS)
     d = usual["size"]
     blocks = cut_lineage(x.where(F.size("x") == d).distinct().mapInArrow(_pack, "n long, block binary"))
     n = blocks.agg(F.sum("n")).first()[0]
-    sums = _summed(blocks, (d,), "long", lambda batches: sum((x.sum(0) for x in _unpack(batches, d)), np.zeros(d, np.int64)))
+    sums = _summed(blocks, (d,), np.int64, lambda batches: sum((x.sum(0) for x in _unpack(batches, d)), np.zeros(d, np.int64)))
 
     def product(vectors: np.ndarray) -> np.ndarray:
         def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -171,9 +177,9 @@ def fit(df: DataFrame, vector: str = "embedding", components: int = COMPONENTS)
                 rows = _centred(x, n, sums)
                 total += rows.T @ (rows @ vectors)
             return total
-        return _summed(blocks, vectors.shape, "double", partial) / n
+        return _summed(blocks, vectors.shape, float, partial) / n
 
-    trace = _summed(blocks, (1,), "double", lambda batches: np.array(
+    trace = _summed(blocks, (1,), float, lambda batches: np.array(
         [sum((_centred(x, n, sums) ** 2).sum() for x in _unpack(batches, d))], float))[0] / n
     if not trace:
         return Whitening(n, sums, np.zeros((d, 0)), np.zeros(0), 0.0, 0.0)
