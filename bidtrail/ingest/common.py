@@ -10,48 +10,39 @@ from pyspark.sql import types as T
 
 from bidtrail.sources.logs import family_lines
 
-CORRUPT = "_corrupt"
-
-
 def text_fields(*names: str) -> list[T.StructField]:
     return [T.StructField(n, T.StringType()) for n in names]
 
 
 def json_schema(*fields: T.StructField) -> T.StructType:
-    """A fixed JSON schema with a column that receives unparsable records."""
-    return T.StructType([*fields, T.StructField(CORRUPT, T.StringType())])
+    return T.StructType(list(fields))
 
 
-def parse_json(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` that keeps malformed records in ``_corrupt`` instead of failing."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def with_json_objects(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
+    """Add the array ``name`` of the comma-separated JSON objects in ``text``, parsed exactly once per row.
 
-
-def with_json(df: DataFrame, text: Column, schema: T.StructType, name: str = "j") -> DataFrame:
-    """Add the parsed JSON struct ``name``, evaluated exactly once per row.
+    In brackets they are one JSON array, so text after an object, a cut-off end
+    and objects joined without a comma break the syntax and give null, while a
+    field of an unexpected type becomes null without costing the line.
 
     The parse is produced by a one-element ``explode`` (a Generate node).
     Catalyst pushes filters through projections by inlining their
     expressions, which would parse the line again for every filter on a
-    parsed field; it cannot push them below a generator, so however the
-    typed columns are filtered later, each line is parsed once.
+    parsed field; it cannot push them below a generator.  Nothing but the parse
+    may stand in the generator, as each use of it there would be a parse too.
     """
-    # In brackets, a second object or text after the first one breaks the syntax or makes a second element.  Values
-    # are read as text here, so a field of an unexpected type becomes null without costing the line.
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    checked = parse_json(text, schema).withField(CORRUPT, F.when(F.coalesce(F.size(objects) != 1, F.lit(True)), text))
-    return df.select("*", F.explode(F.array(checked)).alias(name))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
-def json_invalid(parsed: Column, text: Column) -> Column:
-    """True unless ``text`` is one complete JSON object.
+def with_json(df: DataFrame, text: Column, schema: T.StructType, name: str = "j") -> DataFrame:
+    """Add the parsed JSON struct ``name``; null unless ``text`` is a single object."""
+    return with_json_objects(df, text, schema, name).withColumn(name, F.when(F.size(name) == 1, F.get(name, F.lit(0))))
 
-    A cut-off or fragmentary line fails to parse (``_corrupt`` is set or the
-    struct is null); the closing-brace test also rejects a record whose end
-    was lost after a complete nested object.
-    """
-    return (parsed.isNull() | parsed[CORRUPT].isNotNull()
-            | ~F.rtrim(text).endswith("}") | ~F.ltrim(text).startswith("{"))
+
+def json_invalid(parsed: Column, text: Column) -> Column:
+    """True unless ``text``, parsed by :func:`with_json`, is one complete JSON object."""
+    return parsed.isNull() | ~F.rtrim(text).endswith("}") | ~F.ltrim(text).startswith("{")
 
 
 def select_family(lines: DataFrame, family: str) -> DataFrame:

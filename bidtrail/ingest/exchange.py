@@ -6,50 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.columns import auction_key, impression_key, money, strict_bool
-from bidtrail.ingest.common import (finish, json_invalid, json_schema, parse_json, part, select_family,
-                                    text_fields, with_json)
+from bidtrail.ingest.common import (finish, json_invalid, json_schema, part, select_family, text_fields, with_json,
+                                    with_json_objects)
 
 # Text fields of an exchange bid request.
 REQUEST_FIELDS = ["an_user_id", "ext_user_id", "ext_auction_id", "width", "height", "ad_format",
                   "ext_pub_code", "ext_site_code", "ext_placement_code", "ip_address",
                   "user_agent", "page_url"]
 
-REQUEST_SCHEMA = json_schema(*text_fields(*REQUEST_FIELDS))
-ERROR_SCHEMA = json_schema(*text_fields("request_error_id"))
+REQUEST_SCHEMA = json_schema(*text_fields(*REQUEST_FIELDS, "request_error_id"))
 RESPONSE_SCHEMA = json_schema(*text_fields("no_bid", "bid", "request_error", "request_error_id"))
 
 # A request that failed with error 5 is logged as that error object, a comma
 # and then the request object.
 SKIPPED_ERROR_ID = "5"
-LEADING_OBJECT = r"(?s)^(\{[^{}]*\})\s*,\s*(\{.*)$"
 
 
 def ingest_exchange_requests(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Request id and the twelve text fields, skipping a leading error-5 object."""
+    """Request id and the twelve text fields of the first object that isn't a leading error 5."""
     df = select_family(lines, "exchange_requests")
     at = F.instr("line", ", {")
     staged = df.select(
         "line", "source_file",
         F.when(at > 0, F.substring_index("line", ", {", 1)).alias("request_id"),
-        F.when(at > 0, F.concat(F.lit("{"), F.expr("substr(line, instr(line, ', {') + 3)")))
-        .alias("payload"))
-    payload = F.col("payload")
-    lead = F.regexp_extract(payload, LEADING_OBJECT, 1)
-    rest = F.regexp_extract(payload, LEADING_OBJECT, 2)
-    lead_is_error = (lead != "") & (parse_json(lead, ERROR_SCHEMA)["request_error_id"] == SKIPPED_ERROR_ID)
-    # The pattern only knows flat objects; one that nests others is told apart by parsing both.
-    both = F.when(payload.contains("request_error_id"),
-                  F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>"))
-    second = F.when((F.size(both) == 2) & (F.get(both, 0)["request_error_id"] == SKIPPED_ERROR_ID),
-                    F.to_json(F.get(both, 1)))
-    staged = staged.select("line", "source_file", "request_id",
-                           F.when(second.isNotNull(), second).when(lead_is_error, rest).when(lead != "", lead).otherwise(payload).alias("used"))
-    staged = with_json(staged, F.col("used"), REQUEST_SCHEMA)
+        F.when(at > 0, F.expr("substr(line, instr(line, ', {') + 2)")).alias("payload"))
+    staged = with_json_objects(staged, F.col("payload"), REQUEST_SCHEMA, "objects")
+    skipped = (F.size("objects") > 1) & (F.get("objects", F.lit(0))["request_error_id"] == SKIPPED_ERROR_ID)
+    staged = staged.withColumn("j", F.get("objects", F.when(skipped, 1).otherwise(0)))
     j = F.col("j")
     columns = [("request_id", F.col("request_id"))] + [(name, j[name]) for name in REQUEST_FIELDS]
     rejects = [
         (F.col("request_id").isNull(), "no ', {' separator"),
-        (json_invalid(j, F.col("used")), "invalid json"),
+        (json_invalid(j, F.col("payload")), "invalid json"),
     ]
     return finish(staged, columns, rejects, strict)
 

@@ -86,17 +86,17 @@ def campaign_adverts(campaigns: DataFrame) -> DataFrame:
 
 
 def assign_campaigns(responses: DataFrame, campaigns: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per response shape and campaign it bids for, with its number of response rows.
+    """One row per ``keys`` and campaign that responses name adverts of, with the number of these responses.
 
     A response naming two adverts of one campaign counts once for it; two
-    identical response lines count twice.  Responses are grouped by ``keys +
-    advert_ids`` with a row count, exploded by advert and joined to the map.
+    identical response lines count twice.  Responses meet campaigns through
+    their adverts, and of the adverts that a response and a campaign share only
+    the smallest makes a row, so no pair has to be told apart afterwards.
+    Responses that already lie together by some of ``keys`` are not shuffled.
     """
-    shaped = responses.groupBy(*keys, "advert_ids").agg(F.count(F.lit(1)).alias("rows"))
-    exploded = shaped.select(*keys, "advert_ids", "rows",
-                             F.explode(F.array_distinct("advert_ids")).alias("advert_id"))
-    joined = exploded.join(campaign_adverts(campaigns), on="advert_id", how="inner")
-    return (joined.groupBy("campaign_id", *keys, "advert_ids")
-            .agg(F.max("rows").alias("rows"))
-            .drop("advert_ids")
-            .groupBy("campaign_id", *keys).agg(F.sum("rows").alias("rows")))
+    listed = campaigns.select("campaign_id", F.col("advert_ids").alias("_listed"),
+                              F.explode(F.array_distinct("advert_ids")).alias("_advert"))
+    named = responses.select(*keys, "advert_ids", F.explode(F.array_distinct("advert_ids")).alias("_advert"))
+    return (named.join(listed, "_advert")
+            .where(F.col("_advert") == F.array_min(F.array_intersect("advert_ids", "_listed")))
+            .groupBy("campaign_id", *keys).agg(F.count(F.lit(1)).alias("rows")))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from bidtrail.functions.columns import percent
 from bidtrail.ingest.common import good_rows
-from bidtrail.operators.aggregates import concat_sorted
 from bidtrail.operators.filters import bids_for_adverts, time_window
 from bidtrail.operators.joins import anti_join_ids, assign_campaigns, listed_ids, semi_join_mentions
 from bidtrail.sinks import write_lines, write_report
@@ -30,36 +29,30 @@ def campaign_reconciliation(responses: DataFrame, notifications: DataFrame, camp
     ``100*(resp-notif)/resp`` half-up to 2 places and ``iids`` lists the
     distinct unnotified ids.  Every campaign gets a row, idle ones with zeros.
 
-    Plan: one scan per log, the campaign map joined by advert id (small, so
-    Spark broadcasts it), one shuffle on impression id for the notification
-    match and one small aggregation per campaign.
+    Plan: one scan per log and one shuffle of each by impression id; campaigns
+    are assigned and ids made distinct where the rows then lie, and one small
+    aggregation per campaign ends it.
     """
     resp = (good_rows(responses).where(time_window("log_time", start, end))
             .select("impression_id", "advert_ids"))
     notified = (good_rows(notifications).where(time_window("log_time", start, end))
                 .select("impression_id").distinct().withColumn("_notified", F.lit(True)))
-    assigned = assign_campaigns(resp, campaigns, ["impression_id"])
-    matched = assigned.join(notified, on="impression_id", how="left")
-    is_matched = F.coalesce(F.col("_notified"), F.lit(False))
-    per_campaign = matched.groupBy("campaign_id").agg(
+    matched = resp.join(notified, on="impression_id", how="left").withColumn("_notified", F.coalesce("_notified", F.lit(False)))
+    assigned = assign_campaigns(matched, campaigns, ["impression_id", "_notified"])
+    idle = campaigns.select("campaign_id", F.lit(0).cast("long").alias("rows"))
+    missing = ~F.col("_notified")
+    report = assigned.unionByName(idle, allowMissingColumns=True).groupBy("campaign_id").agg(
         F.sum("rows").alias("resp"),
-        F.count_distinct(F.when(is_matched, F.col("impression_id"))).alias("notif"),
-        F.sum(F.when(~is_matched, F.col("rows")).otherwise(0)).alias("delta"),
-        concat_sorted(F.when(~is_matched, F.col("impression_id"))).alias("iids"))
-    report = campaigns.select("campaign_id").join(per_campaign, on="campaign_id", how="left")
-    return report.select(
-        "campaign_id",
-        F.coalesce("resp", F.lit(0)).cast("bigint").alias("resp"),
-        F.coalesce("notif", F.lit(0)).cast("bigint").alias("notif"),
-        F.coalesce("delta", F.lit(0)).cast("bigint").alias("delta"),
-        percent(F.coalesce("resp", F.lit(0)) - F.coalesce("notif", F.lit(0)),
-                F.coalesce("resp", F.lit(0))).alias("perc"),
-        F.coalesce("iids", F.lit("")).alias("iids"))
+        F.count_if(F.col("_notified")).alias("notif"),
+        F.sum(F.when(missing, F.col("rows")).otherwise(0)).alias("delta"),
+        F.array_join(F.array_sort(F.collect_list(F.when(missing, F.col("impression_id")))), ",").alias("iids"))
+    return report.select("campaign_id", "resp", "notif", "delta", percent(F.col("resp") - F.col("notif"), F.col("resp")).alias("perc"),
+                         "iids")
 
 
 def write_campaign_reconciliation(report: DataFrame, path: str) -> None:
     """Tab-separated report with a header."""
-    write_report(report.coalesce(1), path, sep="\t")
+    write_report(report, path, sep="\t")
 
 
 def run_campaign_reconciliation(spark: SparkSession, root: str) -> DataFrame:
