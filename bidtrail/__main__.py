@@ -13,12 +13,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from bidtrail.plans import (audience, auctions, deals, ingestion, inventory, landing, logs, reconciliation,
-                            traffic)
+from bidtrail.plans import (audience, auctions, bidding, deals, delivery, ingestion, inventory, landing, logs,
+                            reconciliation, reports, slot_yield, traffic)
 from bidtrail.sinks import write_report
 from bidtrail.streaming import jobs as streaming
 
-MODULES = [reconciliation, auctions, deals, traffic, inventory, audience, logs, landing, ingestion, streaming]
+MODULES = [reconciliation, auctions, deals, traffic, inventory, audience, logs, landing, ingestion, bidding, delivery,
+           slot_yield, reports, streaming]
 
 
 def analyses() -> dict:

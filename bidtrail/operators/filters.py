@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,23 @@ def time_window(col: Column | str, start: str | _dt.datetime | None = None,
     return lower & (c < utc(end))
 
 
-def filter_time(df: DataFrame, col: str, start, end=None, closed: str = "neither") -> DataFrame:
-    return df.where(time_window(col, start, end, closed))
+def filter_time(df: DataFrame, col: str, start, end=None, closed: str = "neither", late_days: int | None = None) -> DataFrame:
+    """Rows inside a time window.
+
+    With ``late_days``, only logs from the day before the window's start to so
+    many days after its end are read, which a table partitioned by ``log_date``
+    answers by listing no other dates.  Lines that came even later are missed.
+    """
+    rows = df.where(time_window(col, start, end, closed))
+    if late_days is None:
+        return rows
+    rows = rows.where(F.col("log_date") >= _utc_date(start) - _dt.timedelta(days=1))
+    return rows if end is None or closed == "after" else rows.where(F.col("log_date") <= _utc_date(end) + _dt.timedelta(days=late_days))
+
+
+def _utc_date(value: str | _dt.datetime) -> _dt.date:
+    value = _dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    return (value if value.tzinfo is None else value.astimezone(_dt.timezone.utc)).date()
 
 
 def contains_all(text: Column | str, terms: Sequence[str]) -> Column:
@@ -39,9 +56,32 @@ def contains_all(text: Column | str, terms: Sequence[str]) -> Column:
     return cond
 
 
+#: Longer lists of terms are searched for all at once.
+FEW_TERMS = 8
+
+
+def _search_tree(terms: Sequence[str]) -> str:
+    """A regular expression that finds any of the sorted terms, branching where they differ.
+
+    Terms that begin with another one are left out, as that one is found first.
+    """
+    shared = os.path.commonprefix([terms[0], terms[-1]])
+    literal = "".join(c if c.isalnum() or ord(c) > 127 else "\\" + c for c in shared)
+    if terms[0] == shared:
+        return literal
+    branches = [_search_tree([t[len(shared):] for t in group]) for _, group in groupby(terms, key=lambda t: t[len(shared)])]
+    return literal + (branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})")
+
+
 def contains_any(text: Column | str, terms: Sequence[str]) -> Column:
-    """Literal, case-sensitive test that the text holds at least one term."""
+    """Literal, case-sensitive test that the text holds at least one term.
+
+    Long lists are compiled into one search tree, so that thousands of terms
+    cost one pass over each text.
+    """
     c = col_or_name(text)
+    if len(terms) > FEW_TERMS:
+        return c.rlike(_search_tree(sorted(terms)))
     cond = F.lit(False)
     for t in terms:
         cond = cond | c.contains(t)

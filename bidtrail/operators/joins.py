@@ -47,36 +47,50 @@ def _windows(run, n: int):
             .otherwise(F.array().cast("array<string>")))
 
 
+#: Ids are looked up in texts by pieces of so many characters, shorter ids by all of theirs.
+PIECE_LENGTH = 8
+
+
+def _key_pieces(ids: DataFrame) -> DataFrame:
+    """``(id, piece)``: of each id the piece that the fewest ids share, the last one of these.
+
+    Exported ids begin alike, and so do the ids in the logs; their rare pieces
+    lead to few lines that don't mention them.
+    """
+    length = F.least(F.length("id"), F.lit(PIECE_LENGTH))
+    pieces = ids.select("id", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.length("id") - length + 1), lambda i: F.substring("id", i, length))).alias("at", "piece"))
+    shared = pieces.groupBy("piece").agg(F.count_distinct("id").alias("ids"))
+    return pieces.join(shared, "piece").groupBy("id").agg(F.min_by("piece", F.struct("ids", -F.col("at"))).alias("piece"))
+
+
 def semi_join_mentions(lines: DataFrame, ids: DataFrame, text_col: str = "line",
                        id_col: str = "id") -> DataFrame:
     """Rows whose text contains any id as a literal substring (a theta semi join).
 
-    Instead of comparing every line with every id, the join is turned into an
-    equi join: an id can only occur inside a maximal run of the characters that
-    ids are made of, so each row yields the windows of each id length inside
-    those runs, tagged with a row id, and the windows are joined to the ids on
-    equality.  Only ``(row id, window)`` pairs are matched, and one semi join by
-    row id brings back the matching rows, each once; repeated input rows stay
-    repeated.  Work grows
-    with text size times the number of distinct id lengths, not with the
-    number of ids.
-
-    The character set and the set of id lengths are tiny (bounded by the
-    alphabet and the longest id) and are the only values brought to the driver.
+    Instead of comparing every line with every id, each id is looked up by one
+    short piece of it: texts give their pieces with a hash of the text, and an
+    equi join finds the ids that a text may mention.  A semi join by that hash
+    then tests these ids in full, so each matching row comes back once and
+    repeated rows stay repeated.  Work grows with text size, not with the number
+    of ids or their lengths.
+
+    An id can only occur inside a run of the characters that ids are made of,
+    so pieces are only taken there.  These characters and the few piece lengths
+    are the only values brought to the driver.
     """
     id_set = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull() & (F.col("id") != "")) \
         .distinct()
     chars = sorted(r[0] for r in id_set.select(F.explode(F.split("id", "")).alias("c")).distinct().collect())
-    lengths = sorted(r[0] for r in id_set.select(F.length("id").alias("n")).distinct().collect())
+    lengths = sorted(r[0] for r in id_set.select(F.least(F.length("id"), F.lit(PIECE_LENGTH)).alias("n")).distinct().collect())
     if not lengths:
         return lines.where(F.lit(False))
-    run_pattern = _char_class(chars)
-    rows = lines.withColumn("_row", F.monotonically_increasing_id())
-    runs = rows.select("_row", F.explode(F.regexp_extract_all(text_col, F.lit(run_pattern), 0)).alias("_run"))
-    windows = F.flatten(F.array(*[_windows(F.col("_run"), n) for n in lengths]))
-    candidates = runs.select("_row", F.explode(windows).alias("id"))
-    matched = candidates.join(id_set, on="id", how="left_semi").select("_row").distinct()
-    return rows.join(matched, "_row", "left_semi").drop("_row")
+    runs = lines.select(F.xxhash64(text_col).alias("text"),
+                        F.explode(F.regexp_extract_all(text_col, F.lit(_char_class(chars)), 0)).alias("run")).where(
+        F.length("run") >= lengths[0])
+    pieces = runs.select("text", F.explode(F.array_distinct(F.flatten(F.array(*[_windows(F.col("run"), n) for n in lengths])))).alias("piece"))
+    possible = pieces.join(_key_pieces(id_set), "piece").select("text", "id").distinct()
+    return lines.join(possible, (F.xxhash64(lines[text_col]) == possible["text"]) & lines[text_col].contains(possible["id"]), "left_semi")
 
 
 def campaign_adverts(campaigns: DataFrame) -> DataFrame:

@@ -107,12 +107,26 @@ def _members(item):
 
 def _nesting(line: Column) -> Column:
     """How deep the braces of a JSON text nest, those inside strings aside."""
-    braces = F.regexp_extract_all(F.regexp_replace(line, r'"(?:[^"\\\\]|\\\\.)*+"', ""), F.lit("[{}]"), 0)
+    braces = F.regexp_extract_all(F.regexp_replace(line, r'"(?:[^"\\]|\\.)*+"', ""), F.lit("[{}]"), 0)
     return F.aggregate(braces, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), lambda seen, brace: F.struct(
         (seen.now + F.when(brace == "{", 1).otherwise(-1)).alias("now"),
         F.greatest(seen.most, seen.now + F.when(brace == "{", 1).otherwise(0)).alias("most")), lambda seen: seen.most)
 
 
+def _parsed_leniently(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``text`` as a VARIANT; an object that repeats a key keeps its last value instead of being refused.
+
+    Spark reads this setting when the expression is made, so it is set for that moment only.
+    """
+    settings, key = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = settings.get(key)
+    settings.set(key, "true")
+    try:
+        return df.withColumn(name, F.try_parse_json(text))
+    finally:
+        settings.set(key, before)
+
+
 def json_field_inventory(lines: DataFrame, families=JSON_FAMILIES) -> DataFrame:
     """Every key path of the JSON families and the number of lines carrying it.
 
@@ -130,8 +144,8 @@ def json_field_inventory(lines: DataFrame, families=JSON_FAMILIES) -> DataFrame:
         .where(F.col("family").isin(list(families)))
     valid = rows.where(F.ltrim("line").startswith("{") & F.rtrim("line").endswith("}")
                        & F.json_object_keys("line").isNotNull())
-    state = valid.select("family", "weight",
-                         F.array(F.struct(F.lit("").alias("path"), F.try_parse_json("line").alias("v"))).alias("frontier"),
+    state = _parsed_leniently(valid, "line", "v").select(
+                         "family", "weight", F.array(F.struct(F.lit("").alias("path"), "v")).alias("frontier"),
                          F.array().cast("array<string>").alias("paths"))
     depth = valid.agg(F.max(_nesting(F.col("line")))).first()[0] or 0
     for _ in range(depth):

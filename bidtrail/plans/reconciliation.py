@@ -101,9 +101,9 @@ def campaign_extract(notifications: DataFrame, adverts: Sequence[int], start, en
 
 
 def write_campaign_extract(extract: DataFrame, folder: str) -> None:
-    """The lines under ``<folder>/lines`` and the distinct ids under ``<folder>/impression_ids``."""
+    """The lines under ``<folder>/lines`` and the distinct ids under ``<folder>/ids``."""
     write_lines(extract, f"{folder}/lines", col="line")
-    write_lines(extract.select("impression_id").distinct(), f"{folder}/impression_ids", col="impression_id")
+    write_lines(extract.select("impression_id").distinct(), f"{folder}/ids", col="impression_id")
 
 
 def run_campaign_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def one_line(text: Column) -> Column:
+    """The text with its line breaks written as ``\\n`` and ``\\r``, so that a record stays one line."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
+
+
 def write_lines(df: DataFrame, path: str, col: str | None = None, mode: str = "overwrite") -> None:
     """One text line per row: the given column, or the row's columns joined by tabs."""
     text = F.col(col) if col else F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns])
-    df.select(text.alias("value")).write.mode(mode).text(path)
+    df.select(one_line(text).alias("value")).write.mode(mode).text(path)
 
 
 def write_report(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
@@ -47,7 +52,7 @@ def write_by_key(df: DataFrame, path: str, key: str | Sequence[str], col: str |
     keys = [key] if isinstance(key, str) else list(key)
     value_cols = [c for c in df.columns if c not in keys]
     text = F.col(col) if col else F.concat_ws("\t", *[F.col(c).cast("string") for c in value_cols])
-    out = df.select(*keys, text.alias("value")).hint("rebalance", *map(F.col, keys))
+    out = df.select(*keys, one_line(text).alias("value")).hint("rebalance", *map(F.col, keys))
     out.write.mode(mode).partitionBy(*keys).text(path)
 
 
@@ -60,6 +65,6 @@ def write_grouped(df: DataFrame, path: str, key: str, items: Sequence[str], sep:
     large share of all rows is split over several tasks and files.
     """
     text = F.concat_ws(sep, F.col(key).cast("string"), *[F.col(c).cast("string") for c in items])
-    (df.select(F.col(key), *[F.col(c) for c in items], text.alias("value"))
+    (df.select(F.col(key), *[F.col(c) for c in items], one_line(text).alias("value"))
      .repartitionByRange(key, *items).sortWithinPartitions(key, *items)
      .select("value").write.mode(mode).text(path))

@@ -56,6 +56,12 @@ def test_deep_json_lists_every_path(spark):
     assert paths == {".".join("a" * n) for n in range(1, 21)}
 
 
+def test_json_paths_after_quoted_braces_and_repeated_keys(spark):
+    lines = [r'{"a":"x\"}}}}}\" y","b":{"c":{"d":{"e":1}}}}', '{"a":1,"a":{"b":2}}']
+    paths = {r.path: r.lines for r in json_field_inventory(log_rows(spark, "openrtb_requests", lines)).collect()}
+    assert paths == {"a": 2, "a.b": 1, "b": 1, "b.c": 1, "b.c.d": 1, "b.c.d.e": 1}
+
+
 @pytest.mark.parametrize("files", [1, 100])
 def test_late_notification_counts_once_the_input_is_complete(spark, scratch, files):
     lines = [("opt_responses", opt_response(1, [1], "2026-03-01 10:00:00,000")),

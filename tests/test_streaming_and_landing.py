@@ -1,3 +1,5 @@
+import datetime as dt
+import pathlib
 import random
 
 from pyspark.sql import functions as F
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import log_rows
 from helpers import campaigns, notifications, opt_notification, opt_response, responses
 
-from bidtrail.plans.landing import land_logs, landed_tables
+from bidtrail.plans.landing import land_logs, landed_tables, update_landing
 from bidtrail.sources.folder import LogFolder
 from bidtrail.streaming.jobs import (ingested_notifications, notification_wait, stream_ingest_notifications,
                                      streamed_campaign_reconciliation, streamed_unnotified_bids, wait_decisions)
@@ -136,6 +138,23 @@ def test_corrected_file_leaves_no_stale_rows(spark, scratch):
     assert [(r.line, str(r.log_date)) for r in rejected] == [("bad line", "2026-03-05")]
 
 
+def test_partly_landed_table_is_completed_and_late_files_renew_their_dates_only(spark, scratch):
+    root, target = f"{scratch}/tables", f"{scratch}/landed"
+    table = f"{root}/optimiser_log.parquet"
+    log_rows(spark, "opt_responses", [opt_response(1, [1])]).union(
+        log_rows(spark, "opt_responses", [opt_response(2, [1])], date="2026-03-05")).write.parquet(table)
+    land_logs(LogFolder(spark, root), target, dates=["2026-03-04"], families=["opt_responses"])
+    ids = lambda: sorted(r.impression_id for r in landed_tables(LogFolder(spark, root), target, ["opt_responses"])["opt_responses"].collect())
+    assert ids() == ["1", "2"]
+    files = lambda day: sorted(p.name for p in pathlib.Path(target, "opt_responses", f"log_date={day}").glob("*.parquet"))
+    before = files("2026-03-04"), files("2026-03-05")
+    log_rows(spark, "opt_responses", [opt_response(3, [1])], date="2026-03-05", instance=1).write.mode("append").parquet(table)
+    assert ids() == ["1", "2", "3"]
+    assert files("2026-03-04") == before[0] and files("2026-03-05") != before[1]
+    assert sorted(tuple(r)[1:] for r in update_landing(LogFolder(spark, root), target, ["opt_responses"]).collect()) == [
+        (dt.date(2026, 3, 4), 1, 0), (dt.date(2026, 3, 5), 2, 0)]
+
+
 def test_landed_tables_hold_what_ingestion_gives(spark, scratch):
     root = f"{scratch}/tables"
     log_rows(spark, "opt_responses", [opt_response(i, [i, 7]) for i in range(5)] + ["bad line"]).write.parquet(
