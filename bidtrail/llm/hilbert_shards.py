@@ -1,7 +1,7 @@
 """Sharding along a Hilbert curve over several metadata columns.
 
 Each column is quantised to ``2**BITS`` cells by its own quantiles, in the
-column's order.  Rows sorted by the position of their cell on the Hilbert curve
+column's order; texts by the quantiles of their different values.  Rows sorted by the position of their cell on the Hilbert curve
 are cut into runs of equal row counts.  Neighbours on the curve are close in
 every column, so each shard spans a small range of all of them, and a filter on
 any of them can skip most files by their minima and maxima.
@@ -52,29 +52,36 @@ def hilbert_index(point: Sequence[int], bits: int = BITS) -> int:
     return sum(((v >> b) & 1) << (b * len(x) + len(x) - 1 - i) for b in range(bits) for i, v in enumerate(x))
 
 
-def _order_value(df: DataFrame, name: str) -> Column:
-    """A number that sorts like the column; texts count by their first seven bytes, null comes first."""
-    kind = dict(df.dtypes)[name]
-    if kind == "string":
-        value = F.conv(F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
-    else:
-        value = F.col(name).cast("double")
-    return F.coalesce(value, F.lit(float("-inf")))
+def _text_cuts(df: DataFrame, name: str, cells: int) -> list[str]:
+    """Quantiles of the column's different texts, compared in full: where Spark's own range partitions of them begin."""
+    parts = df.select(name).where(F.col(name).isNotNull()).distinct().repartitionByRange(cells, name)
+    starts = sorted(r[0] for r in parts.groupBy(F.spark_partition_id()).agg(F.min(name)).select(f"min({name})").collect())
+    return [starts[i * len(starts) // cells] for i in range(1, cells)] if len(starts) > cells else starts[1:]
 
 
-def _cell(value: Column, cuts: Sequence[float]) -> Column:
-    return F.size(F.filter(number_array(cuts, "double"), lambda cut: cut < value))
+def _cells(df: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
+    """The cell of each column, from 0; null is in the first."""
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    steps = [i / 2**bits for i in range(1, 2**bits)]
+    values = {name: F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))) for name in dimensions if name not in texts}
+    quantiles = df.agg(*(F.percentile_approx(v, steps, 10_000).alias(n) for n, v in values.items())).first() if values else {}
+    out = []
+    for name in dimensions:
+        if name in texts:
+            cuts = _text_cuts(df, name, 2**bits)
+            cell = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(name))) if cuts else F.lit(0)
+        else:
+            cuts = sorted(set(quantiles[name] or ()))
+            cell = F.size(F.filter(number_array(cuts, "double"), lambda cut: cut < values[name])) if cuts else F.lit(0)
+        out.append(cell)
+    return out
 
 
 def curve_position(df: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> Column:
-    """The Hilbert index of each row's cell; quantiles are computed in one pass over ``df``."""
-    steps = [i / 2**bits for i in range(1, 2**bits)]
-    values = [_order_value(df, name) for name in dimensions]
-    cuts = df.agg(*(F.percentile_approx(v, steps, 10_000) for v in values)).first()
-    cells = [_cell(v, sorted(set(c))) if c else F.lit(0) for v, c in zip(values, cuts)]
+    """The Hilbert index of each row's cell."""
     curve = number_array([hilbert_index(p, bits) for p in product(range(2**bits), repeat=len(dimensions))], "int")
     flat = F.lit(0)
-    for cell in cells:
+    for cell in _cells(df, dimensions, bits):
         flat = flat * 2**bits + cell
     return F.element_at(curve, flat + 1)
 
@@ -112,6 +119,11 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], key: str, n_shards:
         "__rank", "__id")
 
 
+def write_shards(df: DataFrame, dimensions: Sequence[str], key: str, path: str, n_shards: int = N_SHARDS) -> None:
+    """Write whole rows as Parquet into a new folder ``path``, each shard in a folder ``shard=...`` of its own, in order of ``slot``."""
+    hilbert_shards(df, dimensions, key, n_shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def run_hilbert_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document, laid out by language, source and length."""
     docs = read_table(spark, root, "documents").select(

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from bidtrail.llm.common import append_columns, read_table
 
-#: The dictionaries are learned from at most this many texts of a language, and so many characters of each.
+#: The dictionaries are learned from at most this many texts of a language.
 SAMPLE_TEXTS = 64
-SAMPLE_CHARS = 2_000
+#: Of a longer text they hold so many pieces of so many characters, spread evenly from its start to its end.
+PIECES = 10
+PIECE_CHARS = 200
 LEVEL = 6
 #: A prediction is rejected if the second-best result is larger by less than this share.
 MIN_MARGIN = 0.01
@@ -41,9 +43,12 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = [r.doc_id for r in known.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= SAMPLE_TEXTS).select("doc_id").collect()]
+    spare = F.length("text") - PIECE_CHARS
+    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(
+        "text", (spare * i / (PIECES - 1)).cast("int") + 1, F.lit(PIECE_CHARS))), " ")
     content: dict[str, list[bytes]] = {}
     for row in sorted(known.where(F.col("doc_id").isin(chosen)).select(
-            "lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS)).collect()):
+            "lang", "doc_id", F.when(F.length("text") > PIECES * PIECE_CHARS, spread).otherwise(F.col("text"))).collect()):
         content.setdefault(row[0], []).append(normalise(row[2]))
     return {lang: b" ".join(texts) for lang, texts in content.items()}
 

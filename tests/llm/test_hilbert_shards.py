@@ -37,6 +37,21 @@ def test_shards_are_narrow_in_every_column(spark):
     assert mean[0] < 450 and mean[1] < 4
 
 
+def test_written_shards_hold_whole_rows_and_few_addresses(spark, scratch):
+    docs = rows(spark, 2000).select("doc_id", "size", F.concat(F.lit("https://www.site-"), F.col("doc_id") % 16, F.lit(".example/")).alias("source"),
+                                    F.repeat(F.lit("text "), 3).alias("text"))
+    hs.write_shards(docs, ["source", "size"], "doc_id", f"{scratch}/shards", 16)
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert sorted(written.select(docs.columns).collect()) == sorted(docs.collect())
+    assert written.groupBy("shard").agg(F.countDistinct("source").alias("n")).agg(F.avg("n")).first()[0] <= 6
+
+
+def test_repeated_rows_and_keys_all_stay(spark):
+    twice = rows(spark, 100).union(rows(spark, 100))
+    got = hs.hilbert_shards(twice, ["source", "size"], "doc_id", 7)
+    assert got.count() == 200 == got.select("shard", "slot").distinct().count()
+
+
 def test_query(spark, data_dir):
     df = hs.run_hilbert_shards(spark, f"{data_dir}/sf0.001")
     assert df.columns == ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]

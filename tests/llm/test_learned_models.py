@@ -29,6 +29,15 @@ def test_language_of_unseen_texts(spark):
     assert [r.lang_pred for r in language_id.predict_language(docs, {}).collect()] == ["und"] * 40
 
 
+def test_language_is_learned_from_whole_texts(spark):
+    rng = seeded()
+    # Made-up texts that open with a long passage in the other language.
+    rows = [(i, text(rng, 600, SOUTH if i % 2 else NORTH) + text(rng, 3000, NORTH if i % 2 else SOUTH), "north" if i % 2 else "south")
+            for i in range(20)]
+    dictionaries = language_id.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert dictionaries["north"].count(b"fjell") > 3 * dictionaries["south"].count(b"fjell")
+
+
 def test_language_accuracy_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang")
     got = language_id.run_language_id(spark, f"{data_dir}/sf0.01").where("held_out").join(docs, "doc_id")
