@@ -80,15 +80,16 @@ def land_family(logs: LogFolder, family: str, target: str, dates: Collection[str
     spark = logs.spark
     versions = raw_versions(logs, [family])[family] if versions is None else versions
     rows = INGEST_JOBS[family](logs.log(FAMILY_TABLE[family])).withColumn("log_date", log_date_of_file("source_file"))
-    kept = {}
+    recorded, kept = complete_dates(spark, target, family) or {}, {}
     if dates is not None:
         chosen = {dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates}
         known = F.col("log_date").isin([d for d in chosen if d])
         rows = rows.where(known | F.col("log_date").isNull() if None in chosen else known)
-        kept = {date: row for date, row in (complete_dates(spark, target, family) or {}).items() if date not in chosen}
+        kept = {date: row for date, row in recorded.items() if date not in chosen}
     else:
-        chosen = set(versions) | set(complete_dates(spark, target, family) or ())
-    _record(spark, target, family, kept.values())
+        chosen = set(versions) | set(recorded)
+    if len(kept) < len(recorded):
+        _record(spark, target, family, kept.values())
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r.log_date: r for r in rows.groupBy("log_date").agg(
@@ -141,7 +142,7 @@ def landing_report(spark: SparkSession, target: str, families: Sequence[str]) ->
 
 
 def land_logs(logs: LogFolder, target: str, dates: Sequence[str] | None = None,
-              families: Sequence[str] | None = None, parallel_families: int = 4) -> DataFrame:
+              families: Sequence[str] | None = None, parallel_families: int = 8) -> DataFrame:
     """Land every family under ``target``, whether or not it was landed before, and report rows per family and date.
 
     Each family's write replaces only the dates it loads, so running the job
@@ -157,7 +158,7 @@ def land_logs(logs: LogFolder, target: str, dates: Sequence[str] | None = None,
 
 
 def update_landing(logs: LogFolder, target: str, families: Sequence[str] | None = None,
-                   parallel_families: int = 4) -> DataFrame:
+                   parallel_families: int = 8) -> DataFrame:
     """Land what is new or incomplete: the dates whose raw files changed, and dates whose load had stopped.
 
     Reports like :func:`land_logs`.  All other dates stay untouched.
