@@ -64,6 +64,25 @@ def _key_pieces(ids: DataFrame) -> DataFrame:
     return pieces.join(shared, "piece").groupBy("id").agg(F.min_by("piece", F.struct("ids", -F.col("at"))).alias("piece"))
 
 
+def _possible_mentions(lines: DataFrame, ids: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """``(text, run, id)``: hash of a text, a run of id characters in it, and an id whose key piece the run holds."""
+    id_set = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull() & (F.col("id") != "")).distinct()
+    chars = sorted(r[0] for r in id_set.select(F.explode(F.split("id", "")).alias("c")).distinct().collect())
+    lengths = sorted(r[0] for r in id_set.select(F.least(F.length("id"), F.lit(PIECE_LENGTH)).alias("n")).distinct().collect())
+    if not lengths:
+        return lines.select(F.lit(0).cast("bigint").alias("text"), F.lit("").alias("run"), F.lit("").alias("id")).where(F.lit(False))
+    runs = lines.select(F.xxhash64(text_col).alias("text"),
+                        F.explode(F.regexp_extract_all(text_col, F.lit(_char_class(chars)), 0)).alias("run")).where(
+        F.length("run") >= lengths[0])
+    pieces = F.array_distinct(F.flatten(F.array(*[_windows(F.col("run"), n) for n in lengths])))
+    return runs.select("text", "run", F.explode(pieces).alias("piece")).join(_key_pieces(id_set), "piece").select("text", "run", "id")
+
+
+def mentioned_ids(lines: DataFrame, ids: DataFrame, text_col: str = "line", id_col: str = "id") -> DataFrame:
+    """The distinct ids ``(id)`` that occur anywhere in a text, as literal substrings."""
+    return _possible_mentions(lines, ids, text_col, id_col).where(F.col("run").contains(F.col("id"))).select("id").distinct()
+
+
 def semi_join_mentions(lines: DataFrame, ids: DataFrame, text_col: str = "line",
                        id_col: str = "id") -> DataFrame:
     """Rows whose text contains any id as a literal substring (a theta semi join).
@@ -79,17 +98,7 @@ def semi_join_mentions(lines: DataFrame, ids: DataFrame, text_col: str = "line",
     so pieces are only taken there.  These characters and the few piece lengths
     are the only values brought to the driver.
     """
-    id_set = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull() & (F.col("id") != "")) \
-        .distinct()
-    chars = sorted(r[0] for r in id_set.select(F.explode(F.split("id", "")).alias("c")).distinct().collect())
-    lengths = sorted(r[0] for r in id_set.select(F.least(F.length("id"), F.lit(PIECE_LENGTH)).alias("n")).distinct().collect())
-    if not lengths:
-        return lines.where(F.lit(False))
-    runs = lines.select(F.xxhash64(text_col).alias("text"),
-                        F.explode(F.regexp_extract_all(text_col, F.lit(_char_class(chars)), 0)).alias("run")).where(
-        F.length("run") >= lengths[0])
-    pieces = runs.select("text", F.explode(F.array_distinct(F.flatten(F.array(*[_windows(F.col("run"), n) for n in lengths])))).alias("piece"))
-    possible = pieces.join(_key_pieces(id_set), "piece").select("text", "id").distinct()
+    possible = _possible_mentions(lines, ids, text_col, id_col).select("text", "id").distinct()
     return lines.join(possible, (F.xxhash64(lines[text_col]) == possible["text"]) & lines[text_col].contains(possible["id"]), "left_semi")
 
 

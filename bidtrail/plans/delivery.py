@@ -90,6 +90,12 @@ def run_campaign_pacing(spark: SparkSession, root: str) -> DataFrame:
     return campaign_pacing(logs.ingested("opt_responses"), logs.ingested("opt_notif"), logs.campaigns)
 
 
+def delivery_user() -> Column:
+    """The user that a delivery line names in its query string; null if it names none."""
+    user = piece_value(first_piece(F.regexp_extract("line", "queryString='([^']*)'", 1), "uid"))
+    return F.when(user != "", user)
+
+
 def campaign_delivery(deliveries: DataFrame, hits: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign: delivered impressions, users reached, deliveries per user, click-through rate and cost.
 
@@ -98,10 +104,9 @@ def campaign_delivery(deliveries: DataFrame, hits: DataFrame, campaigns: DataFra
     Campaigns without deliveries get zeros.  Users are counted exactly: rows
     are first merged by campaign and user, so a very active user is one row.
     """
-    user = piece_value(first_piece(F.regexp_extract("line", "queryString='([^']*)'", 1), "uid"))
     delivered = good_rows(deliveries).select(
         _identity(), "impression_id", F.col("advert_id").try_cast("bigint").alias("advert_id"),
-        F.when(user != "", user).alias("user"), "cost").distinct()
+        delivery_user().alias("user"), "cost").distinct()
     clicked = good_rows(hits).where("path = '/clk'").select(
         piece_value(first_piece("query", "iid")).alias("impression_id")).distinct().withColumn("clicked", F.lit(1))
     by_user = (delivered.join(clicked, "impression_id", "left").join(campaign_adverts(campaigns), "advert_id")

@@ -46,6 +46,13 @@ def impression_day(impression_id: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(millis / 86_400_000).cast("int"))
 
 
+def offered_slots(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """``(impression_id, slot_id)`` for every good request, one table for each request format; the slot may be null."""
+    offers = [("openrtb_requests", F.get("impressions", F.lit(0))["tagid"]),
+              ("native_requests", piece_value(first_piece("params", "sid"))), ("exchange_requests", F.col("ext_placement_code"))]
+    return [tables[family].select(impression_of(family), F.when(slot != "", slot).alias("slot_id")) for family, slot in offers]
+
+
 def slot_yield(tables: dict[str, DataFrame], days: Collection[dt.date] | None = None) -> DataFrame:
     """Per impression day and slot: impressions offered, bid on, delivered and clicked, fill rate and cost.
 
@@ -56,9 +63,7 @@ def slot_yield(tables: dict[str, DataFrame], days: Collection[dt.date] | None =
     impression with very many hits is no hot spot.
     """
     marked = {family: rows.withColumn("reject_reason", F.lit(None).cast("string")) for family, rows in tables.items()}
-    offers = [("openrtb_requests", F.get("impressions", F.lit(0))["tagid"]),
-              ("native_requests", piece_value(first_piece("params", "sid"))), ("exchange_requests", F.col("ext_placement_code"))]
-    stages = [tables[family].select(impression_of(family), F.when(slot != "", slot).alias("slot_id")) for family, slot in offers]
+    stages = offered_slots(tables)
     bids = normalise_bids(marked["native_responses"], marked["openrtb_responses"], marked["exchange_responses"])
     stages.append(bids.where("status = 'bid' AND price > 0").select(impression_key("auction_id").alias("impression_id"), F.lit(1).alias("bid")))
     stages.append(tables["show"].select(impression_of("show"), F.sha2("line", 256).alias("line"), "cost").distinct().select(
@@ -129,24 +134,27 @@ def run_daily_slot_yield(spark: SparkSession, root: str) -> DataFrame:
     return update_slot_yield(LogFolder(spark, root), shared_folder(spark, "landing", root), shared_folder(spark, "slot_yield", root))
 
 
-def _first_value(query: str, name: str) -> str:
+def first_value_sql(query: str, name: str) -> str:
     """DuckDB: the value of the first piece of a query string named exactly ``name``."""
     piece = f"list_filter(string_split({query}, '&'), lambda x: split_part(x, '=', 1) = '{name}')[1]"
     return f"CASE WHEN contains({piece}, '=') THEN substr({piece}, instr({piece}, '=') + 1) END"
 
 
 # Expected-result SQL for the tests (DuckDB, raw tables as views under their names).
+OFFERED_SLOTS_SQL = f"""
+SELECT id, MIN(slot) AS slot_id FROM (
+  SELECT impression_id AS id, impressions[1].tagid AS slot FROM ({INGEST_OPENRTB_REQUESTS_SQL})
+  UNION ALL SELECT impression_id, {first_value_sql('params', 'sid')} FROM ({INGEST_NATIVE_REQUESTS_SQL})
+  UNION ALL SELECT left(request_id, 18), ext_placement_code FROM ({INGEST_EXCHANGE_REQUESTS_SQL}))
+WHERE slot <> '' AND regexp_full_match(id, '[0-9]{{18}}') GROUP BY id
+"""
+
 DAILY_SLOT_YIELD_SQL = f"""
-WITH offered AS (
-  SELECT id, MIN(slot) AS slot_id FROM (
-    SELECT impression_id AS id, impressions[1].tagid AS slot FROM ({INGEST_OPENRTB_REQUESTS_SQL})
-    UNION ALL SELECT impression_id, {_first_value('params', 'sid')} FROM ({INGEST_NATIVE_REQUESTS_SQL})
-    UNION ALL SELECT left(request_id, 18), ext_placement_code FROM ({INGEST_EXCHANGE_REQUESTS_SQL}))
-  WHERE slot <> '' AND regexp_full_match(id, '[0-9]{{18}}') GROUP BY id),
+WITH offered AS ({OFFERED_SLOTS_SQL}),
 bids AS (SELECT DISTINCT left(auction_id, 18) AS id FROM ({NORMALISED_BIDS_SQL}) WHERE status = 'bid' AND price > 0),
 deliveries AS (SELECT impression_id AS id, SUM(cost) AS cost FROM (
   SELECT DISTINCT line, impression_id, cost FROM ({INGEST_DELIVERIES_SQL}) WHERE reject_reason IS NULL) GROUP BY ALL),
-clicks AS (SELECT DISTINCT {_first_value('query', 'iid')} AS id FROM ({INGEST_ACCESS_LOG_SQL}) WHERE path = '/clk')
+clicks AS (SELECT DISTINCT {first_value_sql('query', 'iid')} AS id FROM ({INGEST_ACCESS_LOG_SQL}) WHERE path = '/clk')
 SELECT CAST(epoch_ms(CAST(substr(id, 6, 13) AS BIGINT)) AS DATE) AS day, slot_id, COUNT(*) AS offered, COUNT(b.id) AS bid_on,
        COUNT(d.id) AS delivered, COUNT(c.id) AS clicked, ((20000 * COUNT(d.id) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS fill,
        coalesce(SUM(d.cost), 0) AS cost
