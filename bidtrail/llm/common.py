@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidtrail.sources.storage import shared_base
-
 #: Bytes of text that one step of a Python task works on at once.
 SLICE_BYTES = 16 << 20
 
@@ -19,14 +17,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` materialised in the cluster's shared checkpoint folder, so lost executors cost no recomputation."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(f"{shared_base(df.sparkSession)}/checkpoints")
-    return df.checkpoint()
-
-
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most about ``most`` bytes of ``text`` (a longer text has its own batch)."""
     for batch in batches:

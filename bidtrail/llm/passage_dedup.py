@@ -1,6 +1,6 @@
 """Substring deduplication: paragraphs and runs of words that several documents share.
 
-A paragraph is a line of at least ``MIN_WORDS`` words.  Equal paragraphs are
+A paragraph is a line of at least ``PASSAGE_WORDS`` words.  Equal paragraphs are
 merged, and the different ones get a MinHash signature of their word shingles,
 cut into bands.  The bands are tuned so that two paragraphs at the similarity
 threshold almost always agree in one.  Paragraphs that agree in a band meet
@@ -9,9 +9,10 @@ Linked paragraphs form components; each keeps its occurrences in the document
 with the smallest ``doc_id``.
 
 Text that repeats inside otherwise different lines, or with other line breaks, is
-found by runs of ``RUN_WORDS`` words.  A run is taken where its hash is the least
-of ``RUN_WORDS`` neighbouring ones.  That depends on the words alone, so documents
-that share ``2 * RUN_WORDS - 1`` words in a row always have a run in common.
+found by runs of words that are ``PLACES - 1`` shorter than a passage.  A run is
+taken where its hash is the least of ``PLACES`` neighbouring ones.  That depends on
+the words alone, so documents that share ``PASSAGE_WORDS`` words in a row always
+have a run in common.  Overlapping runs are joined to one stretch.
 """
 
 from __future__ import annotations
@@ -26,15 +27,19 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidtrail.llm.common import cut_lineage, read_table, slices, text_bytes
-from bidtrail.llm.components import connected_components
+from bidtrail.llm.common import read_table, slices, text_bytes
+from bidtrail.operators.components import connected_components
+from bidtrail.sources.storage import cut_lineage
 
-MIN_WORDS = 10
+#: Shortest text in words that counts as a passage.
+PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BAND_ROWS = 3
-#: Words of a run, and the number of neighbouring places of which one at least begins a run; at most 32.
-RUN_WORDS = 16
+#: Neighbouring places of which one at least begins a run; at most 32.  More places mean fewer, shorter runs.
+PLACES = 11
+#: Tasks over which the occurrences of one text are dealt; at most 63.
+PARTS = 16
 #: Largest share of pairs exactly at the threshold that the bands may miss.
 MISSED = 0.005
 #: Paragraphs of one band that are compared in one task; larger bands are compared block against block.
@@ -83,43 +88,43 @@ def shingles(paragraphs: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return total[inside[:total.size]], np.concatenate([[0], np.cumsum(sizes - SHINGLE_WORDS + 1)])
 
 
-def chosen_runs(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def chosen_runs(texts: list[list[bytes]], run_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each run of words that stands for its surroundings: the text's position, the first word's, and the hash."""
     hashes, sizes = _word_hashes(texts)
-    runs = _run_hashes(hashes, RUN_WORDS)
+    runs = _run_hashes(hashes, run_words)
     text = np.repeat(np.arange(sizes.size), sizes)[:runs.size]
     ends = np.cumsum(sizes)
     place = np.arange(runs.size) - (ends - sizes)[text]
-    inside = place + RUN_WORDS <= sizes[text]
+    inside = place + run_words <= sizes[text]
     # Among equal runs the place decides, so that a text that repeats itself has no more runs than others.
     most = np.uint64(0xFFFFFFFFFFFFFFFF)
-    rank = np.where(inside, runs & np.uint64(0xFFFFFFFFFFFFFFE0) | (place % RUN_WORDS).astype(np.uint64), most)
-    # Between two texts lie RUN_WORDS - 1 places or more that begin no run, so no neighbourhood reaches both.
-    padded = np.pad(rank, RUN_WORDS - 1, constant_values=most)
+    rank = np.where(inside, runs & np.uint64(0xFFFFFFFFFFFFFFE0) | (place % PLACES).astype(np.uint64), most)
+    # Between two texts lie run_words - 1 places or more that begin no run, so no neighbourhood reaches both.
+    padded = np.pad(rank, PLACES - 1, constant_values=most)
     least = _sliding(np.minimum, padded)
     chosen = np.flatnonzero(inside & (_sliding(np.maximum, least) == rank)) if runs.size else np.zeros(0, np.int64)
     return text[chosen], place[chosen], runs[chosen]
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
-    """``pick`` over each ``RUN_WORDS`` neighbouring values."""
+    """``pick`` over each ``PLACES`` neighbouring values."""
     width = 1
-    while width < RUN_WORDS:
-        step = min(width, RUN_WORDS - width)
+    while width < PLACES:
+        step = min(width, PLACES - width)
         values = pick(values[:-step], values[step:])
         width += step
     return values
 
 
-def _paragraphs(text: bytes | None) -> Iterator[tuple[int, list[bytes]]]:
+def _paragraphs(text: bytes | None, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
     """Number and lower-case words of each paragraph that is long enough."""
     for number, line in enumerate((text or b"").lower().split(b"\n")):
         words = line.split()
-        if len(words) >= MIN_WORDS:
+        if len(words) >= min_words:
             yield number, words
 
 
-def _by_paragraph(docs: DataFrame, fields: str, values) -> DataFrame:
+def _by_paragraph(docs: DataFrame, min_words: int, fields: str, values) -> DataFrame:
     """Rows ``(doc_id, paragraph, key, ...)``; ``values`` makes the other columns from a list of word lists."""
     names = ["doc_id", "paragraph", "key", *(f.split()[0] for f in fields.split(", ") if f)]
 
@@ -127,7 +132,7 @@ def _by_paragraph(docs: DataFrame, fields: str, values) -> DataFrame:
         for batch in slices(batches, "text", STEP_BYTES):
             ids, numbers, paragraphs = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch, "text")):
-                for number, words in _paragraphs(text):
+                for number, words in _paragraphs(text, min_words):
                     ids.append(doc)
                     numbers.append(number)
                     paragraphs.append(words)
@@ -224,9 +229,9 @@ def _band_links(rows: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)} if a else {"a": [], "b": []}, dtype="int64")
 
 
-def near_links(docs: DataFrame) -> DataFrame:
+def near_links(docs: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:
     """Links ``(a, b)`` between the keys of different paragraphs that are similar, directly or in steps."""
-    banded = _by_paragraph(docs, "bands array<long>", _bands).groupBy("key").agg(F.first("bands").alias("bands"))
+    banded = _by_paragraph(docs, min_words, "bands array<long>", _bands).groupBy("key").agg(F.first("bands").alias("bands"))
     met = cut_lineage(banded.select("key", F.explode("bands").alias("band")).withColumn(
         "size", F.count("*").over(Window.partitionBy("band"))).where("size > 1"))
 
@@ -241,7 +246,7 @@ def near_links(docs: DataFrame) -> DataFrame:
 
     # Words take less room in a shuffle than the hashes of their shingles.
     wanted = met.select("key").distinct()
-    members = _by_paragraph(docs, "words binary", joined).select("key", "words").join(
+    members = _by_paragraph(docs, min_words, "words binary", joined).select("key", "words").join(
         wanted, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words")).mapInArrow(
         sets, "key long, shingles array<long>")
     parts = F.ceil(F.col("size") / BUCKET_BLOCK).cast("int")
@@ -252,53 +257,76 @@ def near_links(docs: DataFrame) -> DataFrame:
     return dealt.repartition(*order).sortWithinPartitions(*order).mapInPandas(_linked, "a long, b long")
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def _part() -> F.Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+
+
+def _holders(found: DataFrame) -> DataFrame:
+    """Of each ``key`` the first and last document that holds it, and as bits the parts in which its occurrences lie."""
+    return found.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                    F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _part())).alias("parts"))
+
+
+def _with_component(found: DataFrame, components: DataFrame) -> DataFrame:
+    """``found`` joined with ``components (key, component_id, parts)``, a frequent key in ``PARTS`` tasks."""
+    held = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.call_function("getbit", F.col("parts"), i) == 1)
+    dealt = components.select("key", "component_id", F.explode(held).alias("part"))
+    return found.withColumn("part", _part()).join(dealt, ["key", "part"]).withColumn(
+        "removed", F.col("doc_id") != F.col("component_id"))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:
     """``(doc_id, paragraph, component_id, removed)`` for every paragraph that another document shares.
 
     ``paragraph`` is the line's number from 0, ``component_id`` the smallest
     ``doc_id`` that holds a paragraph of the component; all occurrences outside
     that document are ``removed``.  Null and empty texts have no paragraphs, and
     rows without a ``doc_id`` are left out.  Rows that share a ``doc_id`` count
-    as one document.
+    as one document.  ``min_words`` is at least ``SHINGLE_WORDS``.
     """
-    found = _by_paragraph(docs, "", lambda paragraphs: [])
-    groups = connected_components(near_links(docs))
-    # Only the first and last document of each text are needed to tell whether documents share it.
-    texts = found.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    named = texts.join(groups, F.col("key") == F.col("node"), "left").withColumn("class", F.coalesce("component", "key"))
+    found = _by_paragraph(docs, min_words, "", lambda paragraphs: [])
+    groups = connected_components(near_links(docs, min_words))
+    named = _holders(found).join(groups, F.col("key") == F.col("node"), "left").withColumn("class", F.coalesce("component", "key"))
     shared = named.groupBy("class").agg(F.min("first").alias("component_id"), F.max("last").alias("last_doc")).where(
         "component_id < last_doc")
-    classes = named.select("key", "class").join(shared, "class").select("key", "component_id")
-    return found.join(classes, "key").select(
-        "doc_id", "paragraph", "component_id", (F.col("doc_id") != F.col("component_id")).alias("removed"))
+    classes = named.select("key", "class", "parts").join(shared, "class")
+    return _with_component(found, classes).select("doc_id", "paragraph", "component_id", "removed")
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, first_word, n_words, component_id, removed)`` for runs of words that another document shares.
+def repeated_runs(docs: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``(doc_id, first_word, n_words, component_id, removed)`` for stretches of words that another document shares.
 
-    ``first_word`` counts the words of the text from 0, over line breaks.  Runs
-    overlap; together they cover a longer shared text but for fewer than
-    ``RUN_WORDS`` words at each end.  The other columns and the treatment of odd
-    rows are those of ``repeated_passages``.
+    Texts that share ``min_words`` in a row are always found, and none that share
+    fewer than ``min_words - PLACES + 1``.  ``first_word`` counts the words of the
+    text from 0, over line breaks.  A stretch may leave out up to ``PLACES - 1``
+    words at each end of a shared text.  The other columns and the treatment of odd
+    rows are those of ``repeated_passages``.  ``min_words`` is at least ``2 * PLACES``.
     """
+    run_words = min_words - PLACES + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", STEP_BYTES):
-            text, place, hashes = chosen_runs([(t or b"").lower().split() for t in text_bytes(batch, "text")])
+            text, place, hashes = chosen_runs([(t or b"").lower().split() for t in text_bytes(batch, "text")], run_words)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(place), pa.array(hashes.view(np.int64))],
                                              names=["doc_id", "first_word", "key"])
 
     found = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, first_word long, key long")
-    shared = found.groupBy("key").agg(F.min("doc_id").alias("component_id"), F.max("doc_id").alias("last_doc")).where(
-        "component_id < last_doc").select("key", "component_id")
-    return found.join(shared, "key").select("doc_id", "first_word", F.lit(RUN_WORDS).cast("long").alias("n_words"),
-                                            "component_id", (F.col("doc_id") != F.col("component_id")).alias("removed"))
+    shared = _holders(found).where("first < last").withColumnRenamed("first", "component_id")
+    # A stretch goes on while its runs overlap; a document has one row for each run here.
+    stretch = ["doc_id", "component_id", "removed"]
+    in_text = Window.partitionBy(*stretch).orderBy("first_word")
+    opens = F.coalesce(F.col("first_word") - F.lag("first_word").over(in_text) > run_words, F.lit(True)).cast("int")
+    return _with_component(found, shared).withColumn("opens", opens).withColumn("stretch", F.sum("opens").over(in_text)).groupBy(
+        *stretch, "stretch").agg(F.min("first_word").alias("first_word"),
+                                 (F.max("first_word") - F.min("first_word") + run_words).alias("n_words")).select(
+        "doc_id", "first_word", "n_words", "component_id", "removed")
 
 
 def run_passage_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """All paragraphs and runs of words that documents share, and which of them are removed.
+    """All paragraphs and stretches of words that documents share, and which of them are removed.
 
-    A paragraph has its line's number in ``paragraph``, a run has its place in ``first_word`` and ``n_words``.
+    A paragraph has its line's number in ``paragraph``, a stretch has its place in ``first_word`` and ``n_words``.
     """
     docs = read_table(spark, root, "documents")
     return repeated_passages(docs).unionByName(repeated_runs(docs), allowMissingColumns=True)

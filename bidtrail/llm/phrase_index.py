@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtrail.llm.common import cut_lineage, read_table, slices, text_bytes
+from bidtrail.llm.common import read_table, slices, text_bytes
+from bidtrail.sources.storage import cut_lineage
 
 #: Consecutive words of a benchmark item that count as contamination when a document has them.
 WINDOW_WORDS = 13

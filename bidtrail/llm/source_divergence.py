@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidtrail.llm.common import cut_lineage, read_table, slices, text_bytes
+from bidtrail.llm.common import read_table, slices, text_bytes
+from bidtrail.sources.storage import cut_lineage
 
 MIN_DOCUMENTS = 30
 #: Added to each count.

@@ -42,7 +42,7 @@ def test_matches_all_pairs(spark, monkeypatch):
             passage[rng.randrange(len(passage))] = rng.choice(many)
         bodies.append("\n".join([text(rng, 15, many, 0), " ".join(passage), "too short"]))
     bodies += odd_texts() * 2
-    got = pd_.repeated_passages(documents(spark, bodies, "key paragraph")).collect()
+    got = pd_.repeated_passages(documents(spark, bodies, "key paragraph"), min_words=10).collect()
     assert sorted(map(tuple, got)) == expected(bodies)
 
 
@@ -57,14 +57,14 @@ def test_bands_find_pairs_at_the_threshold():
 
 def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f g h i j k"), (1, "a b c d e f g h i j k")], "doc_id long, text string")
-    assert pd_.repeated_passages(docs).count() == 0
-    assert pd_.repeated_passages(docs.limit(0)).count() == 0
+    assert pd_.repeated_passages(docs, min_words=10).count() == 0
+    assert pd_.repeated_passages(docs.limit(0), min_words=10).count() == 0
 
 
 def test_finds_passages_inside_other_lines(spark, scratch):
     rng = seeded(8)
     many = [f"word{i}" for i in range(500)]
-    passage = text(rng, 2 * pd_.RUN_WORDS - 1, many, 0).split()
+    passage = text(rng, pd_.PASSAGE_WORDS, many, 0).split()
     wrapped = "\n".join(" ".join(passage[i:i + 4]) for i in range(0, len(passage), 4))
     around = lambda inner: f"{text(rng, 70, many, 0)} {inner} {text(rng, 70, many, 0)}"
     bodies = [around(" ".join(passage)), around(wrapped), text(rng, 150, many, 0), around(" ".join(passage).upper())]
@@ -77,20 +77,41 @@ def test_finds_passages_inside_other_lines(spark, scratch):
 
 def test_every_neighbourhood_has_a_run():
     rng = seeded(6)
-    n = pd_.RUN_WORDS
-    texts = [text(rng, size, [f"word{i}" for i in range(900)], 0).encode().split() for size in (0, 3, n - 1, n, 2 * n - 1, 300, 5, 40)]
+    run, near = 16, pd_.PLACES
+    texts = [text(rng, size, [f"word{i}" for i in range(900)], 0).encode().split() for size in (0, 3, run - 1, run, run + near - 1, 300, 5, 40)]
     texts.append([b"same"] * 400)
-    numbers, places, hashes = pd_.chosen_runs(texts)
+    numbers, places, hashes = pd_.chosen_runs(texts, run)
     for i, words in enumerate(texts):
         own = places[numbers == i]
-        assert all(((own >= at) & (own < at + n)).any() for at in range(len(words) - 2 * n + 2))
-        assert (own + n <= len(words)).all()
-        alone = pd_.chosen_runs([words])
+        assert all(((own >= at) & (own < at + near)).any() for at in range(len(words) - run - near + 2))
+        assert (own + run <= len(words)).all()
+        alone = pd_.chosen_runs([words], run)
         assert alone[1].tolist() == own.tolist() and alone[2].tolist() == hashes[numbers == i].tolist()
-    assert (numbers == len(texts) - 1).sum() < 400 / n + n
+    assert (numbers == len(texts) - 1).sum() < 400 / near + near
+
+
+def test_stretches_against_all_pairs(spark):
+    """Every shared run of the smallest length is found, and every stretch found is shared word for word."""
+    rng = seeded(12)
+    many = [f"word{i}" for i in range(400)]
+    shared = [text(rng, n, many, 0) for n in (20, 29, 30, 60, 200)]
+    bodies = [" ".join([text(rng, rng.randrange(40), many, 0), rng.choice(shared), text(rng, 9, many, 0), rng.choice(shared)])
+              for _ in range(60)] + [shared[4]] * 40
+    docs = documents(spark, bodies)
+    words = [body.lower().split() for body in bodies]
+    runs = lambda n, own: {tuple(own[i:i + n]) for i in range(len(own) - n + 1)}
+    found = pd_.repeated_runs(docs, min_words=30).collect()
+    for length, least in ((30, True), (30 - pd_.PLACES + 1, False)):
+        held = [runs(length, own) for own in words]
+        sharing = {d for d in range(len(words)) if any(held[d] & held[other] for other in range(len(words)) if other != d)}
+        assert (sharing <= {r.doc_id for r in found}) if least else ({r.doc_id for r in found} <= sharing)
+    for r in found:
+        piece = words[r.doc_id][r.first_word:r.first_word + r.n_words]
+        assert len(piece) == r.n_words and r.removed == (r.doc_id != r.component_id)
+    assert max(r.n_words for r in found) >= 200 - 2 * pd_.PLACES
 
 
 def test_runs_of_odd_texts(spark):
     docs = documents(spark, odd_texts() * 2)
-    assert {r.doc_id % 8 for r in pd_.repeated_runs(docs).collect()} == {7}
+    assert {r.doc_id % 8 for r in pd_.repeated_runs(docs, min_words=30).collect()} == {7}
     assert pd_.repeated_runs(docs.limit(0)).count() == 0
