@@ -54,12 +54,11 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def index(batch: pa.RecordBatch) -> pa.RecordBatch:
         numbers: dict[bytes, int] = {}
-        ids, lengths, keys = [], [0], []
+        ids, lengths = [], [0]
         for text in text_bytes(batch, "text"):
             words = split_words(text)
             ids.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
             lengths.append(len(words))
-            keys.append(xxhash.xxh3_64_intdigest(text or b""))
         terms = np.fromiter(map(_term, numbers), np.uint64, len(numbers))
         order = np.argsort(terms)
         rank = np.empty(order.size, np.int32)
@@ -67,14 +66,14 @@ def build_index(docs: DataFrame) -> DataFrame:
         ranks = rank[np.concatenate(ids)]
         term_starts = np.concatenate([[0], np.cumsum(np.bincount(ranks, minlength=order.size))])
         positions = np.argsort(ranks, kind="stable").astype(np.int32)
-        columns = [batch.column(0).to_pylist(), np.array(keys, np.uint64).view(np.int64).tolist(),
+        columns = [batch.column(0).to_pylist(), batch.column(2).to_pylist(),
                    np.cumsum(lengths).tobytes(), terms[order].tobytes(), term_starts.astype(np.int64).tobytes(),
                    positions.tobytes()]
         schema = [pa.list_(pa.int64())] * 2 + [pa.binary()] * 4
         return pa.RecordBatch.from_arrays([pa.array([c], kind) for c, kind in zip(columns, schema)],
                                           names=[f.split()[0] for f in _INDEX.split(", ")])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text"))
     return cut_lineage(rows.mapInArrow(lambda batches: map(index, slices(batches, "text")), _INDEX))
 
 
@@ -155,6 +154,9 @@ def search(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, s
         rows = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
         items = [(r.item_id, np.fromiter(map(_term, split_words(r.text.encode())), np.uint64)) for r in rows]
         part = index.mapInArrow(_searcher(items, window, slop, with_documents=block == 0), _MATCHES)
+        if n_blocks > 1:
+            # Written before the next block is read, so that the plan never holds more than one.
+            part = cut_lineage(part)
         found = part if found is None else found.union(part)
     return found
 
@@ -184,12 +186,13 @@ def _searcher(items: list[tuple[str, np.ndarray]], window: int, slop: int, with_
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, n_hit, items, contaminated)`` for every document.
+    """``(doc_id, n_words, n_hit, items, contaminated, text_key)`` for every document.
 
     ``n_hit`` counts the document's words inside any window of an item that it
     holds, ``items`` has those items' ids, sorted as texts.  Null and empty
     texts have no words and are never contaminated.  Repeated rows give one
-    result; different texts that share a ``doc_id`` give one each.
+    result; different texts that share a ``doc_id`` give one each, told apart by
+    ``text_key``, the text's ``xxhash64``.
     """
     found = search(build_index(docs), benchmark).groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"),
@@ -203,7 +206,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.greatest(seen.upto, s.end).alias("upto")), lambda seen: seen.hit)
     return found.withColumn("n_hit", covered).select(
         "doc_id", "n_words", "n_hit", "items",
-        ((F.col("n_hit") > 0) & (F.col("n_hit") * HIT_SHARE >= F.col("n_words"))).alias("contaminated"))
+        ((F.col("n_hit") > 0) & (F.col("n_hit") * HIT_SHARE >= F.col("n_words"))).alias("contaminated"), "text_key")
 
 
 def run_decontamination(spark: SparkSession, root: str) -> DataFrame:

@@ -193,21 +193,23 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``(doc_id, simhash, component_id)`` for every row of ``docs``.
+    """``(doc_id, simhash, component_id, text_key)`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the row's
     own included.  Null and empty texts have fingerprint zero and link like any
     other.  Rows without a ``doc_id`` are linked too, but never name a
-    component; one without any other member has a null component.
+    component; one without any other member has a null component.  ``text_key`` is
+    the text's ``xxhash64``, to tell texts apart that share a ``doc_id``.
     """
-    prints = cut_lineage(with_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words).drop("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    prints = cut_lineage(with_fingerprints(texts, shingle_words).drop("text"))
     merged = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_doc")).where("first_doc IS NOT NULL")
     groups = connected_components(near_links(merged, max_distance))
     # A doc_id may stand for several fingerprints if rows share it; each fingerprint then takes its component.
     classes = merged.join(groups, F.col("first_doc") == F.col("node"), "left").select(
         F.col("simhash").alias("print"), F.coalesce("component", "first_doc").alias("component_id"))
     return prints.join(classes, F.col("simhash").eqNullSafe(F.col("print")), "left").select(
-        "doc_id", "simhash", "component_id")
+        "doc_id", "simhash", "component_id", "text_key")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

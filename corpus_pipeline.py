@@ -31,16 +31,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.select(*docs.columns)
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the texts of ``dropped (doc_id, text_key)``; another text with the same ``doc_id`` stays."""
+    texts = dropped.select(F.col("doc_id").alias("dropped_id"), "text_key").distinct()
+    return docs.join(texts, (docs["doc_id"] == texts["dropped_id"]) & (F.xxhash64(docs["text"]) == texts["text_key"]), "left_anti")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near duplicates."""
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest ``doc_id`` of each group of near duplicates.
+
+    Repeated rows and near duplicates that share this ``doc_id`` all stay.
+    """
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark text."""
     found = phrase_index.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, found.where("contaminated"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_matches_plain_search(spark, monkeypatch):
         bodies += [text(rng, 80) + " " + phrase.upper() + " " + text(rng, 200), " ".join(cut[3:]), " ".join(cut[:9])]
     bodies += [items[0][1] + "!" + items[7][1]]
     benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "'x' AS doc_id")
-    got = pi.contamination(documents(spark, bodies, "n_words item_id"), benchmark).orderBy("doc_id").collect()
+    got = pi.contamination(documents(spark, bodies, "n_words item_id"), benchmark).drop("text_key").orderBy("doc_id").collect()
     assert [tuple(r[1:]) for r in got] == [expected(b, items) for b in bodies]
 
 

@@ -1,6 +1,6 @@
 import corpus_pipeline
 import numpy as np
-from corpus import odd_texts
+from corpus import odd_texts, seeded, text
 
 from bidtrail.llm import byte_bpe
 
@@ -24,3 +24,16 @@ def test_every_stage_takes_odd_rows(spark, data_dir):
             out = stage(spark, table, f"{data_dir}/sf0.001")
             assert set(docs.columns) <= set(out.columns)
             assert out.count() <= table.count()
+
+
+def test_a_text_stays_when_another_one_with_its_id_goes(spark, scratch):
+    rng = seeded(3)
+    many = [f"word{i}" for i in range(500)]
+    copied, unique, question = (text(rng, 80, many, 0) for _ in range(3))
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, unique), (3, question), (3, unique + " x"), (None, "a"), (4, None)],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert sorted(r.text or "" for r in left.where("doc_id < 3").collect()) == sorted([copied, unique])
+    spark.createDataFrame([("q", question)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert sorted(r.text or "" for r in clean.collect()) == sorted([copied, copied, unique, unique + " x", "a", ""])
