@@ -15,9 +15,9 @@ are averaged by Spark, weighted by their targets, parameter by parameter.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ WIDTH = 16
 BATCH = 512
 RATE = 0.5
 #: Units scored in one step.
-STEP_WORDS = 1 << 11
+STEP_WORDS = 1 << 9
 
 _SHAPES = {"context": (len(SIDES), VOCABULARY + 1, WIDTH), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
            "member": (WIDTH, GROUPS), "member_bias": (GROUPS, GROUPS)}
@@ -63,6 +63,25 @@ def _counted(counts: Counter) -> pa.RecordBatch:
                                       names=["word", "n"])
 
 
+def _pieces(words: list[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
+    """The pieces of 2 to PIECE_BYTES bytes of counted words, which begin with their only space, and how often they occur."""
+    if not words:
+        return
+    text = np.frombuffer(b"".join(word for word, _ in words), np.uint8)
+    weight = np.repeat([n for _, n in words], [len(word) for word, _ in words])
+    code, inside = text.astype(np.uint32), np.ones(text.size, bool)
+    for size in range(2, PIECE_BYTES + 1):
+        # A piece that would reach into the next word has a space after its first byte.
+        last = text[size - 1:]
+        code = code[:last.size] | last.astype(np.uint32) << np.uint32(8 * (size - 1))
+        inside = inside[:last.size] & (last != ord(" "))
+        counts = pa.table({"code": code[inside], "n": weight[:last.size][inside]}).group_by(
+            "code", use_threads=False).aggregate([("n", "sum")])
+        codes = counts["code"].to_numpy().astype("<u4").tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([codes[at:at + size] for at in range(0, len(codes), 4)], pa.binary()),
+                                          counts["n_sum"].combine_chunks()], names=["word", "n"])
+
+
 def learn_vocabulary(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
     """The units by number, and how often each number occurs in all documents.
 
@@ -82,14 +101,8 @@ def learn_vocabulary(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = Counter()
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                word = b" " + word
-                if word not in known:
-                    for size in range(2, PIECE_BYTES + 1):
-                        for at in range(len(word) - size + 1):
-                            pieces[word[at:at + size]] += n
-            yield _counted(pieces)
+            words = [(b" " + word, n) for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            yield from _pieces([(word, n) for word, n in words if word not in known])
 
     pieces = counts.mapInArrow(cut, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # A piece is worth the bytes that it saves.
@@ -100,7 +113,7 @@ def learn_vocabulary(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
         numbers, total = Numbers(vocabulary), np.zeros(VOCABULARY, np.int64)
         for batch in batches:
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for number in numbers[word]:
+                for number in memoryview(numbers[word]).cast("H"):
                     total[number] += n
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["number", "n"])
@@ -121,76 +134,107 @@ def _start(frequency: np.ndarray) -> np.ndarray:
 
 
 class Numbers(dict):
-    """The numbers of each word's units; they are kept as words come up, some hundred thousand at a time."""
+    """The numbers of each word's units, as 16-bit integers; they are kept as words come up, some hundred thousand at a time."""
 
     def __init__(self, vocabulary: list[bytes]):
         super().__init__()
         self.units = {unit: i for i, unit in enumerate(vocabulary)}
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) > 300_000:
             self.clear()
-        spaced, units, numbers, at = b" " + word, self.units, [], 0
-        if spaced in units:
-            numbers.append(units[spaced])
+        spaced, find, numbers, at = b" " + word, self.units.get, array("H"), 0
+        whole = find(spaced)
+        if whole is not None:
+            numbers.append(whole)
             at = len(spaced)
         while at < len(spaced):
-            size = next(n for n in range(min(PIECE_BYTES, len(spaced) - at), 0, -1) if spaced[at:at + n] in units)
-            numbers.append(units[spaced[at:at + size]])
+            size = PIECE_BYTES
+            while (number := find(spaced[at:at + size])) is None:
+                size -= 1
+            numbers.append(number)
             at += size
-        self[word] = tuple(numbers)
+        self[word] = numbers.tobytes()
         return self[word]
 
     def of(self, text: bytes | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, (text or b"").split())), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or b"").split())), np.uint16)
 
 
 def _windows(ids: np.ndarray) -> np.ndarray:
     """The numbers around each unit; beyond the text stands ``VOCABULARY``."""
     padded = np.pad(ids, 2, constant_values=VOCABULARY)
-    return np.stack([padded[2 + side:2 + side + ids.size] for side in SIDES], axis=1)
+    return np.stack([padded[2 + side:2 + side + ids.size] for side in SIDES]).T
 
 
 def _hidden(net: dict[str, np.ndarray], around: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(net["context"][side][around[:, side]] for side in range(len(SIDES))))
+    total = net["context"][0].take(around[:, 0], axis=0)
+    for side in range(1, len(SIDES)):
+        total += net["context"][side].take(around[:, side], axis=0)
+    return np.tanh(total, out=total)
+
+
+def _output(net: dict[str, np.ndarray]) -> np.ndarray:
+    """The weights of both steps of the softmax side by side."""
+    return np.concatenate([net["group"], net["member"]], axis=1)
+
+
+def _logits(net: dict[str, np.ndarray], hidden: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Per unit the logits of all groups, then those of all units of its group."""
+    logits = hidden @ _output(net)
+    logits[:, :GROUPS] += net["group_bias"]
+    logits[:, GROUPS:] += net["member_bias"].take(group, axis=0)
+    return logits
+
+
+def _places(group: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the flattened logits have each unit's own group and the unit itself."""
+    first = np.arange(0, 2 * GROUPS * group.size, 2 * GROUPS)
+    return first + group, first + GROUPS + member
 
 
-def _logits(net: dict[str, np.ndarray], hidden: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return hidden @ net["group"] + net["group_bias"], hidden @ net["member"] + net["member_bias"][group]
+def _sums(exponentials: np.ndarray) -> np.ndarray:
+    """Per unit the sums of both steps; a product with ones adds short rows faster than ``sum``."""
+    return exponentials.reshape(-1, GROUPS) @ np.ones(GROUPS, np.float32)
 
 
 def log_probabilities(net: dict[str, np.ndarray], around: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Per unit its log-probability given the units on both sides."""
     out = np.empty(ids.size, np.float64)
     for at in range(0, ids.size, STEP_WORDS):
-        own = ids[at:at + STEP_WORDS]
-        row, group, member = np.arange(own.size), own // GROUPS, own % GROUPS
-        groups, members = _logits(net, _hidden(net, around[at:at + STEP_WORDS]), group)
-        chosen = groups[row, group] + members[row, member]
+        group, member = np.divmod(ids[at:at + STEP_WORDS].astype(np.int64), GROUPS)
+        logits = _logits(net, _hidden(net, around[at:at + STEP_WORDS]), group)
+        own_group, own = _places(group, member)
+        chosen = logits.reshape(-1)[own_group] + logits.reshape(-1)[own]
         # The hidden layer lies between -1 and 1, which keeps the exponentials in range.
-        out[at:at + STEP_WORDS] = chosen - np.log(np.exp(groups).sum(axis=1)) - np.log(np.exp(members).sum(axis=1))
+        out[at:at + STEP_WORDS] = chosen - np.log(_sums(np.exp(logits, out=logits))).reshape(-1, 2).sum(axis=1)
     return out
 
 
 def _learn(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray) -> None:
     """One step of gradient descent on a batch of masked units."""
-    group, member = target // GROUPS, target % GROUPS
+    group, member = np.divmod(target, GROUPS)
     hidden = _hidden(net, around)
-    row, rate = np.arange(target.size), np.float32(RATE / target.size)
-    slope_g, slope_m = (-np.exp(x) for x in _logits(net, hidden, group))
-    slope_g /= -slope_g.sum(axis=1, keepdims=True)
-    slope_m /= -slope_m.sum(axis=1, keepdims=True)
-    slope_g[row, group] += 1
-    slope_m[row, member] += 1
-    slope_h = (slope_g @ net["group"].T + slope_m @ net["member"].T) * (1 - hidden**2)
-    net["group"] += rate * hidden.T @ slope_g
-    net["member"] += rate * hidden.T @ slope_m
-    net["group_bias"] += rate * slope_g.sum(axis=0)
-    net["member_bias"] += rate * (np.arange(GROUPS)[:, None] == group).astype(np.float32) @ slope_m
+    rate = np.float32(RATE / target.size)
+    slope = _logits(net, hidden, group)
+    np.exp(slope, out=slope)
+    steps = slope.reshape(-1, GROUPS)
+    steps *= (-rate / _sums(slope))[:, None]
+    for own in _places(group, member):
+        slope.reshape(-1)[own] += rate
     # Units are rare in a batch, so their embeddings take the sum of their slopes at a fixed rate.
-    # Adding to single numbers is several times faster than adding to rows.
-    places = (around[:, :, None] + np.arange(len(SIDES))[:, None] * (VOCABULARY + 1)) * WIDTH + np.arange(WIDTH)
-    np.add.at(net["context"].reshape(-1), places.ravel(), np.repeat(np.float32(0.05) * slope_h, len(SIDES), axis=0).ravel())
+    slope_h = (slope @ _output(net).T) * (1 - hidden**2) * (np.float32(0.05) / rate)
+    change = hidden.T @ slope
+    net["group"] += change[:, :GROUPS]
+    net["member"] += change[:, GROUPS:]
+    net["group_bias"] += np.ones(target.size, np.float32) @ slope[:, :GROUPS]
+    in_group = np.zeros((GROUPS, target.size), np.float32)
+    in_group[group, np.arange(target.size)] = 1
+    net["member_bias"] += in_group @ slope[:, GROUPS:]
+    # Two neighbouring numbers are added as one complex number, which halves the additions to single places.
+    pairs, slope_h = np.arange(WIDTH // 2), slope_h.view(np.complex64).ravel()
+    for side, context in enumerate(net["context"]):
+        np.add.at(context.reshape(-1).view(np.complex64), (around[:, side, None] * (WIDTH // 2) + pairs).ravel(), slope_h)
 
 
 def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np.ndarray:
@@ -203,10 +247,11 @@ def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np
         net = _unpack(flat)
 
         def learn() -> None:
-            around, target = (np.concatenate(x) for x in zip(*waiting))
+            around, target = (np.concatenate(x).astype(np.int64) for x in zip(*waiting))
             order = np.random.default_rng(target.size).permutation(target.size)
+            around, target = around.T.take(order, axis=1).T, target[order]
             for at in range(0, target.size, BATCH):
-                _learn(net, around[order[at:at + BATCH]], target[order[at:at + BATCH]])
+                _learn(net, around[at:at + BATCH], target[at:at + BATCH])
 
         for batch in slices(batches, "text"):
             for text in text_bytes(batch, "text"):

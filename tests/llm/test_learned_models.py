@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from corpus import documents, odd_texts, seeded, text
@@ -159,6 +161,31 @@ def test_masked_probabilities_sum_to_one():
     assert np.exp(masked_lm.log_probabilities(net, around, np.arange(masked_lm.VOCABULARY))).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_masked_probabilities_equal_a_plain_softmax():
+    rng = np.random.default_rng(3)
+    net = masked_lm._unpack(rng.normal(0, 0.5, masked_lm.N_PARAMETERS).astype(np.float32))
+    ids = rng.integers(0, masked_lm.VOCABULARY, 1500)
+    around = masked_lm._windows(ids)
+    got = masked_lm.log_probabilities(net, around, ids)
+    for at in (0, 1, 700, 1499):
+        hidden = np.tanh(sum(net["context"][side][around[at, side]] for side in range(4)))
+        group, member = divmod(int(ids[at]), masked_lm.GROUPS)
+        groups = np.exp(hidden @ net["group"] + net["group_bias"])
+        members = np.exp(hidden @ net["member"] + net["member_bias"][group])
+        assert got[at] == pytest.approx(np.log(groups[group] / groups.sum() * members[member] / members.sum()), abs=1e-4)
+
+
+def test_pieces_are_counted_inside_words():
+    words = [(b" abab", 3), (b" ab", 2), (b" \x00\x00", 1), (" é".encode(), 5)]
+    plain = Counter()
+    for word, n in words:
+        for size in range(2, masked_lm.PIECE_BYTES + 1):
+            for at in range(len(word) - size + 1):
+                plain[word[at:at + size]] += n
+    assert {r["word"]: r["n"] for batch in masked_lm._pieces(words) for r in batch.to_pylist()} == plain
+    assert list(masked_lm._pieces([])) == []
+
+
 def test_masked_scores_of_an_empty_table(spark):
     docs = documents(spark, ["x"]).limit(0)
     vocabulary, frequency = masked_lm.learn_vocabulary(docs)
