@@ -48,3 +48,8 @@ def test_shuffle_counts_stay_low(spark, data_dir):
     assert plan_text(reconciliation.run_campaign_reconciliation(spark, root)).count("Exchange") <= 5
     lifecycle = plan_text(auctions.run_impression_lifecycle(spark, root))
     assert lifecycle.count("Exchange") == 1 and "partial_sum" in lifecycle
+
+
+def test_auction_outcomes_read_each_log_once_for_bids_and_once_for_the_partner(spark, data_dir):
+    text = plan_text(auctions.run_auction_outcomes(spark, f"{data_dir}/sf0.001"))
+    assert text.count("FileScan parquet") == 6
