@@ -20,6 +20,13 @@ def test_manifest_counts_what_the_reports_hold(spark, data_dir, scratch):
     assert rows_of(reports.publish_reports(logs, f"{scratch}/out"), "report", "part", "records") == first
 
 
+def test_outcome_report_reads_each_landed_table_once_for_bids_and_once_for_the_partner(spark, data_dir, scratch):
+    logs = LandedFolder(spark, f"{data_dir}/sf0.001", f"{scratch}/landed", [
+        "native_requests", "native_responses", "native_notifications", "openrtb_responses", "exchange_responses"])
+    plan = auctions.outcomes_from_folder(logs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 6
+
+
 def test_records_with_line_breaks_stay_one(spark, scratch):
     # Made-up values that hold separators, quotes and line breaks.
     odd = spark.createDataFrame([('a\tb"', "c\nd\r\n"), ("", None), ("x,y", '"\n"')], "a string, b string")
