@@ -43,6 +43,8 @@ STEP_WORDS = 1 << 9
 
 _SHAPES = {"context": (len(SIDES), VOCABULARY + 1, WIDTH), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
            "member": (WIDTH, GROUPS), "member_bias": (GROUPS, GROUPS)}
+#: By unit, where its embedding stands in an array of pairs of numbers.
+_PAIRS = np.arange((VOCABULARY + 1) * WIDTH // 2).reshape(VOCABULARY + 1, -1)
 
 
 def _unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -89,11 +91,14 @@ def learn_vocabulary(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Counter()
         for batch in slices(batches, "text"):
-            words = Counter()
             for text in text_bytes(batch, "text"):
                 words.update((text or b"").split())
-            yield _counted(words)
+            if len(words) > 300_000:
+                yield _counted(words)
+                words = Counter()
+        yield _counted(words)
 
     counts = cut_lineage(docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = [b" " + r.word for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - BYTES - PIECES).collect()]
@@ -161,10 +166,12 @@ class Numbers(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, (text or b"").split())), np.uint16)
 
 
-def _windows(ids: np.ndarray) -> np.ndarray:
-    """The numbers around each unit; beyond the text stands ``VOCABULARY``."""
-    padded = np.pad(ids, 2, constant_values=VOCABULARY)
-    return np.stack([padded[2 + side:2 + side + ids.size] for side in SIDES]).T
+def _windows(*texts: np.ndarray) -> np.ndarray:
+    """The numbers around each unit of the texts in turn; beyond its text stands ``VOCABULARY``."""
+    gap = np.full(2, VOCABULARY, np.uint16)
+    spaced = np.concatenate([gap, *(part for ids in texts for part in (ids, gap))])
+    units = np.flatnonzero(spaced != VOCABULARY)
+    return np.stack([spaced.take(units + side) for side in SIDES]).T
 
 
 def _hidden(net: dict[str, np.ndarray], around: np.ndarray) -> np.ndarray:
@@ -174,40 +181,35 @@ def _hidden(net: dict[str, np.ndarray], around: np.ndarray) -> np.ndarray:
     return np.tanh(total, out=total)
 
 
-def _output(net: dict[str, np.ndarray]) -> np.ndarray:
-    """The weights of both steps of the softmax side by side."""
-    return np.concatenate([net["group"], net["member"]], axis=1)
+def _logits(net: dict[str, np.ndarray], hidden: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per unit the logits of all groups, and those of all units of its group."""
+    groups, members = hidden @ net["group"], hidden @ net["member"]
+    groups += net["group_bias"]
+    members += net["member_bias"].take(group, axis=0)
+    return groups, members
 
 
-def _logits(net: dict[str, np.ndarray], hidden: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Per unit the logits of all groups, then those of all units of its group."""
-    logits = hidden @ _output(net)
-    logits[:, :GROUPS] += net["group_bias"]
-    logits[:, GROUPS:] += net["member_bias"].take(group, axis=0)
-    return logits
-
-
-def _places(group: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the flattened logits have each unit's own group and the unit itself."""
-    first = np.arange(0, 2 * GROUPS * group.size, 2 * GROUPS)
-    return first + group, first + GROUPS + member
+def _exp(logits: np.ndarray) -> np.ndarray:
+    """The exponentials in place; numpy finds powers of two in half the time."""
+    logits *= np.float32(np.log2(np.e))
+    return np.exp2(logits, out=logits)
 
 
 def _sums(exponentials: np.ndarray) -> np.ndarray:
-    """Per unit the sums of both steps; a product with ones adds short rows faster than ``sum``."""
-    return exponentials.reshape(-1, GROUPS) @ np.ones(GROUPS, np.float32)
+    """The sum of each row; a product with ones adds short rows faster than ``sum``."""
+    return exponentials @ np.ones(GROUPS, np.float32)
 
 
 def log_probabilities(net: dict[str, np.ndarray], around: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Per unit its log-probability given the units on both sides."""
-    out = np.empty(ids.size, np.float64)
+    out = np.zeros(ids.size, np.float64)
     for at in range(0, ids.size, STEP_WORDS):
-        group, member = np.divmod(ids[at:at + STEP_WORDS].astype(np.int64), GROUPS)
-        logits = _logits(net, _hidden(net, around[at:at + STEP_WORDS]), group)
-        own_group, own = _places(group, member)
-        chosen = logits.reshape(-1)[own_group] + logits.reshape(-1)[own]
-        # The hidden layer lies between -1 and 1, which keeps the exponentials in range.
-        out[at:at + STEP_WORDS] = chosen - np.log(_sums(np.exp(logits, out=logits))).reshape(-1, 2).sum(axis=1)
+        chosen = np.divmod(ids[at:at + STEP_WORDS].astype(np.int64), GROUPS)
+        first = np.arange(0, GROUPS * chosen[0].size, GROUPS)
+        for own, logits in zip(chosen, _logits(net, _hidden(net, around[at:at + STEP_WORDS]), chosen[0])):
+            out[at:at + STEP_WORDS] += logits.reshape(-1)[first + own]
+            # The hidden layer lies between -1 and 1, which keeps the exponentials in range.
+            out[at:at + STEP_WORDS] -= np.log(_sums(_exp(logits)))
     return out
 
 
@@ -216,25 +218,26 @@ def _learn(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray) -
     group, member = np.divmod(target, GROUPS)
     hidden = _hidden(net, around)
     rate = np.float32(RATE / target.size)
-    slope = _logits(net, hidden, group)
-    np.exp(slope, out=slope)
-    steps = slope.reshape(-1, GROUPS)
-    steps *= (-rate / _sums(slope))[:, None]
-    for own in _places(group, member):
-        slope.reshape(-1)[own] += rate
+    first, slope_h = np.arange(0, GROUPS * target.size, GROUPS), np.zeros_like(hidden)
+    for name, own, slope in zip(("group", "member"), (group, member), _logits(net, hidden, group)):
+        # The slope of a unit's logits is its row times its factor, which is cheaper to apply to narrower arrays.
+        sums = _sums(_exp(slope))
+        slope.reshape(-1)[first + own] -= sums
+        factor = -rate / sums
+        slope_h += (slope @ np.ascontiguousarray(net[name].T)) * factor[:, None]
+        net[name] += (hidden * factor[:, None]).T @ slope
+        if name == "group":
+            net["group_bias"] += factor @ slope
+        else:
+            in_group = np.zeros((GROUPS, target.size), np.float32)
+            in_group[group, np.arange(target.size)] = factor
+            net["member_bias"] += in_group @ slope
     # Units are rare in a batch, so their embeddings take the sum of their slopes at a fixed rate.
-    slope_h = (slope @ _output(net).T) * (1 - hidden**2) * (np.float32(0.05) / rate)
-    change = hidden.T @ slope
-    net["group"] += change[:, :GROUPS]
-    net["member"] += change[:, GROUPS:]
-    net["group_bias"] += np.ones(target.size, np.float32) @ slope[:, :GROUPS]
-    in_group = np.zeros((GROUPS, target.size), np.float32)
-    in_group[group, np.arange(target.size)] = 1
-    net["member_bias"] += in_group @ slope[:, GROUPS:]
+    slope_h *= (1 - hidden**2) * (np.float32(0.05) / rate)
     # Two neighbouring numbers are added as one complex number, which halves the additions to single places.
-    pairs, slope_h = np.arange(WIDTH // 2), slope_h.view(np.complex64).ravel()
+    slope_h = slope_h.view(np.complex64).ravel()
     for side, context in enumerate(net["context"]):
-        np.add.at(context.reshape(-1).view(np.complex64), (around[:, side, None] * (WIDTH // 2) + pairs).ravel(), slope_h)
+        np.add.at(context.reshape(-1).view(np.complex64), _PAIRS.take(around[:, side], axis=0).ravel(), slope_h)
 
 
 def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np.ndarray:
@@ -247,17 +250,17 @@ def train(docs: DataFrame, vocabulary: list[bytes], frequency: np.ndarray) -> np
         net = _unpack(flat)
 
         def learn() -> None:
-            around, target = (np.concatenate(x).astype(np.int64) for x in zip(*waiting))
+            around, target = _windows(*waiting), np.concatenate(waiting)
             order = np.random.default_rng(target.size).permutation(target.size)
-            around, target = around.T.take(order, axis=1).T, target[order]
             for at in range(0, target.size, BATCH):
-                _learn(net, around[at:at + BATCH], target[at:at + BATCH])
+                batch = order[at:at + BATCH]
+                _learn(net, around.T.take(batch, axis=1).T.astype(np.int64), target.take(batch).astype(np.int64))
 
         for batch in slices(batches, "text"):
             for text in text_bytes(batch, "text"):
                 ids = numbers.of(text)
                 if ids.size:
-                    waiting.append((_windows(ids), ids))
+                    waiting.append(ids)
                     held += ids.size
                 if held >= 200_000:
                     learn()
@@ -286,8 +289,7 @@ def with_scores(docs: DataFrame, vocabulary: list[bytes], parameters: np.ndarray
         texts = text_bytes(batch, "text")
         ids = [numbers.of(text) for text in texts]
         words = [len((text or b"").split()) for text in texts]
-        around = np.concatenate([_windows(own) for own in ids])
-        before = np.concatenate([[0.0], np.cumsum(log_probabilities(net, around, np.concatenate(ids)))])
+        before = np.concatenate([[0.0], np.cumsum(log_probabilities(net, _windows(*ids), np.concatenate(ids)))])
         ends = np.cumsum([own.size for own in ids])
         sums = [float(before[end] - before[end - own.size]) for end, own in zip(ends, ids)]
         return [pa.array(words, pa.int64()), pa.array(sums, pa.float64()),

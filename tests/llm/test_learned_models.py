@@ -175,6 +175,13 @@ def test_masked_probabilities_equal_a_plain_softmax():
         assert got[at] == pytest.approx(np.log(groups[group] / groups.sum() * members[member] / members.sum()), abs=1e-4)
 
 
+def test_windows_of_several_texts_stay_inside_each_text():
+    end = masked_lm.VOCABULARY
+    texts = [np.array(ids, np.uint16) for ids in ([7, 8, 9], [], [5], [0, 1])]
+    assert masked_lm._windows(*texts).tolist() == [
+        [end, end, 8, 9], [end, 7, 9, end], [7, 8, end, end], [end, end, end, end], [end, end, 1, end], [end, 0, end, end]]
+
+
 def test_pieces_are_counted_inside_words():
     words = [(b" abab", 3), (b" ab", 2), (b" \x00\x00", 1), (" é".encode(), 5)]
     plain = Counter()
